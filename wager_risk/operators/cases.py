@@ -458,3 +458,104 @@ def reconcile_audit(
     if status is not None:
         out = out.where(F.col("case_status") == status)
     return out
+
+
+# --- Reference SQL (DuckDB) over the raw tables, as_of 2027-01-01 ---
+
+_FOLDED_SQL = """
+WITH e AS (SELECT DISTINCT event_id, case_id, player_id, analyst_id, lower(trim(action)) AS action, event_at
+           FROM case_events WHERE lower(trim(action)) IN ('start', 'submit')),
+o AS (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY event_at DESC, event_id DESC) AS rn_last FROM e),
+f AS (SELECT o.case_id, o.player_id, o.analyst_id,
+             CASE WHEN o.action = 'submit' THEN 'SUBMITTED' ELSE 'IN_PROGRESS' END AS status,
+             coalesce((SELECT max(x.event_at) FROM e x WHERE x.case_id = o.case_id AND x.action = 'start'
+                       AND (x.event_at, x.event_id) = (SELECT max((y.event_at, y.event_id)) FROM e y
+                                                      WHERE y.case_id = o.case_id AND y.action = 'start')),
+                      (SELECT min(x.event_at) FROM e x WHERE x.case_id = o.case_id AND x.action = 'submit')) AS started_at,
+             CASE WHEN o.action = 'submit' THEN o.event_at END AS submitted_at,
+             o.event_at AS updated_at
+      FROM o WHERE rn_last = 1)
+"""
+
+APPLY_CASE_EVENTS_SQL = f"""
+{_FOLDED_SQL}
+SELECT case_id, player_id, analyst_id, status, started_at, submitted_at, updated_at FROM f
+UNION ALL
+SELECT case_id, player_id, analyst_id, status, started_at, submitted_at, updated_at FROM case_status
+WHERE case_id NOT IN (SELECT case_id FROM f)
+"""
+
+MERGE_CASE_RECORDS_SQL = APPLY_CASE_EVENTS_SQL
+
+CASE_THROUGHPUT_SQL = """
+SELECT count(*) AS started,
+       count(*) FILTER (WHERE status = 'IN_PROGRESS') AS in_progress,
+       count(*) FILTER (WHERE status = 'SUBMITTED') AS submitted,
+       coalesce(greatest(avg(datediff('minute', date_trunc('minute', started_at), date_trunc('minute', submitted_at)))
+                FILTER (WHERE status = 'SUBMITTED' AND started_at IS NOT NULL AND submitted_at IS NOT NULL) / 60.0, 0), 0)
+         AS avg_hours_to_submit,
+       coalesce(greatest(avg(datediff('minute', date_trunc('minute', started_at), TIMESTAMP '2027-01-01'))
+                FILTER (WHERE status = 'IN_PROGRESS' AND started_at IS NOT NULL) / 60.0, 0), 0) AS avg_hours_open
+FROM case_status
+"""
+
+EVIDENCE_COVERAGE_SQL = """
+WITH c AS (SELECT count(*) AS n, count(DISTINCT player_id) AS case_players FROM case_status),
+l AS (SELECT count(DISTINCT player_id) AS logged FROM (SELECT player_id FROM query_log UNION ALL SELECT player_id FROM prompt_log))
+SELECT (SELECT count(*) FROM query_log) AS query_logs, (SELECT count(*) FROM prompt_log) AS prompt_logs,
+       c.case_players,
+       CASE WHEN c.case_players = 0 THEN 0.0 ELSE least(l.logged::DOUBLE / c.case_players, 1.0) END AS coverage,
+       CASE WHEN c.n = 0 THEN 0.0
+            ELSE ((SELECT count(*) FROM query_log) + (SELECT count(*) FROM prompt_log))::DOUBLE / c.n END AS logs_per_case
+FROM c, l
+"""
+
+
+def _risk_mix_sql() -> str:
+    from wager_risk.operators.scoring import SCORE_PLAYERS_SQL
+
+    return f"""
+WITH s AS ({SCORE_PLAYERS_SQL}),
+k AS (SELECT s.risk_category FROM case_status c JOIN s USING (player_id)),
+cats AS (SELECT * FROM (VALUES ('LOW'), ('MEDIUM'), ('HIGH'), ('CRITICAL')) t(risk_category)),
+n AS (SELECT risk_category, count(*) AS cases FROM k GROUP BY 1)
+SELECT cats.risk_category, coalesce(n.cases, 0) AS cases,
+       CASE WHEN (SELECT count(*) FROM k) = 0 THEN 0.0 ELSE coalesce(n.cases, 0)::DOUBLE / (SELECT count(*) FROM k) END AS share
+FROM cats LEFT JOIN n USING (risk_category)
+"""
+
+
+RISK_MIX_SQL = _risk_mix_sql()
+
+CASE_TIMELINE_SQL = """
+SELECT player_id, log_id, 'Analyst note' AS kind, coalesce(analyst_action, '') || ': ' || coalesce(analyst_notes, '') AS detail,
+       created_at AS event_at FROM analyst_notes
+UNION ALL
+SELECT player_id, log_id, 'AI draft', coalesce(prompt_text, ''), created_at FROM prompt_log
+UNION ALL
+SELECT player_id, log_id, 'SQL query', coalesce(purpose, '') || ': ' || coalesce(result_summary, ''), created_at FROM query_log
+"""
+
+LOG_HISTORY_SQL = """
+WITH r AS (SELECT 'prompt' AS source, player_id, log_id, created_at FROM prompt_log
+           UNION ALL SELECT 'query', player_id, log_id, created_at FROM query_log)
+SELECT source, player_id, log_id, created_at,
+       CAST(row_number() OVER (PARTITION BY source, player_id ORDER BY created_at DESC NULLS LAST, log_id DESC) AS INTEGER) AS position
+FROM r
+"""
+
+LATEST_PER_PLAYER_LOGS_SQL = """
+WITH ids AS (SELECT player_id FROM analyst_notes UNION SELECT player_id FROM nudge_log
+             UNION SELECT player_id FROM assessments WHERE assessment_id IS NOT NULL),
+n AS (SELECT player_id, log_id, created_at, row_number() OVER (PARTITION BY player_id ORDER BY created_at DESC, log_id DESC) rn FROM analyst_notes),
+g AS (SELECT player_id, log_id, created_at, row_number() OVER (PARTITION BY player_id ORDER BY created_at DESC, log_id DESC) rn FROM nudge_log),
+a AS (SELECT player_id, assessment_id, assessment_date,
+             row_number() OVER (PARTITION BY player_id ORDER BY assessment_date DESC, assessment_id DESC) rn
+      FROM assessments WHERE assessment_id IS NOT NULL)
+SELECT ids.player_id, n.log_id AS note_log_id, n.created_at AS note_created_at,
+       g.log_id AS nudge_log_id, g.created_at AS nudge_created_at, a.assessment_id, a.assessment_date
+FROM ids LEFT JOIN n ON n.player_id = ids.player_id AND n.rn = 1
+LEFT JOIN g ON g.player_id = ids.player_id AND g.rn = 1
+LEFT JOIN a ON a.player_id = ids.player_id AND a.rn = 1
+WHERE ids.player_id IS NOT NULL
+"""
