@@ -26,10 +26,13 @@ CLEAN_BET_COLUMNS = (
 )
 
 
-def clean_bets(raw: DataFrame) -> DataFrame:
+def clean_bets(raw: DataFrame, keep_arrival: bool = False) -> DataFrame:
     """Keep bets with a timestamp and a positive raw stake (tested before the
     cast, so 0.004 stays and becomes 0.00); stake to DECIMAL(10,2), sport
-    trimmed and upper-cased.  Outcome is left as delivered."""
+    trimmed and upper-cased.  Outcome is left as delivered.  The arrival time
+    ``loaded_at`` is dropped unless ``keep_arrival`` (streams need it for
+    their watermark)."""
+    extra = ["loaded_at"] if keep_arrival else []
     return raw.where(F.col("bet_timestamp").isNotNull() & (F.col("bet_amount") > 0)).select(
         "bet_id",
         "player_id",
@@ -39,6 +42,7 @@ def clean_bets(raw: DataFrame) -> DataFrame:
         F.col("bet_amount").try_cast("decimal(10,2)").alias("bet_amount"),
         "odds_american",
         "outcome",
+        *extra,
     )
 
 
