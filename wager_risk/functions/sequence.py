@@ -45,12 +45,18 @@ def with_previous(
     """Add ``prev_<v>`` (value of the preceding row of the same key in
     ``(ts, tie)`` order) and ``has_prev`` (False for the key's first row)."""
     w_seg = Window.partitionBy(key, SEG).orderBy(ts, tie)
-    x = df.withColumn(SEG, _segment(ts, segment_seconds)).withColumn("_rn", F.row_number().over(w_seg))
+    w_all = Window.partitionBy(key, SEG)
+    x = (
+        df.withColumn(SEG, _segment(ts, segment_seconds))
+        .withColumn("_rn", F.row_number().over(w_seg))
+        .withColumn("_n", F.count(F.lit(1)).over(w_all))
+    )
     for v in values:
         x = x.withColumn(f"_in_{v}", F.lag(v).over(w_seg))
 
-    # Last row of every segment; copies of one row share (ts, tie) and values.
-    last = x.groupBy(key, SEG).agg(F.max_by(F.struct(*values), F.struct(ts, tie)).alias("_last"))
+    # The last row of every segment, taken from the windowed rows themselves
+    # (same exchange, no second scan), carried to the next segment.
+    last = x.where(F.col("_rn") == F.col("_n")).select(key, SEG, F.struct(*values).alias("_last"))
     carry = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(key).orderBy(SEG))).select(
         key, SEG, "_carry"
     )
@@ -59,7 +65,7 @@ def with_previous(
     for v in values:
         x = x.withColumn(f"{prefix}{v}", F.when(first, F.col("_carry").getField(v)).otherwise(F.col(f"_in_{v}")))
     x = x.withColumn("has_prev", ~first | F.col("_carry").isNotNull())
-    return x.drop("_rn", "_carry", SEG, *[f"_in_{v}" for v in values])
+    return x.drop("_rn", "_n", "_carry", SEG, *[f"_in_{v}" for v in values])
 
 
 def with_run_length(
@@ -76,18 +82,18 @@ def with_run_length(
     w_seg = Window.partitionBy(key, SEG).orderBy(ts, tie)
     w_before = w_seg.rowsBetween(Window.unboundedPreceding, -1)
     f = F.coalesce(F.col(flag), F.lit(False))
+    w_all = Window.partitionBy(key, SEG)
     x = (
         df.withColumn(SEG, _segment(ts, segment_seconds))
         .withColumn("_f", f)
         .withColumn("_rn", F.row_number().over(w_seg))
         # position of the latest non-flag row before this one in the segment
         .withColumn("_brk", F.max(F.when(~F.col("_f"), F.col("_rn"))).over(w_before))
+        .withColumn("_n", F.count(F.lit(1)).over(w_all))
+        .withColumn("_last_brk", F.max(F.when(~F.col("_f"), F.col("_rn"))).over(w_all))
     )
-    # Per segment: size, trailing flag run, whether the whole segment is flagged.
-    seg = x.groupBy(key, SEG).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max(F.when(~F.col("_f"), F.col("_rn"))).alias("_last_brk"),
-    )
+    # Per segment (its last row): size, trailing flag run, whether all rows are flagged.
+    seg = x.where(F.col("_rn") == F.col("_n")).select(key, SEG, "_n", "_last_brk")
     seg = seg.withColumn("_all", F.col("_last_brk").isNull()).withColumn(
         "_trail", F.col("_n") - F.coalesce(F.col("_last_brk"), F.lit(0))
     )
@@ -111,7 +117,7 @@ def with_run_length(
     ).select(key, SEG, "_carry")
     x = x.join(seg, [key, SEG], "inner")
     run = F.when(F.col("_brk").isNull(), F.col("_rn") - 1 + F.col("_carry")).otherwise(F.col("_rn") - 1 - F.col("_brk"))
-    return x.withColumn(out, run.cast("int")).drop("_f", "_rn", "_brk", "_carry", SEG)
+    return x.withColumn(out, run.cast("int")).drop("_f", "_rn", "_brk", "_n", "_last_brk", "_carry", SEG)
 
 
 def with_position(
@@ -126,9 +132,13 @@ def with_position(
     counting up, computed per time segment plus a carried offset."""
     keys = list(keys)
     w_seg = Window.partitionBy(*keys, SEG).orderBy(F.col(ts).desc(), F.col(tie).desc())
-    x = df.withColumn(SEG, _segment(ts, segment_seconds)).withColumn("_rn", F.row_number().over(w_seg))
-    seg = x.groupBy(*keys, SEG).agg(F.count(F.lit(1)).alias("_n"))
+    x = (
+        df.withColumn(SEG, _segment(ts, segment_seconds))
+        .withColumn("_rn", F.row_number().over(w_seg))
+        .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys, SEG)))
+    )
+    seg = x.where(F.col("_rn") == F.col("_n")).select(*keys, SEG, "_n")
     w_newer = Window.partitionBy(*keys).orderBy(F.col(SEG).desc()).rowsBetween(Window.unboundedPreceding, -1)
     seg = seg.withColumn("_off", F.coalesce(F.sum("_n").over(w_newer), F.lit(0))).select(*keys, SEG, "_off")
     x = x.join(seg, [*keys, SEG], "inner")
-    return x.withColumn(out, (F.col("_rn") + F.col("_off")).cast("int")).drop("_rn", "_off", SEG)
+    return x.withColumn(out, (F.col("_rn") + F.col("_off")).cast("int")).drop("_rn", "_n", "_off", SEG)

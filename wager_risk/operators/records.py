@@ -68,23 +68,23 @@ def validate_records(df: DataFrame, table: str) -> DataFrame:
     return broken.select(F.lit(table).alias("table_name"), "record_id", "rule")
 
 
-def quality_report(checks: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """One row per named check: number of failing rows and a pass flag.
+def quality_report(check_names: Sequence[str], counts: Sequence[DataFrame]) -> DataFrame:
+    """One row per named check with its number of failing rows and a pass
+    flag, in the given order.
 
-    ``checks`` pairs a unique check name with the DataFrame of its failing
-    rows.  All counts are taken in one union-and-aggregate pass.
+    ``counts`` are small DataFrames of ``(check_name, failures)``, each one
+    grouped count over a table of failing rows, so every failing-row table
+    is scanned once however many checks it serves.
     """
-    parts = [df.select(F.lit(name).alias("check_name")) for name, df in checks]
-    names = [name for name, _ in checks]
-    spark = checks[0][1].sparkSession
-    counted = parts[0]
-    for p in parts[1:]:
-        counted = counted.unionByName(p)
-    counts = counted.groupBy("check_name").agg(F.count(F.lit(1)).alias("failures"))
-    all_names = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "check_name string, _pos int")
+    spark = counts[0].sparkSession
+    union = counts[0]
+    for c in counts[1:]:
+        union = union.unionByName(c)
+    totals = union.groupBy("check_name").agg(F.sum("failures").alias("failures"))
+    names = spark.createDataFrame([(n, i) for i, n in enumerate(check_names)], "check_name string, _pos int")
     return (
-        F.broadcast(all_names)
-        .join(counts, "check_name", "left")
+        F.broadcast(names)
+        .join(totals, "check_name", "left")
         .select("check_name", F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"), "_pos")
         .withColumn("passed", F.col("failures") == 0)
         .orderBy("_pos")

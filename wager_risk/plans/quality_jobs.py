@@ -150,10 +150,11 @@ def quality_report(spark: SparkSession, base_dir: str, store: TableStore | None
         "range": store.write_version(ranges, "failing_range"),
         "relationship": store.write_version(rel, "failing_relationship"),
     }
-    checks: list[tuple[str, DataFrame]] = []
+    expected = [f"row_count:{t}" for t in ("player_accounts", "bet_transactions", "assessments", "score_history")]
+    counted = []
     for t in ("player_accounts", "bet_transactions", "assessments", "score_history"):
-        empty = r.get(t).limit(1).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 0)
-        checks.append((f"row_count:{t}", empty))
+        empty = r.get(t).limit(1).agg(F.count(F.lit(1)).alias("n"))
+        counted.append(empty.select(F.lit(f"row_count:{t}").alias("check_name"), (F.col("n") == 0).cast("long").alias("failures")))
     for name, cols in (
         ("keys", [("bet_transactions", c) for c in ("bet_id", "player_id", "bet_timestamp")]
          + [("player_accounts", "player_id"), ("assessments", "assessment_id"), ("assessments", "player_id")]),
@@ -163,12 +164,13 @@ def quality_report(spark: SparkSession, base_dir: str, store: TableStore | None
          + [("assessments", m) for m in ("sensitivity_to_loss", "sensitivity_to_reward", "risk_tolerance", "decision_consistency")]),
         ("relationship", [("bet_transactions", "player_id"), ("assessments", "player_id")]),
     ):
+        expected += [f"{name}:{t}.{c}" for t, c in cols]
         df = stored[name]
-        for table, column in cols:
-            if name == "relationship":
-                sel = df.where(F.col("table_name") == table)
-            else:
-                sel = df.where((F.col("table_name") == table) & (F.col("column_name") == column))
-            checks.append((f"{name}:{table}.{column}", sel))
-    report = records.quality_report(checks)
+        column = F.lit("player_id") if name == "relationship" else F.col("column_name")
+        counted.append(
+            df.groupBy(F.concat(F.lit(f"{name}:"), F.col("table_name"), F.lit("."), column).alias("check_name")).agg(
+                F.count(F.lit(1)).alias("failures")
+            )
+        )
+    report = records.quality_report(expected, counted)
     return store.write_version(report, "quality_report")
