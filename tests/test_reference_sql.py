@@ -6,8 +6,20 @@ from __future__ import annotations
 import pytest
 from compare import assert_matches
 
-from wager_risk.operators import cases, evidence, features, population, quality, queue, scoring, staging, triggers
-from wager_risk.plans import evidence_jobs, io_jobs, quality_jobs, scoring_jobs, state_jobs, workflow_jobs
+from wager_risk.operators import (
+    cases,
+    evidence,
+    features,
+    incremental,
+    logs,
+    population,
+    quality,
+    queue,
+    scoring,
+    staging,
+    triggers,
+)
+from wager_risk.plans import evidence_jobs, io_jobs, quality_jobs, scoring_jobs, state_jobs, text_jobs, workflow_jobs
 
 CASES = [
     ("clean_bets", scoring_jobs.clean_bets, staging.CLEAN_BETS_SQL),
@@ -50,6 +62,14 @@ CASES = [
     ("standardize_scores", quality_jobs.standardize_scores, population.STANDARDIZE_SCORES_SQL),
     ("impute_medians", quality_jobs.impute_medians, population.IMPUTE_MEDIANS_SQL),
     ("ingest_raw_tables", io_jobs.ingest_raw_tables, io_jobs.INGEST_RAW_TABLES_SQL),
+    ("trigger_exclusion_reversals", state_jobs.trigger_exclusion_reversals, triggers.TRIGGER_EXCLUSION_REVERSALS_SQL),
+    ("case_findings", evidence_jobs.case_findings, evidence.CASE_FINDINGS_SQL),
+    ("refresh_loss_chasing", state_jobs.refresh_loss_chasing, incremental.REFRESH_LOSS_CHASING_SQL),
+    ("refresh_market_drift", state_jobs.refresh_market_drift, incremental.REFRESH_MARKET_DRIFT_SQL),
+    ("refresh_assessment_composite", state_jobs.refresh_assessment_composite, incremental.REFRESH_ASSESSMENT_COMPOSITE_SQL),
+    ("weekly_score_backfill", state_jobs.weekly_score_backfill, incremental.WEEKLY_SCORE_BACKFILL_SQL),
+    ("summarize_query_results", text_jobs.summarize_query_results, logs.SUMMARIZE_QUERY_RESULTS_SQL),
+    ("parse_case_reviews", text_jobs.parse_case_reviews, logs.PARSE_CASE_REVIEWS_SQL),
 ]
 
 
@@ -76,5 +96,9 @@ def test_flagship_writes_and_matches(spark, sf001):
     assert_matches(written, sf001, scoring.SCORE_PLAYERS_SQL)
 
 
+def test_history_append_matches(spark, sf001):
+    assert_matches(state_jobs.append_score_history(spark, sf001), sf001, incremental.APPEND_SCORE_HISTORY_SQL)
+
+
 def test_intervention_queue_matches(spark, sf001):
     assert_matches(scoring_jobs.build_intervention_queue(spark, sf001), sf001, scoring.BUILD_INTERVENTION_QUEUE_SQL)

@@ -517,3 +517,26 @@ SELECT assessment_id, player_id, score,
        CASE WHEN score >= 0.80 THEN 'HIGH_RISK' WHEN score >= 0.60 THEN 'MODERATE_RISK' ELSE 'LOW_RISK' END AS rating
 FROM s
 """
+
+
+def _case_findings_sql() -> str:
+    from wager_risk.operators.scoring import SCORE_PLAYERS_SQL
+
+    return f"""
+WITH s AS ({SCORE_PLAYERS_SQL}),
+m AS ({BEHAVIOR_METRICS_SQL}),
+j AS (SELECT s.*, m.*, (loss_chase_score + bet_escalation_score + market_drift_score + temporal_risk_score) / 4.0 AS behavior
+      FROM s JOIN m USING (player_id))
+SELECT player_id, behavior,
+       bets_30d >= 8 AND night_share_30d >= 0.35 AND night_share_30d >= night_share_90d + 0.18 AS unusual_late_night,
+       bet_escalation_score >= 0.7 AND escalation_ratio_90d < 1.1 AS escalation_not_confirmed,
+       composite_risk_score >= 0.8 AND behavior < 0.55 AS high_model_low_behavior,
+       bets_90d < 25 AS low_sample,
+       composite_risk_score < 0.6 AND behavior >= 0.7 AS moderate_model_high_behavior,
+       assessment_risk_score >= 0.75 AND behavior < 0.55 AS assessment_high_behavior_low,
+       assessment_risk_score < 0.45 AND behavior >= 0.7 AS assessment_low_behavior_high
+FROM j
+"""
+
+
+CASE_FINDINGS_SQL = _case_findings_sql()
