@@ -52,12 +52,26 @@ def load_raw(
     return out
 
 
+# CSV options that keep raw values unchanged: no whitespace trimming and
+# timestamps with all six fractional digits.
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+}
+
+
 def export_csv(df: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
     """Write ``columns`` of ``df`` to a CSV folder with a header (NULL as an
-    empty field) and return the rows read back."""
-    df.select(*columns).write.mode("errorifexists").option("header", True).csv(path)
-    schema = T.StructType([f for f in df.select(*columns).schema.fields])
-    return df.sparkSession.read.schema(schema).option("header", True).csv(path)
+    empty field, values unchanged) and return the rows read back."""
+    df.select(*columns).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    return read_csv(df.sparkSession, path, df.select(*columns).schema)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
 def export_json(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
