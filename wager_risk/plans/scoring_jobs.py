@@ -71,7 +71,8 @@ def score_players(
     Writes the three feature tables (new versions, clustered by player), then
     scores from what was written, so the scores, the invariant checks and any
     later reader share one materialised input instead of recomputing the bet
-    windows.  Raises if an invariant fails.  Returns the written scores.
+    windows.  Invariant violations (out-of-range assessment markers can
+    cause some) are written next to the scores.  Returns the written scores.
     """
     from wager_risk.operators.quality import check_score_invariants
 
