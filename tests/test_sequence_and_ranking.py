@@ -37,7 +37,7 @@ def _plain_prev(df):
 
 @pytest.mark.parametrize("seconds", [60, 3600, 86400 * 10])
 def test_previous_matches_single_window(seq, seconds):
-    got = with_previous(seq, "k", "ts", "id", ["outcome"], seconds)
+    got = with_previous(seq, "k", "ts", "id", ["outcome"], seconds, hot_rows=50, max_hot_keys=5)
     exp = _plain_prev(seq)
     a = sorted((r.k, r.ts, r.id, r.prev_outcome, r.has_prev) for r in got.collect())
     b = sorted((r.k, r.ts, r.id, r.p, r.h) for r in exp.collect())
@@ -46,7 +46,9 @@ def test_previous_matches_single_window(seq, seconds):
 
 @pytest.mark.parametrize("seconds", [60, 7200])
 def test_run_length_matches_brute_force(seq, seconds):
-    got = with_run_length(seq.withColumn("f", F.col("outcome") == "loss"), "k", "ts", "id", "f", seconds, "run")
+    got = with_run_length(
+        seq.withColumn("f", F.col("outcome") == "loss"), "k", "ts", "id", "f", seconds, "run", hot_rows=50, max_hot_keys=5
+    )
     by_key = {}
     for r in seq.collect():
         by_key.setdefault(r.k, []).append(r)
@@ -62,7 +64,7 @@ def test_run_length_matches_brute_force(seq, seconds):
 
 def test_position_matches_row_number(seq):
     distinct = seq.dropDuplicates(["k", "ts", "id"])
-    got = with_position(distinct, ["k"], "ts", "id", "pos", segment_seconds=3600)
+    got = with_position(distinct, ["k"], "ts", "id", "pos", segment_seconds=3600, hot_rows=50, max_hot_keys=5)
     w = Window.partitionBy("k").orderBy(F.col("ts").desc(), F.col("id").desc())
     exp = distinct.withColumn("pos", F.row_number().over(w))
     assert sorted((r.k, r.id, r.ts, r.pos) for r in got.collect()) == sorted(
@@ -86,3 +88,21 @@ def test_exact_median_with_ties_and_nulls(spark, n):
     values = [float(rnd.choice([1, 2, 2, 3, 5, 8, 13])) for _ in range(n)]
     df = spark.createDataFrame([(v,) for v in values] + [(None,)] * 3, "v double")
     assert exact_median(df, "v").first()["median"] == pytest.approx(statistics.median(values))
+
+
+def test_heavy_keys_are_bounded(spark, seq):
+    from wager_risk.functions.sequence import SEG, with_segments
+
+    seg = with_segments(seq, ["k"], "ts", 600, hot_rows=1, max_hot_keys=3)
+    hot = {r.k for r in seg.where(F.col(SEG) != 0).select("k").distinct().collect()}
+    assert "HOT" in hot and len(hot) <= 3
+    light = with_segments(seq, ["k"], "ts", 600, hot_rows=10**9, max_hot_keys=3)
+    assert light.where(F.col(SEG) != 0).count() == 0
+
+
+def test_plain_defaults_still_match(seq):
+    got = with_previous(seq, "k", "ts", "id", ["outcome"])
+    exp = _plain_prev(seq)
+    assert sorted((r.k, r.ts, r.id, r.prev_outcome) for r in got.collect()) == sorted(
+        (r.k, r.ts, r.id, r.p) for r in exp.collect()
+    )

@@ -177,9 +177,13 @@ class FindingRules:
 class RunSettings:
     """Execution knobs that do not change results."""
 
-    # Width of the time segments used to split a player's bet sequence so that
-    # one very active player does not land in a single window task.
+    # Width of the time segments used to split the bet sequence of a very
+    # active player so that it does not land in a single window task.
     segment_seconds: int = 300
+    # A player is split when it has at least max(hot_rows, total / max_hot_keys)
+    # rows, so at most max_hot_keys players are ever split.
+    hot_rows: int = 100_000
+    max_hot_keys: int = 1000
     extra: dict = field(default_factory=dict)
 
 

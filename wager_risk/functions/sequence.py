@@ -1,17 +1,17 @@
 """Skew-tolerant ordered-sequence operations per key.
 
-A plain ``lag(...).over(Window.partitionBy(player))`` sends every bet of a
+A plain ``lag(...).over(Window.partitionBy(player))`` sends every row of a
 player to one task.  When one account holds a large share of all bets that
-task becomes the whole job.  The helpers here split each key's sequence into
-fixed time segments:
+task becomes the whole job.  The helpers here split only the heavy keys:
 
-1. the window runs per ``(key, segment)``, so a heavy key spreads over many
-   tasks;
-2. a small per-segment summary (one row per key and segment, at most
-   ``window / segment`` rows per key) carries the state across segment
-   boundaries with a second, cheap window;
-3. the summary is joined back on ``(key, segment)``, which reuses the
-   partitioning of step 1.
+1. a per-key row count (combined map-side) finds the keys with at least
+   ``max(hot_rows, total / max_hot_keys)`` rows; there can be at most
+   ``max_hot_keys`` of them, so that list is safe to broadcast;
+2. rows of a heavy key are cut into fixed time segments, every other key is
+   one segment, and the window runs per ``(key, segment)``;
+3. a small per-segment summary carries the state across segment
+   boundaries with a second, cheap window, and is joined back on
+   ``(key, segment)``.
 
 Results equal the single-window version exactly: segments are a
 non-decreasing function of the timestamp, so the sort order
@@ -33,6 +33,30 @@ def _segment(ts: str, seconds: int) -> Column:
     return F.floor(micros / F.lit(seconds * 1_000_000)).cast("long")
 
 
+def with_segments(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    segment_seconds: int,
+    hot_rows: int = 100_000,
+    max_hot_keys: int = 1000,
+) -> DataFrame:
+    """Add the segment column: time segments for heavy keys, 0 otherwise."""
+    keys = list(keys)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows").alias("_total"))
+    bound = F.greatest(F.lit(hot_rows), F.ceil(F.col("_total") / F.lit(max_hot_keys)))
+    hot = (
+        counts.crossJoin(F.broadcast(total))
+        .where(F.col("_rows") >= bound)
+        .select(*keys, F.lit(True).alias("_hot"))
+    )
+    # At most max_hot_keys rows by construction.
+    x = df.join(F.broadcast(hot), keys, "left")
+    seg = F.when(F.col("_hot"), _segment(ts, segment_seconds)).otherwise(F.lit(0).cast("long"))
+    return x.withColumn(SEG, seg).drop("_hot")
+
+
 def with_previous(
     df: DataFrame,
     key: str,
@@ -41,13 +65,15 @@ def with_previous(
     values: Sequence[str],
     segment_seconds: int = 300,
     prefix: str = "prev_",
+    hot_rows: int = 100_000,
+    max_hot_keys: int = 1000,
 ) -> DataFrame:
     """Add ``prev_<v>`` (value of the preceding row of the same key in
     ``(ts, tie)`` order) and ``has_prev`` (False for the key's first row)."""
     w_seg = Window.partitionBy(key, SEG).orderBy(ts, tie)
     w_all = Window.partitionBy(key, SEG)
     x = (
-        df.withColumn(SEG, _segment(ts, segment_seconds))
+        with_segments(df, [key], ts, segment_seconds, hot_rows, max_hot_keys)
         .withColumn("_rn", F.row_number().over(w_seg))
         .withColumn("_n", F.count(F.lit(1)).over(w_all))
     )
@@ -76,6 +102,8 @@ def with_run_length(
     flag: str,
     segment_seconds: int = 300,
     out: str = "run_before",
+    hot_rows: int = 100_000,
+    max_hot_keys: int = 1000,
 ) -> DataFrame:
     """Add ``out``: how many rows immediately before this one (same key,
     ``(ts, tie)`` order) have ``flag`` true without interruption."""
@@ -84,7 +112,7 @@ def with_run_length(
     f = F.coalesce(F.col(flag), F.lit(False))
     w_all = Window.partitionBy(key, SEG)
     x = (
-        df.withColumn(SEG, _segment(ts, segment_seconds))
+        with_segments(df, [key], ts, segment_seconds, hot_rows, max_hot_keys)
         .withColumn("_f", f)
         .withColumn("_rn", F.row_number().over(w_seg))
         # position of the latest non-flag row before this one in the segment
@@ -127,13 +155,15 @@ def with_position(
     tie: str,
     out: str = "position",
     segment_seconds: int = 86400,
+    hot_rows: int = 100_000,
+    max_hot_keys: int = 1000,
 ) -> DataFrame:
     """Add ``out``: 1 for the newest row per ``keys`` by ``(ts desc, tie desc)``,
     counting up, computed per time segment plus a carried offset."""
     keys = list(keys)
     w_seg = Window.partitionBy(*keys, SEG).orderBy(F.col(ts).desc(), F.col(tie).desc())
     x = (
-        df.withColumn(SEG, _segment(ts, segment_seconds))
+        with_segments(df, keys, ts, segment_seconds, hot_rows, max_hot_keys)
         .withColumn("_rn", F.row_number().over(w_seg))
         .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys, SEG)))
     )

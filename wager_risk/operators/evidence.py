@@ -46,7 +46,10 @@ def behavior_metrics(
     b = bets.where(in_window("bet_timestamp", as_of, 90)).select(
         "player_id", "bet_id", "bet_timestamp", "bet_amount", "outcome"
     )
-    seq = with_previous(b, "player_id", "bet_timestamp", "bet_id", ["outcome"], run.segment_seconds)
+    seq = with_previous(
+        b, "player_id", "bet_timestamp", "bet_id", ["outcome"], run.segment_seconds,
+        hot_rows=run.hot_rows, max_hot_keys=run.max_hot_keys,
+    )
     in7 = F.col("bet_timestamp") >= ts_lit(as_of - dt.timedelta(days=7))
     in30 = F.col("bet_timestamp") >= ts_lit(as_of - dt.timedelta(days=30))
     night = hour_between("bet_timestamp", 0, 5)
@@ -128,7 +131,10 @@ def late_night_activity(bets: DataFrame, as_of: dt.datetime, days: int = 30) ->
 
 def _whole_history(bets: DataFrame, run: RunSettings) -> DataFrame:
     b = bets.select("player_id", "bet_id", "bet_timestamp", "bet_amount", "outcome", "sport_category")
-    return with_previous(b, "player_id", "bet_timestamp", "bet_id", ["outcome"], run.segment_seconds)
+    return with_previous(
+        b, "player_id", "bet_timestamp", "bet_id", ["outcome"], run.segment_seconds,
+        hot_rows=run.hot_rows, max_hot_keys=run.max_hot_keys,
+    )
 
 
 def stake_after_outcome(bets: DataFrame, run: RunSettings = RunSettings()) -> DataFrame:
@@ -173,7 +179,10 @@ def chase_states(bets: DataFrame, run: RunSettings = RunSettings()) -> DataFrame
     1 CHASING, 2+ ESCALATING.  Any outcome other than exactly ``loss``
     (NULL, push, mis-cased text) ends a run."""
     b = bets.select("bet_id", "player_id", "bet_timestamp", (F.col("outcome") == "loss").alias("_loss"))
-    seq = with_run_length(b, "player_id", "bet_timestamp", "bet_id", "_loss", run.segment_seconds, "prior_losses")
+    seq = with_run_length(
+        b, "player_id", "bet_timestamp", "bet_id", "_loss", run.segment_seconds, "prior_losses",
+        hot_rows=run.hot_rows, max_hot_keys=run.max_hot_keys,
+    )
     state = (
         F.when(F.col("prior_losses") == 0, "NORMAL")
         .when(F.col("prior_losses") == 1, "CHASING")

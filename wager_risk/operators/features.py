@@ -94,7 +94,10 @@ def loss_chasing(
     window = bets.where(in_window("bet_timestamp", as_of, cfg.loss_window_days)).select(
         "player_id", "bet_id", "bet_timestamp", "bet_amount", "outcome"
     )
-    seq = with_previous(window, "player_id", "bet_timestamp", "bet_id", ["outcome"], run.segment_seconds)
+    seq = with_previous(
+        window, "player_id", "bet_timestamp", "bet_id", ["outcome"], run.segment_seconds,
+        hot_rows=run.hot_rows, max_hot_keys=run.max_hot_keys,
+    )
     after_loss = F.col("prev_outcome") == "loss"
     after_win = F.col("prev_outcome") == "win"
     agg = seq.groupBy("player_id").agg(
