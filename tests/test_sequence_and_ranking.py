@@ -106,3 +106,12 @@ def test_plain_defaults_still_match(seq):
     assert sorted((r.k, r.ts, r.id, r.prev_outcome) for r in got.collect()) == sorted(
         (r.k, r.ts, r.id, r.p) for r in exp.collect()
     )
+
+
+def test_latest_per_key_matches_row_number(seq):
+    from wager_risk.functions.latest import latest_per_key
+
+    got = latest_per_key(seq, ["k"], ["ts", "id"], ["outcome"])
+    w = Window.partitionBy("k").orderBy(F.col("ts").desc(), F.col("id").desc())
+    exp = seq.withColumn("rn", F.row_number().over(w)).where("rn = 1")
+    assert sorted((r.k, r.ts, r.id) for r in got.collect()) == sorted((r.k, r.ts, r.id) for r in exp.collect())

@@ -559,3 +559,42 @@ LEFT JOIN g ON g.player_id = ids.player_id AND g.rn = 1
 LEFT JOIN a ON a.player_id = ids.player_id AND a.rn = 1
 WHERE ids.player_id IS NOT NULL
 """
+
+
+# -- review manifests and export populations --------------------------------------
+
+def case_manifest(sample: DataFrame, doc_prefix: str = "docs/case_reviews") -> DataFrame:
+    """One manifest row per sampled case: id, player, review status, category,
+    state, driver, score to four places and the path of its review document."""
+    return sample.select(
+        case_id(F.col("player_id")).alias("case_id"),
+        "player_id",
+        F.col("review_status").alias("status"),
+        "risk_category",
+        F.col("state_jurisdiction").alias("state"),
+        F.col("primary_driver").alias("driver"),
+        F.round(F.col("composite_risk_score"), 4).alias("composite_risk_score"),
+        F.concat(F.lit(f"{doc_prefix.rstrip('/')}/CASE_"), F.col("player_id"), F.lit(".md")).alias("doc_path"),
+    )
+
+
+def manifest_counts(manifest: DataFrame) -> DataFrame:
+    """Cases per review status in a manifest."""
+    return manifest.groupBy("status").agg(F.count(F.lit(1)).alias("cases"))
+
+
+def export_population(
+    manifest: DataFrame, extra_ids: DataFrame, queue_listing: DataFrame, cap: int = 12
+) -> DataFrame:
+    """Players whose case documents are exported: every manifest player, every
+    non-blank extra id (trimmed) and the first ``cap`` cases of the queue
+    listing (newest assignment first, then case id)."""
+    head = queue_listing.orderBy(F.col("assigned_at").desc_nulls_last(), F.col("case_id")).limit(cap)
+    extra = extra_ids.select(F.trim(F.col("player_id")).alias("player_id")).where(F.length("player_id") > 0)
+    return (
+        manifest.select("player_id")
+        .unionByName(extra)
+        .unionByName(head.select("player_id"))
+        .where(F.col("player_id").isNotNull())
+        .distinct()
+    )

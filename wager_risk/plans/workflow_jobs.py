@@ -208,3 +208,23 @@ def reconcile_audit(spark: SparkSession, base_dir: str, status: str | None = Non
     """Audit entries joined to case status, with placeholders for started cases."""
     r = Inputs(spark, base_dir).raw
     return cases.reconcile_audit(r.score_history, r.case_status, r.queue_cases, status)
+
+
+def case_manifest(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Manifest of the review sample: one row per sampled case with its
+    review status and document path."""
+    sample = review_sample(spark, base_dir, as_of)
+    return cases.case_manifest(sample)
+
+
+def export_population(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None, cap: int = 12) -> DataFrame:
+    """Players whose case documents are exported: the review manifest, the
+    players named in review documents, and the head of the queue listing."""
+    from wager_risk.operators import logs
+
+    inp = Inputs(spark, base_dir)
+    as_of = as_of_or_default(as_of)
+    manifest = case_manifest(spark, base_dir, as_of)
+    named = logs.parse_case_reviews(inp.raw.case_reviews).select("player_id")
+    listing = queue.queue_view(inp.raw.queue_cases, inp.scores(as_of), inp.player_dim)
+    return cases.export_population(manifest, named, listing, cap)
