@@ -73,10 +73,10 @@ def exact_median(df: DataFrame, column: str) -> DataFrame:
     # Cumulative counts per rank, computed with the same partition-offset trick
     # on a far smaller table: distinct values only.
     cum = _cumulative(ranked, "_r", "c", "_cum")
-    total = counts.agg(F.sum("c").alias("n"))
-    j = cum.crossJoin(F.broadcast(total))
-    lo_k = F.floor((F.col("n") + 1) / 2)
-    hi_k = F.floor(F.col("n") / 2) + 1
+    n = counts.select(F.sum("c")).scalar()
+    j = cum
+    lo_k = F.floor((n + 1) / 2)
+    hi_k = F.floor(n / 2) + 1
     start = F.col("_cum") - F.col("c") + 1
 
     def covers(k: Column) -> Column:

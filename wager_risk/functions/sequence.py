@@ -44,13 +44,9 @@ def with_segments(
     """Add the segment column: time segments for heavy keys, 0 otherwise."""
     keys = list(keys)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows").alias("_total"))
-    bound = F.greatest(F.lit(hot_rows), F.ceil(F.col("_total") / F.lit(max_hot_keys)))
-    hot = (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("_rows") >= bound)
-        .select(*keys, F.lit(True).alias("_hot"))
-    )
+    total = counts.select(F.sum("_rows")).scalar()
+    bound = F.greatest(F.lit(hot_rows), F.ceil(total / F.lit(max_hot_keys)))
+    hot = counts.where(F.col("_rows") >= bound).select(*keys, F.lit(True).alias("_hot"))
     # At most max_hot_keys rows by construction.
     x = df.join(F.broadcast(hot), keys, "left")
     seg = F.when(F.col("_hot"), _segment(ts, segment_seconds)).otherwise(F.lit(0).cast("long"))

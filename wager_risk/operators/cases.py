@@ -127,9 +127,9 @@ def evidence_coverage(statuses: DataFrame, queries: DataFrame, prompts: DataFram
     logged = queries.select("player_id").unionByName(prompts.select("player_id"))
     one = (
         statuses.agg(F.count(F.lit(1)).alias("_cases"), F.countDistinct("player_id").alias("case_players"))
-        .crossJoin(queries.agg(F.count(F.lit(1)).alias("query_logs")))
-        .crossJoin(prompts.agg(F.count(F.lit(1)).alias("prompt_logs")))
-        .crossJoin(logged.agg(F.countDistinct("player_id").alias("_logged")))
+        .withColumn("query_logs", queries.select(F.count(F.lit(1))).scalar())
+        .withColumn("prompt_logs", prompts.select(F.count(F.lit(1))).scalar())
+        .withColumn("_logged", logged.select(F.countDistinct("player_id")).scalar())
     )
     return one.select(
         "query_logs",
@@ -149,10 +149,10 @@ def risk_mix(statuses: DataFrame, scores: DataFrame) -> DataFrame:
     cats = spark.createDataFrame([(c,) for c in CATEGORIES], "risk_category string")
     scored = statuses.select("player_id").join(scores.select("player_id", "risk_category"), "player_id", "inner")
     counts = scored.groupBy("risk_category").agg(F.count(F.lit(1)).alias("cases"))
-    total = counts.agg(F.sum("cases").alias("_t"))
-    j = F.broadcast(cats).join(counts, "risk_category", "left").crossJoin(F.broadcast(total))
+    total = counts.select(F.sum("cases")).scalar()
+    j = F.broadcast(cats).join(counts, "risk_category", "left")
     n = F.coalesce(F.col("cases"), F.lit(0)).cast("long")
-    return j.select("risk_category", n.alias("cases"), safe_ratio(n, F.col("_t")).alias("share"))
+    return j.select("risk_category", n.alias("cases"), safe_ratio(n, total).alias("share"))
 
 
 def workflow_summary(
@@ -167,14 +167,18 @@ def workflow_summary(
     """One-row dashboard: throughput, coverage, nudge count, queue funnel and
     the risk mix as a map from category to case count."""
     thr = case_throughput(statuses, as_of)
-    cov = evidence_coverage(statuses, queries, prompts).select("coverage", "logs_per_case")
-    mix = risk_mix(statuses, scores).agg(F.map_from_entries(F.collect_list(F.struct("risk_category", "cases"))).alias("risk_mix"))
-    queued = queue.where(F.col("status") == "QUEUED").agg(F.countDistinct("case_id").alias("queued"))
-    n = nudges.agg(F.count(F.lit(1)).alias("nudges"))
-    one = thr.crossJoin(cov).crossJoin(n).crossJoin(queued).crossJoin(mix)
-    return one.select(
+    cov = evidence_coverage(statuses, queries, prompts).select(F.struct("coverage", "logs_per_case")).scalar()
+    # risk_mix has one row per category (four), so the map is tiny.
+    mix = risk_mix(statuses, scores).select(F.map_from_entries(F.collect_list(F.struct("risk_category", "cases")))).scalar()
+    queued = queue.where(F.col("status") == "QUEUED").select(F.countDistinct("case_id")).scalar()
+    n = nudges.select(F.count(F.lit(1))).scalar()
+    return thr.select(
         "started", "in_progress", "submitted", "avg_hours_to_submit", "avg_hours_open",
-        "coverage", "logs_per_case", "nudges", "queued", "risk_mix",
+        cov.getField("coverage").alias("coverage"),
+        cov.getField("logs_per_case").alias("logs_per_case"),
+        n.alias("nudges"),
+        queued.alias("queued"),
+        mix.alias("risk_mix"),
     )
 
 

@@ -99,11 +99,8 @@ def recent_activity(
     if as_of is not None:
         b = bets.where(in_window("bet_timestamp", as_of, days))
     else:
-        anchor = bets.agg(F.max("bet_timestamp").alias("_anchor"))
-        b = bets.crossJoin(F.broadcast(anchor)).where(
-            (F.col("bet_timestamp") <= F.col("_anchor"))
-            & (F.col("bet_timestamp") >= F.col("_anchor") - F.make_dt_interval(F.lit(days)))
-        )
+        anchor = bets.select(F.max("bet_timestamp")).scalar()
+        b = bets.where((F.col("bet_timestamp") <= anchor) & (F.col("bet_timestamp") >= anchor - F.make_dt_interval(F.lit(days))))
     agg = b.groupBy("player_id").agg(
         F.count(F.lit(1)).alias("bet_count"),
         F.sum("bet_amount").cast("double").alias("total_stake"),

@@ -92,9 +92,8 @@ def export_snapshots(spark: SparkSession, base_dir: str, as_of: dt.datetime | No
     root = out_dir or store.version_path("json", len(store.versions("json")) + 1)
     queue = r.queue_cases.dropDuplicates(["case_id"])
     audit = r.score_history.where(F.col("analyst_id").isNotNull())
-    summary = cases.case_throughput(r.case_status, as_of).crossJoin(
-        queue.where(F.col("status") == "QUEUED").agg(F.count(F.lit(1)).alias("queued"))
-    )
+    queued = queue.where(F.col("status") == "QUEUED").select(F.count(F.lit(1))).scalar()
+    summary = cases.case_throughput(r.case_status, as_of).withColumn("queued", queued)
     docs = (
         r.case_status.select("case_id", "player_id", "status", "started_at", "submitted_at", "updated_at")
         .join(
