@@ -59,6 +59,9 @@ CASES = [
     ("check_range", quality_jobs.check_range, quality.CHECK_RANGE_SQL),
     ("check_relationship", quality_jobs.check_relationship, quality.CHECK_RELATIONSHIP_SQL),
     ("cohort_profile", quality_jobs.cohort_profile, population.COHORT_PROFILE_SQL),
+    ("check_population", quality_jobs.check_population, population.CHECK_POPULATION_SQL),
+    ("check_correlations", quality_jobs.check_correlations, population.CHECK_CORRELATIONS_SQL),
+    ("workflow_summary", workflow_jobs.workflow_summary, cases.WORKFLOW_SUMMARY_SQL),
     ("standardize_scores", quality_jobs.standardize_scores, population.STANDARDIZE_SCORES_SQL),
     ("impute_medians", quality_jobs.impute_medians, population.IMPUTE_MEDIANS_SQL),
     ("ingest_raw_tables", io_jobs.ingest_raw_tables, io_jobs.INGEST_RAW_TABLES_SQL),

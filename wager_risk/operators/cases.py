@@ -602,3 +602,14 @@ def export_population(
         .where(F.col("player_id").isNotNull())
         .distinct()
     )
+
+WORKFLOW_SUMMARY_SQL = f"""
+WITH t AS ({CASE_THROUGHPUT_SQL}),
+e AS ({EVIDENCE_COVERAGE_SQL}),
+rm AS ({RISK_MIX_SQL})
+SELECT t.started, t.in_progress, t.submitted, t.avg_hours_to_submit, t.avg_hours_open, e.coverage, e.logs_per_case,
+       (SELECT count(*) FROM nudge_log) AS nudges,
+       (SELECT count(DISTINCT case_id) FROM queue_cases WHERE status = 'QUEUED') AS queued,
+       (SELECT map(list(risk_category), list(cases)) FROM rm) AS risk_mix
+FROM t, e
+"""
