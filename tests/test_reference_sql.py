@@ -62,6 +62,7 @@ CASES = [
     ("check_population", quality_jobs.check_population, population.CHECK_POPULATION_SQL),
     ("check_correlations", quality_jobs.check_correlations, population.CHECK_CORRELATIONS_SQL),
     ("workflow_summary", workflow_jobs.workflow_summary, cases.WORKFLOW_SUMMARY_SQL),
+    ("check_score_invariants", quality_jobs.check_score_invariants, quality.CHECK_SCORE_INVARIANTS_SQL),
     ("standardize_scores", quality_jobs.standardize_scores, population.STANDARDIZE_SCORES_SQL),
     ("impute_medians", quality_jobs.impute_medians, population.IMPUTE_MEDIANS_SQL),
     ("ingest_raw_tables", io_jobs.ingest_raw_tables, io_jobs.INGEST_RAW_TABLES_SQL),
@@ -105,3 +106,11 @@ def test_history_append_matches(spark, sf001):
 
 def test_intervention_queue_matches(spark, sf001):
     assert_matches(scoring_jobs.build_intervention_queue(spark, sf001), sf001, scoring.BUILD_INTERVENTION_QUEUE_SQL)
+
+
+def test_trigger_run_matches_reference_sql(spark, sf001):
+    assert_matches(state_jobs.run_trigger_checks(spark, sf001), sf001, triggers.RUN_TRIGGER_CHECKS_SQL)
+
+
+def test_trigger_run_matches_reference_sql_on_odd_rows(spark, odd_dir):
+    assert_matches(state_jobs.run_trigger_checks(spark, odd_dir), odd_dir, triggers.RUN_TRIGGER_CHECKS_SQL)
