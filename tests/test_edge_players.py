@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rows import AS_OF, assessments, bets, players, recent
 
 from wager_risk.operators import evidence, features, scoring, staging, triggers
+from wager_risk.config import RunSettings
 from wager_risk.operators.staging import distinct_players
 
 
@@ -183,3 +184,25 @@ def test_driver_ties_go_to_the_earlier_component(spark):
     )
     q = {r.player_id: r.primary_driver for r in scoring.intervention_queue(scoring.composite_score(df, AS_OF)).collect()}
     assert q == {"A": "LOSS_CHASE", "B": "BET_ESCALATION"}
+
+
+# Every player counts as heavy here, so each per-player sequence is cut into
+# six-hour segments and stitched back together; results must not change.
+SPLIT_EVERY_PLAYER = RunSettings(segment_seconds=6 * 3600, hot_rows=1, max_hot_keys=10**9)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_split_sequences_match_reference_sql(spark, request, folder):
+    from compare import assert_matches
+
+    from wager_risk.plans.context import Inputs
+
+    base = request.getfixturevalue(folder)
+    inp = Inputs(spark, base, run=SPLIT_EVERY_PLAYER)
+    assert_matches(inp.scores(AS_OF), base, scoring.SCORE_PLAYERS_SQL)
+    assert_matches(
+        evidence.behavior_metrics(inp.bets, inp.player_dim, AS_OF, SPLIT_EVERY_PLAYER), base, evidence.BEHAVIOR_METRICS_SQL
+    )
+    assert_matches(evidence.player_bet_metrics(inp.bets, SPLIT_EVERY_PLAYER), base, evidence.PLAYER_BET_METRICS_SQL)
+    assert_matches(evidence.stake_after_outcome(inp.bets, SPLIT_EVERY_PLAYER), base, evidence.STAKE_AFTER_OUTCOME_SQL)
+    assert_matches(evidence.chase_states(inp.bets, SPLIT_EVERY_PLAYER), base, evidence.CHASE_STATES_SQL)
