@@ -130,3 +130,24 @@ def test_flagship_writes_feature_tables(spark, sf0001):
     scores = scoring_jobs.score_players(spark, sf0001)
     assert scores.count() == Inputs(spark, sf0001).player_dim.count()
     assert scores.where(F.col("composite_risk_score").isNull()).count() == 0
+
+
+def test_exports_can_run_again(spark, sf0001):
+    from wager_risk.plans import io_jobs
+
+    first = sorted(tuple(r) for r in io_jobs.export_csv(spark, sf0001).collect())
+    second = sorted(tuple(r) for r in io_jobs.export_csv(spark, sf0001).collect())
+    assert first == second and first
+    io_jobs.export_snapshots(spark, sf0001).collect()
+    io_jobs.export_snapshots(spark, sf0001).collect()
+
+
+def test_storage_root_is_the_shared_checkpoint_folder(spark):
+    from wager_risk.sources.store import storage_root
+
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if shared:
+        # The same folder in every session, not the per-context subfolder.
+        assert storage_root(spark) == shared.rstrip("/")
+    else:
+        assert storage_root(spark)

@@ -73,7 +73,7 @@ def export_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
     the rows written per table, counted from the files read back."""
     inp = Inputs(spark, base_dir)
     store = TableStore(spark, namespace(spark, base_dir, "export-csv"))
-    root = out_dir or store.version_path("csv", len(store.versions("csv")) + 1)
+    root = out_dir or store.next_version_path("csv")
     counts = None
     for name, cols in PUBLIC_COLUMNS.items():
         back = write_csv(inp.raw.get(name), f"{root}/{name}", cols)
@@ -89,7 +89,7 @@ def export_snapshots(spark: SparkSession, base_dir: str, as_of: dt.datetime | No
     as_of = as_of_or_default(as_of)
     r = Inputs(spark, base_dir).raw
     store = TableStore(spark, namespace(spark, base_dir, "export-json"))
-    root = out_dir or store.version_path("json", len(store.versions("json")) + 1)
+    root = out_dir or store.next_version_path("json")
     queue = r.queue_cases.dropDuplicates(["case_id"])
     audit = r.score_history.where(F.col("analyst_id").isNotNull())
     queued = queue.where(F.col("status") == "QUEUED").select(F.count(F.lit(1))).scalar()

@@ -25,16 +25,18 @@ VERSION_PREFIX = "v="
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for tables written by jobs.
 
-    Prefers the checkpoint folder the cluster names in ``spark.checkpoint.dir``
-    (or set through ``SparkContext.setCheckpointDir``), else the warehouse.
+    Prefers the folder the cluster names in ``spark.checkpoint.dir``: it is
+    the same for every session, so a later run finds the versions an earlier
+    one wrote.  Without it, the checkpoint folder set through
+    ``SparkContext.setCheckpointDir`` (which Spark suffixes per context), else
+    the warehouse.
     """
-    root = None
-    try:
-        root = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        root = None
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
@@ -88,6 +90,17 @@ class TableStore:
     def version_path(self, name: str, version: int) -> str:
         return f"{self.table_dir(name)}/{VERSION_PREFIX}{version:06d}"
 
+    def next_version_path(self, name: str) -> str:
+        """Path of a version of ``name`` that no run has used yet, finished
+        or not (for outputs made of several folders, such as exports)."""
+        vs = self.versions(name)
+        version = (vs[-1] + 1) if vs else 1
+        path = self.version_path(name, version)
+        while self._exists(path):
+            version += 1
+            path = self.version_path(name, version)
+        return path
+
     def latest_path(self, name: str) -> str | None:
         vs = self.versions(name)
         return self.version_path(name, vs[-1]) if vs else None
@@ -115,12 +128,7 @@ class TableStore:
         Two concurrent writers cannot clobber each other: the version folder
         must not exist yet.
         """
-        vs = self.versions(name)
-        version = (vs[-1] + 1) if vs else 1
-        path = self.version_path(name, version)
-        while self._exists(path):
-            version += 1
-            path = self.version_path(name, version)
+        path = self.next_version_path(name)
         out = df.sortWithinPartitions(*cluster_by) if cluster_by else df
         writer = out.write.mode("errorifexists")
         if partition_by:
