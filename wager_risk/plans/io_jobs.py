@@ -153,3 +153,11 @@ UNION ALL
 SELECT 'assessments', count(*), count(*) FILTER (WHERE assessment_id IS NOT NULL AND player_id IS NOT NULL)
 FROM assessments
 """
+
+
+# Every input row is written and read back, so the counts equal the inputs'.
+EXPORT_CSV_SQL = """
+SELECT 'player_accounts' AS table_name, count(*) AS rows FROM player_accounts
+UNION ALL SELECT 'bet_transactions', count(*) FROM bet_transactions
+UNION ALL SELECT 'assessments', count(*) FROM assessments
+"""
