@@ -11,7 +11,7 @@ from wager_risk.operators import evidence, features, population, quality, record
 from wager_risk.plans.context import Inputs
 from wager_risk.plans.scoring_jobs import as_of_or_default
 from wager_risk.sources.schemas import RAW_SCHEMAS, REQUIRED_COLUMNS
-from wager_risk.sources.store import TableStore, namespace
+from wager_risk.sources.store import TableStore, namespace, write_versions
 from wager_risk.sources.tables import table_path
 
 
@@ -144,11 +144,20 @@ def quality_report(spark: SparkSession, base_dir: str, store: TableStore | None
     accepted = quality.standard_accepted_values(inp.bets, inp.players, r.score_history)
     ranges = quality.standard_ranges(inp.bets, inp.players, inp.assessments)
     rel = quality.standard_relationships(inp.bets, inp.assessments, inp.players)
+    written = write_versions(
+        store,
+        {
+            "failing_keys": (keys, ()),
+            "failing_accepted_values": (accepted, ()),
+            "failing_range": (ranges, ()),
+            "failing_relationship": (rel, ()),
+        },
+    )
     stored = {
-        "keys": store.write_version(keys, "failing_keys"),
-        "accepted_values": store.write_version(accepted, "failing_accepted_values"),
-        "range": store.write_version(ranges, "failing_range"),
-        "relationship": store.write_version(rel, "failing_relationship"),
+        "keys": written["failing_keys"],
+        "accepted_values": written["failing_accepted_values"],
+        "range": written["failing_range"],
+        "relationship": written["failing_relationship"],
     }
     expected = [f"row_count:{t}" for t in ("player_accounts", "bet_transactions", "assessments", "score_history")]
     counted = []

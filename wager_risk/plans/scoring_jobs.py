@@ -14,6 +14,7 @@ from wager_risk.config import DEFAULT_AS_OF, ScoringConfig
 from wager_risk.functions.columns import as_datetime
 from wager_risk.operators import features, scoring, staging
 from wager_risk.plans.context import Inputs
+from wager_risk.sources.store import write_versions
 
 
 def clean_bets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,11 +81,15 @@ def score_players(
     inp = Inputs(spark, base_dir)
     store = inp.store()
     stamp = _calculated_at(as_of)
-    loss = store.write_version(inp.loss_chasing(as_of, cfg).withColumn("calculated_at", stamp), "loss_chasing", ["player_id"])
-    drift = store.write_version(inp.market_drift(as_of, cfg).withColumn("calculated_at", stamp), "market_drift", ["player_id"])
-    assess = store.write_version(
-        inp.assessment_composite(as_of, cfg).withColumn("calculated_at", stamp), "assessment_composite", ["player_id"]
+    tables = write_versions(
+        store,
+        {
+            "loss_chasing": (inp.loss_chasing(as_of, cfg).withColumn("calculated_at", stamp), ["player_id"]),
+            "market_drift": (inp.market_drift(as_of, cfg).withColumn("calculated_at", stamp), ["player_id"]),
+            "assessment_composite": (inp.assessment_composite(as_of, cfg).withColumn("calculated_at", stamp), ["player_id"]),
+        },
     )
+    loss, drift, assess = tables["loss_chasing"], tables["market_drift"], tables["assessment_composite"]
     scores = scoring.risk_scores(inp.player_dim, loss, drift, assess, as_of, cfg)
     written = store.write_version(scores, "risk_scores", ["player_id"])
     violations = check_score_invariants(written, loss, drift, assess, cfg)

@@ -137,6 +137,22 @@ class TableStore:
         return self.spark.read.parquet(path)
 
 
+def write_versions(store: TableStore, tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> dict[str, DataFrame]:
+    """Write several independent tables as new versions at the same time.
+
+    Each write is its own Spark job; submitting them from a few threads lets
+    the scheduler run their stages side by side instead of leaving executors
+    idle while one small job finishes.  Returns each table read back.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tables) <= 1:
+        return {name: store.write_version(df, name, cluster) for name, (df, cluster) in tables.items()}
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(store.write_version, df, name, cluster) for name, (df, cluster) in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def upsert_by_key(target: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``updates`` replace rows of ``target`` with the same key.
 
