@@ -134,6 +134,20 @@ def approx_active_players(spark: SparkSession, base_dir: str) -> DataFrame:
     return population.approx_active_players(Inputs(spark, base_dir).bets)
 
 
+# Tables that must not be empty, and the checks of the report with the
+# (table, column) pairs each one covers; a check is named "family:table.column".
+REPORT_TABLES = ("player_accounts", "bet_transactions", "assessments", "score_history")
+REPORT_CHECKS = (
+    ("keys", [("bet_transactions", c) for c in ("bet_id", "player_id", "bet_timestamp")]
+     + [("player_accounts", "player_id"), ("assessments", "assessment_id"), ("assessments", "player_id")]),
+    ("accepted_values", [("bet_transactions", "sport_category"), ("bet_transactions", "outcome"),
+                         ("player_accounts", "state_jurisdiction"), ("score_history", "risk_category")]),
+    ("range", [("player_accounts", "age"), ("bet_transactions", "bet_amount")]
+     + [("assessments", m) for m in ("sensitivity_to_loss", "sensitivity_to_reward", "risk_tolerance", "decision_consistency")]),
+    ("relationship", [("bet_transactions", "player_id"), ("assessments", "player_id")]),
+)
+
+
 def quality_report(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """One row per data check with its failure count; the failing rows of
     every check and the report itself are written as table versions."""
@@ -159,20 +173,12 @@ def quality_report(spark: SparkSession, base_dir: str, store: TableStore | None
         "range": written["failing_range"],
         "relationship": written["failing_relationship"],
     }
-    expected = [f"row_count:{t}" for t in ("player_accounts", "bet_transactions", "assessments", "score_history")]
+    expected = [f"row_count:{t}" for t in REPORT_TABLES]
     counted = []
-    for t in ("player_accounts", "bet_transactions", "assessments", "score_history"):
+    for t in REPORT_TABLES:
         empty = r.get(t).limit(1).agg(F.count(F.lit(1)).alias("n"))
         counted.append(empty.select(F.lit(f"row_count:{t}").alias("check_name"), (F.col("n") == 0).cast("long").alias("failures")))
-    for name, cols in (
-        ("keys", [("bet_transactions", c) for c in ("bet_id", "player_id", "bet_timestamp")]
-         + [("player_accounts", "player_id"), ("assessments", "assessment_id"), ("assessments", "player_id")]),
-        ("accepted_values", [("bet_transactions", "sport_category"), ("bet_transactions", "outcome"),
-                             ("player_accounts", "state_jurisdiction"), ("score_history", "risk_category")]),
-        ("range", [("player_accounts", "age"), ("bet_transactions", "bet_amount")]
-         + [("assessments", m) for m in ("sensitivity_to_loss", "sensitivity_to_reward", "risk_tolerance", "decision_consistency")]),
-        ("relationship", [("bet_transactions", "player_id"), ("assessments", "player_id")]),
-    ):
+    for name, cols in REPORT_CHECKS:
         expected += [f"{name}:{t}.{c}" for t, c in cols]
         df = stored[name]
         column = F.lit("player_id") if name == "relationship" else F.col("column_name")
@@ -183,3 +189,30 @@ def quality_report(spark: SparkSession, base_dir: str, store: TableStore | None
         )
     report = records.quality_report(expected, counted)
     return store.write_version(report, "quality_report")
+
+
+def _quality_report_sql() -> str:
+    names = [f"row_count:{t}" for t in REPORT_TABLES] + [f"{n}:{t}.{c}" for n, cols in REPORT_CHECKS for t, c in cols]
+    values = ", ".join(f"('{n}')" for n in names)
+    row_counts = "\n  UNION ALL ".join(
+        f"SELECT 'row_count:{t}' AS check_name, CASE WHEN (SELECT count(*) FROM {t}) = 0 THEN 1 ELSE 0 END AS failures" for t in REPORT_TABLES
+    )
+    return f"""
+WITH k AS ({quality.CHECK_KEYS_SQL}),
+a AS ({quality.CHECK_ACCEPTED_VALUES_SQL}),
+r AS ({quality.CHECK_RANGE_SQL}),
+rel AS ({quality.CHECK_RELATIONSHIP_SQL}),
+names AS (SELECT * FROM (VALUES {values}) t(check_name)),
+counts AS (
+  {row_counts}
+  UNION ALL SELECT 'keys:' || table_name || '.' || column_name, count(*) FROM k GROUP BY 1
+  UNION ALL SELECT 'accepted_values:' || table_name || '.' || column_name, count(*) FROM a GROUP BY 1
+  UNION ALL SELECT 'range:' || table_name || '.' || column_name, count(*) FROM r GROUP BY 1
+  UNION ALL SELECT 'relationship:' || table_name || '.player_id', count(*) FROM rel GROUP BY 1)
+SELECT n.check_name, coalesce(sum(c.failures), 0)::BIGINT AS failures, coalesce(sum(c.failures), 0) = 0 AS passed
+FROM names n LEFT JOIN counts c USING (check_name)
+GROUP BY n.check_name
+"""
+
+
+QUALITY_REPORT_SQL = _quality_report_sql()
