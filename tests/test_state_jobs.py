@@ -151,3 +151,17 @@ def test_storage_root_is_the_shared_checkpoint_folder(spark):
         assert storage_root(spark) == shared.rstrip("/")
     else:
         assert storage_root(spark)
+
+
+def test_case_documents_read_back_by_player(spark, sf0001):
+    from wager_risk.plans import io_jobs
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    written = {r["snapshot"]: r["rows"] for r in io_jobs.export_snapshots(spark, sf0001, out_dir=out).collect()}
+    statuses = spark.read.parquet(os.path.join(sf0001, "case_status.parquet"))
+    assert written["case_documents"] == statuses.count()
+    some = statuses.where(F.col("player_id").isNotNull()).select("player_id").first()["player_id"]
+    one = io_jobs.read_case_document(spark, os.path.join(out, "cases"), some)
+    assert one.count() == statuses.where(F.col("player_id") == some).count()
+    folders = [d for d in os.listdir(os.path.join(out, "cases")) if d.startswith("doc_bucket=")]
+    assert 0 < len(folders) <= io_jobs.DOC_BUCKETS

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wager_risk.operators import cases, staging
@@ -82,10 +82,28 @@ def export_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
     return counts
 
 
+# Case documents are spread over a fixed number of hash buckets rather than
+# one folder per player, so the folder and file counts do not grow with the
+# number of cases.
+DOC_BUCKETS = 64
+
+
+def document_bucket(player: Column, buckets: int = DOC_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(player), F.lit(buckets)).cast("int")
+
+
+def read_case_document(spark: SparkSession, cases_dir: str, player_id: str, buckets: int = DOC_BUCKETS) -> DataFrame:
+    """The exported case documents of one player.  The bucket of a literal id
+    folds to a constant, so only that bucket's folder is listed and read."""
+    docs = spark.read.json(cases_dir)
+    return docs.where((F.col("doc_bucket") == document_bucket(F.lit(player_id), buckets)) & (F.col("player_id") == player_id))
+
+
 def export_snapshots(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None, out_dir: str | None = None) -> DataFrame:
     """JSON snapshots of the queue, the reviewed score history (audit trail),
-    a workflow summary and the case statuses, plus one folder of case
-    documents per player with a case.  Returns rows written per snapshot."""
+    a workflow summary and the case statuses, plus the case documents (one
+    JSON line per case with the player's latest score), bucketed by a hash
+    of the player id.  Returns rows written per snapshot."""
     as_of = as_of_or_default(as_of)
     r = Inputs(spark, base_dir).raw
     store = TableStore(spark, namespace(spark, base_dir, "export-json"))
@@ -109,7 +127,11 @@ def export_snapshots(spark: SparkSession, base_dir: str, as_of: dt.datetime | No
         "audit_trail": export_json(audit, f"{root}/audit_trail"),
         "summary": export_json(summary, f"{root}/summary"),
         "case_status": export_json(r.case_status, f"{root}/case_status"),
-        "case_documents": export_json(docs, f"{root}/cases", partition_by=["player_id"]),
+        "case_documents": export_json(
+            docs.withColumn("doc_bucket", document_bucket(F.col("player_id"))).repartition(DOC_BUCKETS, "doc_bucket"),
+            f"{root}/cases",
+            partition_by=["doc_bucket"],
+        ),
     }
     out = None
     for name, df in written.items():
