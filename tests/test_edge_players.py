@@ -206,3 +206,30 @@ def test_split_sequences_match_reference_sql(spark, request, folder):
     assert_matches(evidence.player_bet_metrics(inp.bets, SPLIT_EVERY_PLAYER), base, evidence.PLAYER_BET_METRICS_SQL)
     assert_matches(evidence.stake_after_outcome(inp.bets, SPLIT_EVERY_PLAYER), base, evidence.STAKE_AFTER_OUTCOME_SQL)
     assert_matches(evidence.chase_states(inp.bets, SPLIT_EVERY_PLAYER), base, evidence.CHASE_STATES_SQL)
+
+
+def test_score_trend_directions(spark):
+    # Made-up score history: a long history, a single run, a tie in time
+    # (broken by audit id), and changes just inside and outside the tolerance.
+    t = [dt.datetime(2026, 12, d) for d in range(1, 29)]
+    rows = [("P_LONG", f"P_LONG_{i:02d}", t[i], 0.1 + 0.01 * i, "LOW") for i in range(28)]
+    rows += [
+        ("P_ONE", "P_ONE_1", t[0], 0.5, "MEDIUM"),
+        ("P_TIE", "P_TIE_a", t[3], 0.9, "CRITICAL"),
+        ("P_TIE", "P_TIE_b", t[3], 0.2, "LOW"),
+        ("P_STABLE", "P_STABLE_1", t[0], 0.50, "MEDIUM"),
+        ("P_STABLE", "P_STABLE_2", t[1], 0.54, "MEDIUM"),
+        ("P_UP", "P_UP_1", t[0], 0.30, "LOW"),
+        ("P_UP", "P_UP_2", t[1], 0.70, "HIGH"),
+    ]
+    history = spark.createDataFrame(
+        rows, "player_id string, audit_id string, score_calculated_at timestamp, composite_risk_score double, risk_category string"
+    )
+    got = {r["player_id"]: r for r in evidence.score_trend(history).collect()}
+    assert got["P_LONG"]["runs"] == 28 and got["P_LONG"]["direction"] == "STABLE"
+    assert abs(got["P_LONG"]["latest_score"] - 0.37) < 1e-12 and abs(got["P_LONG"]["previous_score"] - 0.36) < 1e-12
+    assert got["P_ONE"]["direction"] == "NEW" and got["P_ONE"]["previous_score"] is None
+    # Same time: the larger audit id is the newer run.
+    assert got["P_TIE"]["latest_score"] == 0.2 and got["P_TIE"]["direction"] == "FALLING"
+    assert got["P_STABLE"]["direction"] == "STABLE"
+    assert got["P_UP"]["direction"] == "RISING" and got["P_UP"]["latest_category"] == "HIGH"

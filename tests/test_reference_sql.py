@@ -67,6 +67,7 @@ CASES = [
     ("decode_log_payloads", text_jobs.decode_log_payloads, logs.DECODE_LOG_PAYLOADS_SQL),
     ("export_csv", io_jobs.export_csv, io_jobs.EXPORT_CSV_SQL),
     ("quality_report", quality_jobs.quality_report, quality_jobs.QUALITY_REPORT_SQL),
+    ("score_trend", evidence_jobs.score_trend, evidence.SCORE_TREND_SQL),
     ("standardize_scores", quality_jobs.standardize_scores, population.STANDARDIZE_SCORES_SQL),
     ("impute_medians", quality_jobs.impute_medians, population.IMPUTE_MEDIANS_SQL),
     ("ingest_raw_tables", io_jobs.ingest_raw_tables, io_jobs.INGEST_RAW_TABLES_SQL),

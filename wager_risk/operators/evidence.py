@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wager_risk.config import FindingRules, RunSettings
@@ -419,6 +419,48 @@ def case_narratives(
     return j.select("player_id", "decision", summary.alias("summary"), note.alias("case_note"))
 
 
+def score_trend(history: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """Per player in the score history: number of runs, the latest and the
+    previous run (time, composite score, category), the score change and its
+    direction: RISING or FALLING when the change exceeds ``tolerance``,
+    STABLE within it, NEW when the player has a single run.
+
+    Only the two newest runs of a player matter.  Filtering ``row_number()``
+    on the literal 2 lets Spark keep at most two rows per player in every map
+    task before the shuffle, so a player with a very long history costs no
+    more than any other; the run count is a map-side combined aggregate.
+    """
+    h = history.where(
+        F.col("player_id").isNotNull() & F.col("score_calculated_at").isNotNull() & F.col("composite_risk_score").isNotNull()
+    ).select("player_id", "audit_id", "score_calculated_at", "composite_risk_score", "risk_category")
+    newest = Window.partitionBy("player_id").orderBy(F.col("score_calculated_at").desc(), F.col("audit_id").desc())
+    top = h.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") <= 2)
+    run = F.struct("score_calculated_at", "composite_risk_score", "risk_category")
+    pair = top.groupBy("player_id").agg(
+        F.max(F.when(F.col("_rn") == 1, run)).alias("_l"), F.max(F.when(F.col("_rn") == 2, run)).alias("_p")
+    )
+    runs = h.groupBy("player_id").agg(F.count(F.lit(1)).alias("runs"))
+    change = F.col("_l.composite_risk_score") - F.col("_p.composite_risk_score")
+    direction = (
+        F.when(F.col("_p").isNull(), "NEW")
+        .when(change > tolerance, "RISING")
+        .when(change < -tolerance, "FALLING")
+        .otherwise("STABLE")
+    )
+    return pair.join(runs, "player_id", "inner").select(
+        "player_id",
+        "runs",
+        F.col("_l.score_calculated_at").alias("latest_at"),
+        F.col("_l.composite_risk_score").alias("latest_score"),
+        F.col("_l.risk_category").alias("latest_category"),
+        F.col("_p.score_calculated_at").alias("previous_at"),
+        F.col("_p.composite_risk_score").alias("previous_score"),
+        F.col("_p.risk_category").alias("previous_category"),
+        change.alias("score_change"),
+        direction.alias("direction"),
+    )
+
+
 BEHAVIOR_METRICS_SQL = """
 WITH p AS (SELECT DISTINCT player_id FROM player_accounts WHERE player_id IS NOT NULL),
 b AS (SELECT player_id, bet_id, bet_timestamp, CAST(bet_amount AS DECIMAL(10,2))::DOUBLE AS amt, outcome
@@ -546,3 +588,20 @@ FROM j
 
 
 CASE_FINDINGS_SQL = _case_findings_sql()
+
+SCORE_TREND_SQL = """
+WITH h AS (SELECT player_id, audit_id, score_calculated_at, composite_risk_score, risk_category FROM score_history
+           WHERE player_id IS NOT NULL AND score_calculated_at IS NOT NULL AND composite_risk_score IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY score_calculated_at DESC, audit_id DESC) AS rn,
+             count(*) OVER (PARTITION BY player_id) AS runs FROM h)
+SELECT l.player_id, l.runs, l.score_calculated_at AS latest_at, l.composite_risk_score AS latest_score,
+       l.risk_category AS latest_category, p.score_calculated_at AS previous_at,
+       p.composite_risk_score AS previous_score, p.risk_category AS previous_category,
+       l.composite_risk_score - p.composite_risk_score AS score_change,
+       CASE WHEN p.player_id IS NULL THEN 'NEW'
+            WHEN l.composite_risk_score - p.composite_risk_score > 0.05 THEN 'RISING'
+            WHEN l.composite_risk_score - p.composite_risk_score < -0.05 THEN 'FALLING'
+            ELSE 'STABLE' END AS direction
+FROM r l LEFT JOIN r p ON p.player_id = l.player_id AND p.rn = 2
+WHERE l.rn = 1
+"""

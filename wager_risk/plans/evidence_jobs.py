@@ -91,3 +91,9 @@ def case_narratives(spark: SparkSession, base_dir: str, as_of: dt.datetime | Non
 
 def ranked_scores(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     return scoring.intervention_queue(Inputs(spark, base_dir).scores(as_of_or_default(as_of)))
+
+
+def score_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Direction of each player's risk score between the two latest scoring
+    runs of the score history, for confirming a trend during case review."""
+    return evidence.score_trend(Inputs(spark, base_dir).raw.score_history)
