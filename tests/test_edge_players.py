@@ -206,6 +206,8 @@ def test_split_sequences_match_reference_sql(spark, request, folder):
     assert_matches(evidence.player_bet_metrics(inp.bets, SPLIT_EVERY_PLAYER), base, evidence.PLAYER_BET_METRICS_SQL)
     assert_matches(evidence.stake_after_outcome(inp.bets, SPLIT_EVERY_PLAYER), base, evidence.STAKE_AFTER_OUTCOME_SQL)
     assert_matches(evidence.chase_states(inp.bets, SPLIT_EVERY_PLAYER), base, evidence.CHASE_STATES_SQL)
+    history = inp.raw.score_history
+    assert_matches(evidence.category_transitions(history, SPLIT_EVERY_PLAYER), base, evidence.CATEGORY_TRANSITIONS_SQL)
 
 
 def test_score_trend_directions(spark):

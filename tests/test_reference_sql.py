@@ -68,6 +68,7 @@ CASES = [
     ("export_csv", io_jobs.export_csv, io_jobs.EXPORT_CSV_SQL),
     ("quality_report", quality_jobs.quality_report, quality_jobs.QUALITY_REPORT_SQL),
     ("score_trend", evidence_jobs.score_trend, evidence.SCORE_TREND_SQL),
+    ("category_transitions", evidence_jobs.category_transitions, evidence.CATEGORY_TRANSITIONS_SQL),
     ("standardize_scores", quality_jobs.standardize_scores, population.STANDARDIZE_SCORES_SQL),
     ("impute_medians", quality_jobs.impute_medians, population.IMPUTE_MEDIANS_SQL),
     ("ingest_raw_tables", io_jobs.ingest_raw_tables, io_jobs.INGEST_RAW_TABLES_SQL),

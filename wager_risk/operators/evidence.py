@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wager_risk.config import FindingRules, RunSettings
+from wager_risk.config import CATEGORIES, FindingRules, RunSettings
 from wager_risk.functions.columns import hour_between, in_window, market_tier, safe_ratio, ts_lit
 from wager_risk.functions.sequence import with_previous, with_run_length
 from wager_risk.operators.features import assessment_score, mean_stake_where
@@ -461,6 +461,36 @@ def score_trend(history: DataFrame, tolerance: float = 0.05) -> DataFrame:
     )
 
 
+def category_transitions(history: DataFrame, run: RunSettings = RunSettings()) -> DataFrame:
+    """Moves between risk categories from each scoring run of a player to
+    their next one, over the whole score history: one row per (from, to)
+    pair with the number of moves and of distinct players making them, and
+    whether the move escalates (a higher category).
+
+    The previous run comes from the segmented sequence helper, so a player
+    with a very long history is spread over many tasks; the counts combine
+    map-side.
+    """
+    h = history.where(F.col("player_id").isNotNull() & F.col("score_calculated_at").isNotNull()).select(
+        "player_id", "audit_id", "score_calculated_at", "risk_category"
+    )
+    seq = with_previous(
+        h, "player_id", "score_calculated_at", "audit_id", ["risk_category"], 7 * 86400,
+        hot_rows=run.hot_rows, max_hot_keys=run.max_hot_keys,
+    )
+    moves = seq.where(F.col("has_prev")).select(
+        F.col("prev_risk_category").alias("from_category"), F.col("risk_category").alias("to_category"), "player_id"
+    )
+    counts = moves.groupBy("from_category", "to_category").agg(
+        F.count(F.lit(1)).alias("moves"), F.countDistinct("player_id").alias("players")
+    )
+    def severity(c: Column) -> Column:
+        pos = F.array_position(F.array(*[F.lit(x) for x in CATEGORIES]), c)
+        return F.when(pos > 0, pos)
+
+    return counts.withColumn("escalation", severity(F.col("to_category")) > severity(F.col("from_category")))
+
+
 BEHAVIOR_METRICS_SQL = """
 WITH p AS (SELECT DISTINCT player_id FROM player_accounts WHERE player_id IS NOT NULL),
 b AS (SELECT player_id, bet_id, bet_timestamp, CAST(bet_amount AS DECIMAL(10,2))::DOUBLE AS amt, outcome
@@ -605,3 +635,15 @@ SELECT l.player_id, l.runs, l.score_calculated_at AS latest_at, l.composite_risk
 FROM r l LEFT JOIN r p ON p.player_id = l.player_id AND p.rn = 2
 WHERE l.rn = 1
 """
+
+CATEGORY_TRANSITIONS_SQL = """
+WITH h AS (SELECT player_id, risk_category,
+                  lag(risk_category) OVER (PARTITION BY player_id ORDER BY score_calculated_at, audit_id) AS prev,
+                  row_number() OVER (PARTITION BY player_id ORDER BY score_calculated_at, audit_id) AS rn
+           FROM score_history WHERE player_id IS NOT NULL AND score_calculated_at IS NOT NULL),
+m AS (SELECT prev AS from_category, risk_category AS to_category, player_id FROM h WHERE rn > 1),
+r AS (SELECT * FROM (VALUES ('LOW', 1), ('MEDIUM', 2), ('HIGH', 3), ('CRITICAL', 4)) t(c, k))
+SELECT from_category, to_category, count(*) AS moves, count(DISTINCT player_id) AS players,
+       (SELECT k FROM r WHERE c = to_category) > (SELECT k FROM r WHERE c = from_category) AS escalation
+FROM m GROUP BY from_category, to_category
+"""

@@ -97,3 +97,10 @@ def score_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Direction of each player's risk score between the two latest scoring
     runs of the score history, for confirming a trend during case review."""
     return evidence.score_trend(Inputs(spark, base_dir).raw.score_history)
+
+
+def category_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moves between risk categories from one scoring run to the next, over
+    every player's whole score history."""
+    inp = Inputs(spark, base_dir)
+    return evidence.category_transitions(inp.raw.score_history, inp.run)
