@@ -289,6 +289,7 @@ def action_options(cases: DataFrame, trigger_results: DataFrame) -> DataFrame:
         .select("player_id", F.try_element_at(_map(TRIGGER_ACTION_BY_STATE), F.col("state")).alias("_ta"))
         .where(F.col("_ta").isNotNull())
         .groupBy("player_id")
+        # at most one referral per state, so the set holds at most three values
         .agg(F.array_sort(F.collect_set("_ta")).alias("_trig"))
     )
     cat = F.coalesce(F.col("risk_category"), F.lit("HIGH"))
