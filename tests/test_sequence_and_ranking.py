@@ -115,3 +115,24 @@ def test_latest_per_key_matches_row_number(seq):
     w = Window.partitionBy("k").orderBy(F.col("ts").desc(), F.col("id").desc())
     exp = seq.withColumn("rn", F.row_number().over(w)).where("rn = 1")
     assert sorted((r.k, r.ts, r.id) for r in got.collect()) == sorted((r.k, r.ts, r.id) for r in exp.collect())
+
+
+def test_plain_and_split_paths_agree(seq):
+    from wager_risk.functions.sequence import has_heavy_keys
+
+    # HOT holds about a third of the rows: heavy under a low bound, not under the default one.
+    assert has_heavy_keys(seq, ["k"], hot_rows=50, max_hot_keys=5)
+    assert not has_heavy_keys(seq, ["k"])
+    flagged = seq.withColumn("f", F.col("outcome") == "loss")
+    pairs = [
+        (with_previous(seq, "k", "ts", "id", ["outcome"]), with_previous(seq, "k", "ts", "id", ["outcome"], 600, hot_rows=50, max_hot_keys=5)),
+        (with_run_length(flagged, "k", "ts", "id", "f"), with_run_length(flagged, "k", "ts", "id", "f", 600, hot_rows=50, max_hot_keys=5)),
+        (with_position(seq, ["k"], "ts", "id"), with_position(seq, ["k"], "ts", "id", segment_seconds=600, hot_rows=50, max_hot_keys=5)),
+    ]
+    for plain, split in pairs:
+        assert sorted(plain.columns) == sorted(split.columns)
+        cols = sorted(plain.columns)
+        # exact copies of a row are indistinguishable, so compare as multisets
+        assert sorted(map(tuple, plain.select(*cols).collect()), key=repr) == sorted(
+            map(tuple, split.select(*cols).collect()), key=repr
+        )
