@@ -67,6 +67,7 @@ CASES = [
     ("decode_log_payloads", text_jobs.decode_log_payloads, logs.DECODE_LOG_PAYLOADS_SQL),
     ("export_csv", io_jobs.export_csv, io_jobs.EXPORT_CSV_SQL),
     ("quality_report", quality_jobs.quality_report, quality_jobs.QUALITY_REPORT_SQL),
+    ("enforce_contract", quality_jobs.enforce_contract, quality_jobs.ENFORCE_CONTRACT_SQL),
     ("score_trend", evidence_jobs.score_trend, evidence.SCORE_TREND_SQL),
     ("category_transitions", evidence_jobs.category_transitions, evidence.CATEGORY_TRANSITIONS_SQL),
     ("standardize_scores", quality_jobs.standardize_scores, population.STANDARDIZE_SCORES_SQL),

@@ -216,3 +216,40 @@ GROUP BY n.check_name
 
 
 QUALITY_REPORT_SQL = _quality_report_sql()
+
+
+# Declared column types as DuckDB names them, and the widenings that read
+# without loss (stored type -> declared type).
+ENFORCE_CONTRACT_SQL = """
+WITH declared(table_name, column_name, dtype) AS (VALUES
+  ('player_accounts', 'player_id', 'VARCHAR'), ('player_accounts', 'first_name', 'VARCHAR'),
+  ('player_accounts', 'last_name', 'VARCHAR'), ('player_accounts', 'email', 'VARCHAR'),
+  ('player_accounts', 'age', 'INTEGER'), ('player_accounts', 'state', 'VARCHAR'),
+  ('player_accounts', 'risk_cohort', 'VARCHAR'),
+  ('bet_transactions', 'bet_id', 'VARCHAR'), ('bet_transactions', 'player_id', 'VARCHAR'),
+  ('bet_transactions', 'bet_timestamp', 'TIMESTAMP'), ('bet_transactions', 'sport_category', 'VARCHAR'),
+  ('bet_transactions', 'market_type', 'VARCHAR'), ('bet_transactions', 'bet_amount', 'DOUBLE'),
+  ('bet_transactions', 'odds_american', 'BIGINT'), ('bet_transactions', 'outcome', 'VARCHAR'),
+  ('assessments', 'assessment_id', 'VARCHAR'), ('assessments', 'player_id', 'VARCHAR'),
+  ('assessments', 'assessment_date', 'DATE'), ('assessments', 'sensitivity_to_loss', 'DOUBLE'),
+  ('assessments', 'sensitivity_to_reward', 'DOUBLE'), ('assessments', 'risk_tolerance', 'DOUBLE'),
+  ('assessments', 'decision_consistency', 'DOUBLE'), ('assessments', 'assessment_version', 'VARCHAR')),
+widen(stored, dtype) AS (VALUES
+  ('TINYINT', 'SMALLINT'), ('TINYINT', 'INTEGER'), ('TINYINT', 'BIGINT'), ('TINYINT', 'FLOAT'),
+  ('TINYINT', 'DOUBLE'), ('TINYINT', 'DECIMAL'), ('SMALLINT', 'INTEGER'), ('SMALLINT', 'BIGINT'),
+  ('SMALLINT', 'FLOAT'), ('SMALLINT', 'DOUBLE'), ('SMALLINT', 'DECIMAL'), ('INTEGER', 'BIGINT'),
+  ('INTEGER', 'FLOAT'), ('INTEGER', 'DOUBLE'), ('INTEGER', 'DECIMAL'), ('BIGINT', 'DOUBLE'),
+  ('BIGINT', 'DECIMAL'), ('FLOAT', 'DOUBLE'), ('DATE', 'TIMESTAMP'), ('DATE', 'TIMESTAMP WITH TIME ZONE'),
+  ('TIMESTAMP', 'TIMESTAMP WITH TIME ZONE'), ('TIMESTAMP WITH TIME ZONE', 'TIMESTAMP')),
+actual AS (SELECT table_name, column_name, split_part(data_type, '(', 1) AS stored FROM information_schema.columns
+           WHERE table_name IN ('player_accounts', 'bet_transactions', 'assessments'))
+SELECT d.table_name, d.column_name, 'missing' AS problem FROM declared d
+WHERE NOT EXISTS (SELECT 1 FROM actual a WHERE a.table_name = d.table_name AND lower(a.column_name) = lower(d.column_name))
+UNION ALL
+SELECT d.table_name, d.column_name, 'type' FROM declared d
+JOIN actual a ON a.table_name = d.table_name AND lower(a.column_name) = lower(d.column_name)
+WHERE a.stored <> d.dtype AND NOT EXISTS (SELECT 1 FROM widen w WHERE w.stored = a.stored AND w.dtype = d.dtype)
+UNION ALL
+SELECT a.table_name, a.column_name, 'extra' FROM actual a
+WHERE NOT EXISTS (SELECT 1 FROM declared d WHERE d.table_name = a.table_name AND lower(d.column_name) = lower(a.column_name))
+"""
