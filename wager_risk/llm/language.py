@@ -153,8 +153,11 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose language is clear.
 
-    Rejects texts that are ``und`` or score below ``least_score``.
+    Rejects texts that are ``und`` or score below ``least_score``.  A model that
+    was trained on no rows rejects nothing.
     """
+    if not model.languages:
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
