@@ -35,7 +35,8 @@ from wager_risk.llm.components import connected_components
 from wager_risk.llm.tables import read_table
 from wager_risk.sources.store import TableStore, namespace
 
-PARTS = 128
+#: Sets are described by how many n-grams fall in each part; a full part may hold more.
+PARTS, FULL = 128, 255
 FREQUENCY_CELLS = 1 << 18
 #: Longer lists are compared block by block, in tasks of their own.
 LIST_BLOCK = 2048
@@ -141,7 +142,7 @@ def describe(docs: DataFrame, frequency: np.ndarray, rule: Similarity) -> DataFr
                         pa.array(size),
                         *(pa.array(s.view(np.int64)) for s in signature),
                         pa.ListArray.from_arrays(np.append(0, np.cumsum(length)).astype(np.int32), pa.array(chosen.view(np.int64))),
-                        pa.array([p.tobytes() for p in np.minimum(parts, 65535).astype("<u2")], pa.binary()),
+                        pa.array([p.tobytes() for p in np.minimum(parts, FULL).astype(np.uint8)], pa.binary()),
                     ],
                     ["doc_id", "size", "signature", "signature_2", "prefix", "parts"],
                 )
@@ -185,8 +186,9 @@ def shared_lists(classes: DataFrame) -> DataFrame:
 def _passing(size: np.ndarray, position: np.ndarray, parts: np.ndarray, one: int, rule: Similarity) -> np.ndarray:
     """Upper bound of each class's similarity with ``one``, or 0 where a filter rules a link out."""
     most = np.minimum(parts, parts[one]).sum(axis=1)
-    most = np.where(np.minimum(size, size[one]) > 65535, np.minimum(size, size[one]), most)  # parts that may be full
-    most = np.minimum(most, 1 + np.minimum(size - position, size[one] - position[one]) - 1)
+    if (parts[one] == FULL).any():
+        most = np.minimum(size, size[one])
+    most = np.minimum(most, np.minimum(size - position, size[one] - position[one]))
     enough = most >= rule.least_shared(size, size[one])
     return np.where(enough, most / (size + size[one] - most), 0.0)
 
@@ -221,14 +223,15 @@ def candidate_pairs(groups: DataFrame, rule: Similarity, forest: bool) -> DataFr
             group, doc, size, position, component = (
                 rows[c].to_numpy() for c in ("group", "doc_id", "size", "position", "component")
             )
-            parts = np.frombuffer(b"".join(rows["parts"].to_pylist()), "<u2").reshape(-1, PARTS).astype(np.int32)
+            parts = np.frombuffer(b"".join(rows["parts"].to_pylist()), np.uint8).reshape(-1, PARTS).astype(np.int32)
             first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
             count = np.diff(np.append(first, len(group)))
             # Most groups are pairs; they are filtered all at once.
             a = first[(count == 2) & (component[first] != component[np.minimum(first + 1, len(group) - 1)])]
             b = a + 1
-            most = np.minimum(np.minimum(parts[a], parts[b]).sum(axis=1), np.minimum(size[a] - position[a], size[b] - position[b]))
-            good = (most >= rule.least_shared(size[a], size[b])) | (np.minimum(size[a], size[b]) > 65535)
+            most = np.where((parts[a] == FULL).any(axis=1), size[a], np.minimum(parts[a], parts[b]).sum(axis=1))
+            most = np.minimum(most, np.minimum(size[a] - position[a], size[b] - position[b]))
+            good = most >= rule.least_shared(size[a], size[b])
             found = [np.stack([a[good], b[good]], axis=1)]
             for at, n in zip(first[count > 2], count[count > 2]):
                 own = slice(at, at + n)
