@@ -38,8 +38,10 @@ TRIGGER = 16
 #: Text whose phrases are compared in one piece.
 BUCKET_TEXT_BYTES = 8 << 20
 _FOUND = "doc_id long, tag int, start int, stop int, trigger long, bucket int"
+#: Hashes keep 48 bits each; phrases are equal if both are.
 _PHRASE = np.dtype(
-    [("trigger", "<u8"), ("content", "<u4"), ("more", "<u2"), ("doc", "<i8"), ("tag", "<u2"), ("start", "<u4"), ("windows", "u1")]
+    [("trigger", "<u4"), ("trigger_end", "<u2"), ("content", "<u4"), ("content_end", "<u2")]
+    + [("doc", "<i8"), ("tag", "<u2"), ("start", "<u4"), ("windows", "u1")]
 )
 
 
@@ -76,8 +78,13 @@ def parse(data: np.ndarray, offsets: np.ndarray, least: int = LEAST_BYTES) -> tu
     return row[first].astype(np.int64), first - offsets[row[first]], windows, trigger[first], content
 
 
-def _earliest(trigger: np.ndarray, content: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _hash(phrases: np.ndarray, name: str) -> np.ndarray:
+    return phrases[name].astype(np.uint64) << np.uint64(16) | phrases[f"{name}_end"]
+
+
+def _earliest(phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort order by phrase and document; in it, where phrases begin and each row's earliest document."""
+    trigger, content, doc = _hash(phrases, "trigger"), _hash(phrases, "content"), phrases["doc"]
     order = np.lexsort((doc, content, trigger))
     new = np.ones(len(order), bool)
     new[1:] = (trigger[order][1:] != trigger[order][:-1]) | (content[order][1:] != content[order][:-1])
@@ -97,18 +104,18 @@ def _parse_batches(batches: Iterator[pa.RecordBatch], buckets: int, least: int)
         for first, _, data, offsets in text_blocks(batch.column("text")):
             row, start, windows, trigger, content = parse(data, offsets, least)
             part = np.zeros(len(row), _PHRASE)
-            part["trigger"], part["content"], part["more"] = trigger, content & np.uint64(0xFFFFFFFF), content >> np.uint64(48)
+            for name, value in (("trigger", trigger), ("content", content)):
+                part[name], part[f"{name}_end"] = value >> np.uint64(16) & np.uint64(0xFFFFFFFF), value & np.uint64(0xFFFF)
             part["doc"], part["tag"], part["start"], part["windows"] = doc_ids[first + row], tags[first + row], start, windows
             parts.append(part)
         phrases = np.concatenate(parts) if parts else np.zeros(0, _PHRASE)
-        content = phrases["content"].astype(np.uint64) << np.uint64(16) | phrases["more"]
-        order, _, earliest = _earliest(phrases["trigger"], content, phrases["doc"])
+        order, _, earliest = _earliest(phrases)
         phrases = phrases[order]
         later = phrases["doc"] > earliest
         yield _found(phrases[later], least)
         phrases = phrases[~later]
-        bucket = (phrases["trigger"] >> np.uint64(20)) % np.uint64(buckets)
-        order = np.argsort(bucket, kind="stable")
+        bucket = phrases["trigger_end"].astype(np.int64) * buckets >> 16
+        order = np.lexsort((phrases["start"], phrases["doc"], bucket))
         phrases, bucket = phrases[order], bucket[order]
         at = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(bucket) else np.zeros(0, int)
         packed = [_pack(phrases[a:b]) for a, b in zip(at, np.append(at[1:], len(bucket)))]
@@ -120,16 +127,19 @@ def _parse_batches(batches: Iterator[pa.RecordBatch], buckets: int, least: int)
 
 
 def _pack(phrases: np.ndarray) -> bytes:
-    """Column by column, which compresses better than row by row."""
-    return b"".join(np.ascontiguousarray(phrases[name]).tobytes() for name in _PHRASE.names)
+    """Compress phrases field by field and byte by byte: most high bytes are zero."""
+    planes = (np.ascontiguousarray(phrases[name]).view(np.uint8).reshape(len(phrases), -1).T for name in _PHRASE.names)
+    return len(phrases).to_bytes(8, "little") + pa.compress(np.concatenate(list(planes)).tobytes(), "zstd", asbytes=True)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    count, at = len(packed) // _PHRASE.itemsize, 0
+    count, at = int.from_bytes(packed[:8], "little"), 0
+    planes = np.frombuffer(pa.decompress(packed[8:], count * _PHRASE.itemsize, "zstd", asbytes=True), np.uint8).reshape(-1, count)
     phrases = np.zeros(count, _PHRASE)
     for name in _PHRASE.names:
-        phrases[name] = np.frombuffer(packed, _PHRASE[name], count, at)
-        at += count * _PHRASE[name].itemsize
+        width = _PHRASE[name].itemsize
+        phrases[name] = np.ascontiguousarray(planes[at : at + width].T).view(_PHRASE[name]).ravel()
+        at += width
     return phrases
 
 
@@ -143,7 +153,7 @@ def _found(phrases: np.ndarray, least: int, trigger: bool = False) -> pa.RecordB
             pa.array(phrases["tag"].astype(np.int32)),
             pa.array(start),
             pa.array(start + phrases["windows"] + np.int32(least - 1)),
-            pa.array(phrases["trigger"].view(np.int64)) if trigger else pa.nulls(count, pa.int64()),
+            pa.array(_hash(phrases, "trigger").view(np.int64)) if trigger else pa.nulls(count, pa.int64()),
             pa.nulls(count, pa.int32()),
             pa.nulls(count, pa.binary()),
         ],
@@ -156,16 +166,16 @@ def _compare_phrases(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[
 
     def compare(packed: list[bytes]) -> Iterator[pa.RecordBatch]:
         phrases = np.concatenate([_unpack(p) for p in packed])
-        content = phrases["content"].astype(np.uint64) << np.uint64(16) | phrases["more"]
-        order, new, earliest = _earliest(phrases["trigger"], content, phrases["doc"])
+        order, new, earliest = _earliest(phrases)
         phrases = phrases[order]
         later = phrases["doc"] > earliest
         yield _found(phrases[later], least)
-        group = np.cumsum(np.r_[True, phrases["trigger"][1:] != phrases["trigger"][:-1]]) - 1
+        trigger = _hash(phrases, "trigger")
+        first = np.r_[True, trigger[1:] != trigger[:-1]]
+        group, first = np.cumsum(first) - 1, np.flatnonzero(first)
         several = np.bincount(group, new) > 1
         # With a single document behind all of a trigger's phrases there's nothing earlier.
-        lowest = np.minimum.reduceat(phrases["doc"], np.flatnonzero(np.r_[True, group[1:] != group[:-1]]))
-        highest = np.maximum.reduceat(phrases["doc"], np.flatnonzero(np.r_[True, group[1:] != group[:-1]]))
+        lowest, highest = np.minimum.reduceat(phrases["doc"], first), np.maximum.reduceat(phrases["doc"], first)
         yield _found(phrases[~later & (several & (lowest < highest))[group]], least, trigger=True)
 
     current, packed = None, []
@@ -214,7 +224,7 @@ def _cut_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fetch the bytes of phrases from their documents."""
     for batch in batches:
         rows: list[tuple] = []
-        for r in batch.to_pylist():
+        for r in batch.filter(batch.column("triggers").is_valid()).to_pylist():
             text = pa.decompress(r["packed"], r["n_bytes"], "zstd", asbytes=True)
             rows += [
                 (r["doc_id"], tag, start, trigger, text[start:stop])
@@ -254,8 +264,9 @@ def _sort_suffixes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa
         hit = np.sort(order[doc[order] > earliest])
         start = rows["start"].to_numpy()[of[hit]] + place[hit]
         # Windows in a row make one span.
-        head = np.flatnonzero(np.r_[True, (of[hit][1:] != of[hit][:-1]) | (start[1:] != start[:-1] + 1)]) if len(hit) else hit
-        tail = np.append(head[1:], len(hit)) - 1
+        new = np.ones(len(hit), bool)
+        new[1:] = (of[hit][1:] != of[hit][:-1]) | (start[1:] != start[:-1] + 1)
+        head, tail = np.flatnonzero(new), np.flatnonzero(np.roll(new, -1))
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(doc[hit[head]]),
@@ -334,22 +345,18 @@ def remove_repeats(docs: DataFrame, store: TableStore, least: int = LEAST_BYTES)
         "phrases",
     )
     repeats, open_phrases = found.where("trigger IS NULL"), found.where("trigger IS NOT NULL")
+    # Both joins keep all texts, so that Spark shuffles them once for the two.
+    texts = _packed_texts(docs)
     shared = (
-        _packed_texts(named)
-        .join(_by_document(open_phrases, "tag", "start", "stop", "trigger"), "doc_id")
+        texts.join(_by_document(open_phrases, "tag", "start", "stop", "trigger"), "doc_id", "left")
         .mapInArrow(_cut_phrases, "doc_id long, tag int, start int, trigger long, phrase binary")
         .repartition("trigger")
         .sortWithinPartitions("trigger")
         .mapInArrow(lambda b: _sort_suffixes(b, least), "doc_id long, tag int, start int, stop int")
     )
     spans = repeats.select("doc_id", "tag", "start", "stop").unionByName(shared)
-    return (
-        _packed_texts(docs)
-        .join(_by_document(spans, "tag", "start", "stop"), "doc_id", "left")
-        .mapInArrow(
-            _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-        )
-    )
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+    return texts.join(_by_document(spans, "tag", "start", "stop"), "doc_id", "left").mapInArrow(_remove, schema)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
