@@ -9,9 +9,12 @@ counts without the tokens.  Rows are in ascending document order across files.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,10 @@ FILE_SETTINGS = {
 SCHEMA = "doc_id long, ids array<int>, n_tokens long, file int, start_in_file long"
 
 
+#: A full stop or comma between a letter and white space or the end.
+_MARK = re.compile(rb"(?<=[a-z])([.,])(?=[ \n]|\Z)")
+
+
 class _Places(dict):
     """Numbers new keys in order of appearance."""
 
@@ -46,13 +53,15 @@ class _Places(dict):
 class WordEncoder:
     """Encodes texts word by word and remembers the words' ids.
 
-    For tokenizers that drop white space and never join across it, the ids of a
-    text are those of its words in a row.  ``most_words`` bounds the memory; a
-    full memory starts anew.
+    For tokenizers that fold case, drop white space and never join across it,
+    the ids of a text are those of its words in a row.  A full stop or comma
+    after a letter is a word of its own to them, so it is one here too.
+    ``most_words`` bounds the memory, which keeps the words met first: the
+    frequent ones.
     """
 
     path: str
-    most_words: int = 400_000
+    most_words: int = 800_000
     places: _Places = field(default_factory=_Places)
 
     def __post_init__(self) -> None:
@@ -60,12 +69,21 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(self.path)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.places.clear()
         self.ids, self.stops = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
+    def _forget_last(self) -> None:
+        """Drop the words beyond ``most_words``."""
+        while len(self.places) > self.most_words:
+            self.places.popitem()
+        self.stops = self.stops[: len(self.places) + 1]
+        self.ids = self.ids[: self.stops[-1]]
+
+    @staticmethod
+    def _split(text: str | None) -> list[bytes]:
+        data = (text or "").encode("utf-8", "replace")
+        # Special tokens, such as <|endoftext|>, count in lower case only.
+        return data.split() if b"<|" in data else _MARK.sub(rb" \1", data.lower()).split()
+
     def _learn(self, new: list[bytes]) -> None:
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
@@ -74,14 +92,13 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None], end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each with ``end_id`` after it, and where each starts."""
-        if len(self.places) > self.most_words:
-            self._forget()
+        self._forget_last()
         known = len(self.places)
-        split = [(text or "").encode("utf-8", "replace").split() for text in texts]
+        split = [self._split(text) for text in texts]
         counts = np.fromiter(map(len, split), np.int64, len(split))
-        place = np.fromiter((self.places[w] for ws in split for w in ws), np.int64, counts.sum())
+        place = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, counts.sum())
         if len(self.places) > known:
-            self._learn(list(self.places)[known:])
+            self._learn(list(islice(reversed(self.places), len(self.places) - known))[::-1])
         start, length = self.stops[place], np.diff(self.stops)[place]
         before = np.concatenate([[0], np.cumsum(length)])
         text_start = before[np.concatenate([[0], np.cumsum(counts)])] + np.arange(len(texts) + 1)
@@ -92,6 +109,12 @@ class WordEncoder:
         return out, text_start
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return WordEncoder(path)
+
+
 def _slices(batch: pa.RecordBatch, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     size = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
     first = 0
@@ -113,7 +136,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, file, start = WordEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, file, start = _encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         for batch in batches:
             for part in _slices(batch):
                 ids, at = encoder.encode(part.column("text").to_pylist())
