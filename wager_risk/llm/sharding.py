@@ -68,13 +68,16 @@ def edit_map(sizes: SlotSizes, shards: int, current: list[int] | None = None, to
         if shard >= 0:
             load[shard] += sizes.bytes[slot]
             members[shard].append(slot)
-    most = sum(sizes.bytes) / shards * (1 + tolerance)
+    mean = sum(sizes.bytes) / shards
     for shard in range(shards):
-        for slot in sorted(members[shard], key=lambda s: (sizes.bytes[s], s)):
-            if load[shard] <= most:
+        largest_first = sorted(members[shard], key=lambda s: (-sizes.bytes[s], s))
+        # Few large slots that fit into the excess, then small ones for the rest.
+        for slot, least in [(s, mean) for s in largest_first] + [(s, 0) for s in reversed(largest_first)]:
+            if load[shard] <= mean * (1 + tolerance):
                 break
-            shard_of[slot] = -1
-            load[shard] -= sizes.bytes[slot]
+            if shard_of[slot] >= 0 and load[shard] - sizes.bytes[slot] >= least:
+                shard_of[slot] = -1
+                load[shard] -= sizes.bytes[slot]
     lightest = [(load[shard], shard) for shard in range(shards)]
     heapq.heapify(lightest)
     for slot in sorted((s for s, shard in enumerate(shard_of) if shard < 0), key=lambda s: (-sizes.bytes[s], s)):
