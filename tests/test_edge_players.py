@@ -188,7 +188,7 @@ def test_driver_ties_go_to_the_earlier_component(spark):
 
 # Every player counts as heavy here, so each per-player sequence is cut into
 # six-hour segments and stitched back together; results must not change.
-SPLIT_EVERY_PLAYER = RunSettings(segment_seconds=6 * 3600, hot_rows=1, max_hot_keys=10**9)
+SPLIT_EVERY_PLAYER = RunSettings(segment_seconds=900)
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])

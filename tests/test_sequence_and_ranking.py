@@ -37,7 +37,7 @@ def _plain_prev(df):
 
 @pytest.mark.parametrize("seconds", [60, 3600, 86400 * 10])
 def test_previous_matches_single_window(seq, seconds):
-    got = with_previous(seq, "k", "ts", "id", ["outcome"], seconds, hot_rows=50, max_hot_keys=5)
+    got = with_previous(seq, "k", "ts", "id", ["outcome"], seconds)
     exp = _plain_prev(seq)
     a = sorted((r.k, r.ts, r.id, r.prev_outcome, r.has_prev) for r in got.collect())
     b = sorted((r.k, r.ts, r.id, r.p, r.h) for r in exp.collect())
@@ -47,7 +47,7 @@ def test_previous_matches_single_window(seq, seconds):
 @pytest.mark.parametrize("seconds", [60, 7200])
 def test_run_length_matches_brute_force(seq, seconds):
     got = with_run_length(
-        seq.withColumn("f", F.col("outcome") == "loss"), "k", "ts", "id", "f", seconds, "run", hot_rows=50, max_hot_keys=5
+        seq.withColumn("f", F.col("outcome") == "loss"), "k", "ts", "id", "f", seconds, "run"
     )
     by_key = {}
     for r in seq.collect():
@@ -64,7 +64,7 @@ def test_run_length_matches_brute_force(seq, seconds):
 
 def test_position_matches_row_number(seq):
     distinct = seq.dropDuplicates(["k", "ts", "id"])
-    got = with_position(distinct, ["k"], "ts", "id", "pos", segment_seconds=3600, hot_rows=50, max_hot_keys=5)
+    got = with_position(distinct, ["k"], "ts", "id", "pos", segment_seconds=3600)
     w = Window.partitionBy("k").orderBy(F.col("ts").desc(), F.col("id").desc())
     exp = distinct.withColumn("pos", F.row_number().over(w))
     assert sorted((r.k, r.id, r.ts, r.pos) for r in got.collect()) == sorted(
@@ -90,14 +90,25 @@ def test_exact_median_with_ties_and_nulls(spark, n):
     assert exact_median(df, "v").first()["median"] == pytest.approx(statistics.median(values))
 
 
-def test_heavy_keys_are_bounded(spark, seq):
-    from wager_risk.functions.sequence import SEG, with_segments
-
-    seg = with_segments(seq, ["k"], "ts", 600, hot_rows=1, max_hot_keys=3)
-    hot = {r.k for r in seg.where(F.col(SEG) != 0).select("k").distinct().collect()}
-    assert "HOT" in hot and len(hot) <= 3
-    light = with_segments(seq, ["k"], "ts", 600, hot_rows=10**9, max_hot_keys=3)
-    assert light.where(F.col(SEG) != 0).count() == 0
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_segments_follow_the_clock_in_any_zone(spark, zone):
+    # The hour after 02:00 doesn't exist in New York on this day; one key is NULL, and so is one time.
+    start = dt.datetime(2026, 3, 8, 0, 30)
+    rows = [(k, start + dt.timedelta(minutes=7 * i), f"B{i:03d}", str(i)) for i in range(40) for k in ("A", None)]
+    rows.append(("A", None, "B999", "no time"))
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, id string, outcome string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = with_previous(df, "k", "ts", "id", ["outcome"], 1800).collect()
+        place = with_position(df, ["k"], "ts", "id", "pos", 1800).collect()
+        exp = _plain_prev(df).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert sorted((str(r.k), r.id, str(r.prev_outcome), r.has_prev) for r in got) == sorted(
+        (str(r.k), r.id, str(r.p), r.h) for r in exp
+    )
+    assert sorted(r.pos for r in place if r.k is None) == list(range(1, 41)) and len(place) == 81
 
 
 def test_plain_defaults_still_match(seq):
@@ -115,24 +126,3 @@ def test_latest_per_key_matches_row_number(seq):
     w = Window.partitionBy("k").orderBy(F.col("ts").desc(), F.col("id").desc())
     exp = seq.withColumn("rn", F.row_number().over(w)).where("rn = 1")
     assert sorted((r.k, r.ts, r.id) for r in got.collect()) == sorted((r.k, r.ts, r.id) for r in exp.collect())
-
-
-def test_plain_and_split_paths_agree(seq):
-    from wager_risk.functions.sequence import has_heavy_keys
-
-    # HOT holds about a third of the rows: heavy under a low bound, not under the default one.
-    assert has_heavy_keys(seq, ["k"], hot_rows=50, max_hot_keys=5)
-    assert not has_heavy_keys(seq, ["k"])
-    flagged = seq.withColumn("f", F.col("outcome") == "loss")
-    pairs = [
-        (with_previous(seq, "k", "ts", "id", ["outcome"]), with_previous(seq, "k", "ts", "id", ["outcome"], 600, hot_rows=50, max_hot_keys=5)),
-        (with_run_length(flagged, "k", "ts", "id", "f"), with_run_length(flagged, "k", "ts", "id", "f", 600, hot_rows=50, max_hot_keys=5)),
-        (with_position(seq, ["k"], "ts", "id"), with_position(seq, ["k"], "ts", "id", segment_seconds=600, hot_rows=50, max_hot_keys=5)),
-    ]
-    for plain, split in pairs:
-        assert sorted(plain.columns) == sorted(split.columns)
-        cols = sorted(plain.columns)
-        # exact copies of a row are indistinguishable, so compare as multisets
-        assert sorted(map(tuple, plain.select(*cols).collect()), key=repr) == sorted(
-            map(tuple, split.select(*cols).collect()), key=repr
-        )

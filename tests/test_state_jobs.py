@@ -126,6 +126,32 @@ def test_stream_ingest_survives_restart(spark):
     assert {r.sport_category for r in got.collect()} == {"NFL", "NBA"}
 
 
+def test_stream_keeps_late_bets_and_drops_late_copies(spark):
+    # made-up deliveries: an old bet lands after newer ones, and a copy comes ten days later
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, table, ckpt = (os.path.join(root, d) for d in ("landing", "table", "ckpt"))
+    first = ("B1", "PLR_0001_MA", recent(2), "NFL", 10.0, "win")
+    for wave in ([first], [("B2", "PLR_0001_MA", recent(40), "NFL", 5.0, "win")], [first]):
+        rows = bets(spark, wave)
+        late = F.expr("INTERVAL 10 DAYS") if wave == [first] else F.expr("INTERVAL 0 DAYS")
+        rows.withColumn("loaded_at", F.col("loaded_at") + late).coalesce(1).write.mode("append").parquet(landing)
+        run_bet_ingest(spark, landing, table, ckpt)
+    assert sorted(r.bet_id for r in read_clean_bets(spark, table).collect()) == ["B1", "B2"]
+
+
+def test_analyst_sql_reads_the_given_views_only(spark, sf0001):
+    from wager_risk.sources.sinks import analyst_query
+
+    # made-up account for the test
+    view = {"accounts": spark.createDataFrame([("P1", "a@mail.example.org")], "player_id string, email string")}
+    path = f"{sf0001}/player_accounts.parquet"
+    for sql in (f"SELECT * FROM parquet.`{path}`", "SELECT * FROM other", f"SELECT 1 WHERE EXISTS (SELECT 1 FROM parquet.`{path}`)"):
+        with pytest.raises(ValueError, match="unknown table"):
+            analyst_query(spark, view, sql)
+    rows = analyst_query(spark, view, "WITH a AS (SELECT * FROM accounts) SELECT * FROM a;").collect()
+    assert [r.asDict() for r in rows] == [{"player_id": "P1"}]
+
+
 def test_flagship_writes_feature_tables(spark, sf0001):
     scores = scoring_jobs.score_players(spark, sf0001)
     assert scores.count() == Inputs(spark, sf0001).player_dim.count()

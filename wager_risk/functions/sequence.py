@@ -2,30 +2,23 @@
 
 A plain ``lag(...).over(Window.partitionBy(player))`` sends every row of a
 player to one task.  When one account holds a large share of all bets that
-task becomes the whole job.  The helpers here split only the heavy keys:
+task becomes the whole job.  The helpers here cut every key's rows into fixed
+time segments:
 
-1. a per-key row count (combined map-side) finds the keys with at least
-   ``max(hot_rows, total / max_hot_keys)`` rows; there can be at most
-   ``max_hot_keys`` of them, so that list is safe to broadcast;
-2. rows of a heavy key are cut into fixed time segments, every other key is
-   one segment, and the window runs per ``(key, segment)``;
-3. a small per-segment summary carries the state across segment
-   boundaries with a second, cheap window, and is joined back on
-   ``(key, segment)``.
+1. the window runs per ``(key, segment)``;
+2. a small per-segment summary carries the state across segment
+   boundaries with a second window, and is joined back on ``(key, segment)``.
 
 Results equal the single-window version exactly: segments are a
-non-decreasing function of the timestamp, so the sort order
-``(timestamp, tie)`` never crosses a segment boundary backwards.
-
-When no key is heavy (the usual case) the helpers run that single window
-directly: the heavy-key list has at most ``max_hot_keys`` rows, so it is
-read on the Spark driver first, and an empty list skips the segment
-machinery (about a third of the cost on evenly spread data).
+non-decreasing function of the timestamp, whatever the session's time zone, so
+the order ``(timestamp, tie)`` never crosses a segment boundary backwards.  Rows
+without a time are the first segment, and NULL is a key like any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,39 +26,18 @@ from pyspark.sql import functions as F
 SEG = "_seg"
 
 
-def _segment(ts: str, seconds: int) -> Column:
-    micros = F.unix_micros(F.col(ts).cast("timestamp"))
-    return F.floor(micros / F.lit(seconds * 1_000_000)).cast("long")
+def with_segments(df: DataFrame, ts: str, segment_seconds: int) -> DataFrame:
+    """Add the segment number of each row's time, read as it stands, without a zone."""
+    day = F.unix_date(F.to_date(ts)).cast("long")
+    second = day * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    return df.withColumn(SEG, F.coalesce(F.floor(second / segment_seconds).cast("long"), F.lit(-(1 << 62))))
 
 
-def with_segments(
-    df: DataFrame,
-    keys: Sequence[str],
-    ts: str,
-    segment_seconds: int,
-    hot_rows: int = 100_000,
-    max_hot_keys: int = 1000,
-) -> DataFrame:
-    """Add the segment column: time segments for heavy keys, 0 otherwise."""
-    keys = list(keys)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.select(F.sum("_rows")).scalar()
-    bound = F.greatest(F.lit(hot_rows), F.ceil(total / F.lit(max_hot_keys)))
-    hot = counts.where(F.col("_rows") >= bound).select(*keys, F.lit(True).alias("_hot"))
-    # At most max_hot_keys rows by construction.
-    x = df.join(F.broadcast(hot), keys, "left")
-    seg = F.when(F.col("_hot"), _segment(ts, segment_seconds)).otherwise(F.lit(0).cast("long"))
-    return x.withColumn(SEG, seg).drop("_hot")
-
-
-def has_heavy_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = 100_000, max_hot_keys: int = 1000) -> bool:
-    """Whether any key has at least ``max(hot_rows, total / max_hot_keys)``
-    rows.  One aggregation job; only a single flag reaches the driver."""
-    keys = list(keys)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.select(F.sum("_rows")).scalar()
-    bound = F.greatest(F.lit(hot_rows), F.ceil(total / F.lit(max_hot_keys)))
-    return counts.where(F.col("_rows") >= bound).limit(1).count() > 0
+def _attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join segment summaries to their rows; NULL keys match each other."""
+    renamed = summary.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    match = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys))
+    return rows.join(renamed, match).drop(*(f"_of_{k}" for k in keys))
 
 
 def with_previous(
@@ -74,23 +46,15 @@ def with_previous(
     ts: str,
     tie: str,
     values: Sequence[str],
-    segment_seconds: int = 300,
+    segment_seconds: int = 6 * 3600,
     prefix: str = "prev_",
-    hot_rows: int = 100_000,
-    max_hot_keys: int = 1000,
 ) -> DataFrame:
     """Add ``prev_<v>`` (value of the preceding row of the same key in
     ``(ts, tie)`` order) and ``has_prev`` (False for the key's first row)."""
-    if not has_heavy_keys(df, [key], hot_rows, max_hot_keys):
-        w = Window.partitionBy(key).orderBy(ts, tie)
-        x = df
-        for v in values:
-            x = x.withColumn(f"{prefix}{v}", F.lag(v).over(w))
-        return x.withColumn("has_prev", F.row_number().over(w) > 1)
     w_seg = Window.partitionBy(key, SEG).orderBy(ts, tie)
     w_all = Window.partitionBy(key, SEG)
     x = (
-        with_segments(df, [key], ts, segment_seconds, hot_rows, max_hot_keys)
+        with_segments(df, ts, segment_seconds)
         .withColumn("_rn", F.row_number().over(w_seg))
         .withColumn("_n", F.count(F.lit(1)).over(w_all))
     )
@@ -103,7 +67,7 @@ def with_previous(
     carry = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(key).orderBy(SEG))).select(
         key, SEG, "_carry"
     )
-    x = x.join(carry, [key, SEG], "inner")
+    x = _attach(x, carry, [key, SEG])
     first = F.col("_rn") == 1
     for v in values:
         x = x.withColumn(f"{prefix}{v}", F.when(first, F.col("_carry").getField(v)).otherwise(F.col(f"_in_{v}")))
@@ -117,28 +81,17 @@ def with_run_length(
     ts: str,
     tie: str,
     flag: str,
-    segment_seconds: int = 300,
+    segment_seconds: int = 6 * 3600,
     out: str = "run_before",
-    hot_rows: int = 100_000,
-    max_hot_keys: int = 1000,
 ) -> DataFrame:
     """Add ``out``: how many rows immediately before this one (same key,
     ``(ts, tie)`` order) have ``flag`` true without interruption."""
-    if not has_heavy_keys(df, [key], hot_rows, max_hot_keys):
-        w = Window.partitionBy(key).orderBy(ts, tie)
-        before = w.rowsBetween(Window.unboundedPreceding, -1)
-        rn = F.row_number().over(w)
-        f = F.coalesce(F.col(flag), F.lit(False))
-        x = df.withColumn("_f", f).withColumn("_rn", rn)
-        x = x.withColumn("_brk", F.max(F.when(~F.col("_f"), F.col("_rn"))).over(before))
-        run = F.when(F.col("_brk").isNull(), F.col("_rn") - 1).otherwise(F.col("_rn") - 1 - F.col("_brk"))
-        return x.withColumn(out, run.cast("int")).drop("_f", "_rn", "_brk")
     w_seg = Window.partitionBy(key, SEG).orderBy(ts, tie)
     w_before = w_seg.rowsBetween(Window.unboundedPreceding, -1)
     f = F.coalesce(F.col(flag), F.lit(False))
     w_all = Window.partitionBy(key, SEG)
     x = (
-        with_segments(df, [key], ts, segment_seconds, hot_rows, max_hot_keys)
+        with_segments(df, ts, segment_seconds)
         .withColumn("_f", f)
         .withColumn("_rn", F.row_number().over(w_seg))
         # position of the latest non-flag row before this one in the segment
@@ -169,7 +122,7 @@ def with_run_length(
             F.col("_cum_before"),
         ).otherwise(F.col("_cum_before") - F.col("_cum_brk") + F.col("_trail_brk")),
     ).select(key, SEG, "_carry")
-    x = x.join(seg, [key, SEG], "inner")
+    x = _attach(x, seg, [key, SEG])
     run = F.when(F.col("_brk").isNull(), F.col("_rn") - 1 + F.col("_carry")).otherwise(F.col("_rn") - 1 - F.col("_brk"))
     return x.withColumn(out, run.cast("int")).drop("_f", "_rn", "_brk", "_n", "_last_brk", "_carry", SEG)
 
@@ -181,23 +134,18 @@ def with_position(
     tie: str,
     out: str = "position",
     segment_seconds: int = 86400,
-    hot_rows: int = 100_000,
-    max_hot_keys: int = 1000,
 ) -> DataFrame:
     """Add ``out``: 1 for the newest row per ``keys`` by ``(ts desc, tie desc)``,
     counting up, computed per time segment plus a carried offset."""
     keys = list(keys)
-    if not has_heavy_keys(df, keys, hot_rows, max_hot_keys):
-        w = Window.partitionBy(*keys).orderBy(F.col(ts).desc(), F.col(tie).desc())
-        return df.withColumn(out, F.row_number().over(w).cast("int"))
     w_seg = Window.partitionBy(*keys, SEG).orderBy(F.col(ts).desc(), F.col(tie).desc())
     x = (
-        with_segments(df, keys, ts, segment_seconds, hot_rows, max_hot_keys)
+        with_segments(df, ts, segment_seconds)
         .withColumn("_rn", F.row_number().over(w_seg))
         .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys, SEG)))
     )
     seg = x.where(F.col("_rn") == F.col("_n")).select(*keys, SEG, "_n")
     w_newer = Window.partitionBy(*keys).orderBy(F.col(SEG).desc()).rowsBetween(Window.unboundedPreceding, -1)
     seg = seg.withColumn("_off", F.coalesce(F.sum("_n").over(w_newer), F.lit(0))).select(*keys, SEG, "_off")
-    x = x.join(seg, [*keys, SEG], "inner")
+    x = _attach(x, seg, [*keys, SEG])
     return x.withColumn(out, (F.col("_rn") + F.col("_off")).cast("int")).drop("_rn", "_n", "_off", SEG)

@@ -389,16 +389,18 @@ def analyst_audit_trail(
     player_dim: DataFrame,
     notes: DataFrame,
     nudges: DataFrame,
-    limit: int = 200,
+    limit: int | None = None,
 ) -> DataFrame:
     """Cases with their latest note and nudge, newest update first.
 
-    An empty action becomes "Submitted decision" or "Case review started"
-    by status, an empty note "No analyst notes yet.", a missing category
-    HIGH; the time is the note's, else the case update time; the nudge is
-    cut to 80 characters plus an ellipsis.
+    An empty action becomes "Decided" or "Opened"
+    by status, an empty note "(none)", a missing category
+    HIGH; the time is the note's, else the case update time.  All cases are
+    listed unless ``limit`` is given.
     """
-    top = statuses.orderBy(F.col("updated_at").desc_nulls_last(), F.col("case_id")).limit(limit)
+    top = statuses
+    if limit is not None:
+        top = statuses.orderBy(F.col("updated_at").desc_nulls_last(), F.col("case_id")).limit(limit)
     ln = notes.groupBy("player_id").agg(
         F.max(F.struct("created_at", "log_id", "analyst_action", "analyst_notes")).alias("n")
     )
@@ -412,12 +414,9 @@ def analyst_audit_trail(
         .join(lg, "player_id", "left")
     )
     action = F.col("n.analyst_action")
-    default_action = F.when(F.col("status") == "SUBMITTED", "Submitted decision").otherwise("Case review started")
+    default_action = F.when(F.col("status") == "SUBMITTED", "Decided").otherwise("Opened")
     note = F.col("n.analyst_notes")
     nudge = F.col("g.final_nudge")
-    excerpt = F.when(
-        F.length(nudge) > 80, F.concat(F.substring(nudge, 1, 80), F.lit("…"))
-    ).otherwise(F.when(F.length(nudge) > 0, nudge))
     return j.select(
         F.col("case_id").alias("audit_id"),
         "case_id",
@@ -427,9 +426,9 @@ def analyst_audit_trail(
         F.coalesce(F.col("risk_category"), F.lit("HIGH")).alias("risk_category"),
         "state_jurisdiction",
         F.coalesce(F.col("n.created_at"), F.col("updated_at")).alias("timestamp"),
-        F.when(F.coalesce(F.length(note), F.lit(0)) > 0, note).otherwise(F.lit("No analyst notes yet.")).alias("notes"),
+        F.when(F.coalesce(F.length(note), F.lit(0)) > 0, note).otherwise(F.lit("(none)")).alias("notes"),
         F.col("g.validation_status").alias("nudge_status"),
-        excerpt.alias("nudge_excerpt"),
+        F.when(F.length(nudge) > 0, nudge).alias("nudge"),
         "updated_at",
     ).orderBy(F.col("updated_at").desc_nulls_last(), F.col("case_id"))
 
@@ -439,7 +438,9 @@ def reconcile_audit(
 ) -> DataFrame:
     """Audit entries with their case status (NOT_STARTED without one), plus
     ``AUTO-<case_id>`` placeholder entries for queue cases that have a status
-    but no audit entry; optionally only one status."""
+    but no audit entry; optionally only one status.  Only runs that an analyst
+    reviewed are audit entries; others are plain scores."""
+    audit = audit.where(F.col("analyst_id").isNotNull())
     st = statuses.select("player_id", F.col("status").alias("case_status"), "updated_at")
     entries = audit.select(
         "audit_id", "player_id", "risk_category", "composite_risk_score",

@@ -48,7 +48,6 @@ def behavior_metrics(
     )
     seq = with_previous(
         b, "player_id", "bet_timestamp", "bet_id", ["outcome"], run.segment_seconds,
-        hot_rows=run.hot_rows, max_hot_keys=run.max_hot_keys,
     )
     in7 = F.col("bet_timestamp") >= ts_lit(as_of - dt.timedelta(days=7))
     in30 = F.col("bet_timestamp") >= ts_lit(as_of - dt.timedelta(days=30))
@@ -130,7 +129,6 @@ def _whole_history(bets: DataFrame, run: RunSettings) -> DataFrame:
     b = bets.select("player_id", "bet_id", "bet_timestamp", "bet_amount", "outcome", "sport_category")
     return with_previous(
         b, "player_id", "bet_timestamp", "bet_id", ["outcome"], run.segment_seconds,
-        hot_rows=run.hot_rows, max_hot_keys=run.max_hot_keys,
     )
 
 
@@ -178,7 +176,6 @@ def chase_states(bets: DataFrame, run: RunSettings = RunSettings()) -> DataFrame
     b = bets.select("bet_id", "player_id", "bet_timestamp", (F.col("outcome") == "loss").alias("_loss"))
     seq = with_run_length(
         b, "player_id", "bet_timestamp", "bet_id", "_loss", run.segment_seconds, "prior_losses",
-        hot_rows=run.hot_rows, max_hot_keys=run.max_hot_keys,
     )
     state = (
         F.when(F.col("prior_losses") == 0, "NORMAL")
@@ -250,25 +247,14 @@ def case_findings(scores: DataFrame, metrics: DataFrame, rules: FindingRules = F
     )
 
 
-# Player-facing message per leading signal (our wording; the tone rules of
-# the nudge validator apply to these texts too).
+# Message to the player by leading signal: one fact the player can check, one
+# tool that fits it, and where to get help.
+_WHERE_TO_TURN = " It's up to you. The Responsible Gaming Center has the settings, and people to talk to if you'd like support."
 NUDGE_TEMPLATES = {
-    "LOSS_CHASE": (
-        "We have seen your stakes rise after recent losses. You can set a wager limit or take a short break "
-        "at any time in the Responsible Gaming Center, and support is available whenever you want it."
-    ),
-    "TEMPORAL_RISK": (
-        "We have seen a change in when you play, including late-night sessions. You can set play-time reminders "
-        "or take a break at any time in the Responsible Gaming Center, and support is available whenever you want it."
-    ),
-    "ASSESSMENT": (
-        "Your recent play shows patterns that can come with high-emotion sessions. You can set limits or pause "
-        "at any time in the Responsible Gaming Center, and support is available whenever you want it."
-    ),
-    "GENERIC": (
-        "We have seen some changes in how you play. You can set limits or take a short break at any time in the "
-        "Responsible Gaming Center, and support is available whenever you want it."
-    ),
+    "LOSS_CHASE": "Your last bets followed losses more often than before. A daily loss cap ends a bad day early." + _WHERE_TO_TURN,
+    "TEMPORAL_RISK": "More of your bets now fall between midnight and morning. Betting hours can be switched off for the night." + _WHERE_TO_TURN,
+    "ASSESSMENT": "Your questionnaire answers changed since last time. A budget set in advance makes each choice simpler." + _WHERE_TO_TURN,
+    "GENERIC": "Your betting this month differs from earlier months. Your activity statement shows where." + _WHERE_TO_TURN,
 }
 
 
@@ -381,25 +367,25 @@ def case_narratives(
     )
     fp = F.array_compact(
         F.array(
-            F.when(~F.col("unusual_late_night"), F.lit("Night activity is in line with the player's own baseline.")),
-            F.when(F.col("escalation_not_confirmed"), F.lit("Escalation score is high but stakes after losses are not clearly larger.")),
-            F.when(F.col("high_model_low_behavior"), F.lit("High model score with weak behavioural support.")),
-            F.when(F.col("low_sample"), F.lit("Few bets in 90 days; confidence is limited.")),
+            F.when(~F.col("unusual_late_night"), F.lit("Night share: no rise against the past 90 days.")),
+            F.when(F.col("escalation_not_confirmed"), F.lit("Escalation: average stakes after a loss and after a win are close.")),
+            F.when(F.col("high_model_low_behavior"), F.lit("Score: only few of the raw indicators exceed their limits.")),
+            F.when(F.col("low_sample"), F.lit("Sample: too few bets for stable ratios.")),
         )
     )
     fn = F.array_compact(
         F.array(
-            F.when(F.col("moderate_model_high_behavior"), F.lit("Behavioural signals are high while the model score is moderate.")),
-            F.when(F.col("assessment_high_behavior_low"), F.lit("Assessment is high while observed behaviour is softer.")),
-            F.when(F.col("assessment_low_behavior_high"), F.lit("Behaviour is high despite a low assessment.")),
+            F.when(F.col("moderate_model_high_behavior"), F.lit("Score: lower than the raw indicators suggest.")),
+            F.when(F.col("assessment_high_behavior_low"), F.lit("Questionnaire: points higher than the bets do.")),
+            F.when(F.col("assessment_low_behavior_high"), F.lit("Questionnaire: points lower than the bets do.")),
         )
     )
-    none_fp = F.lit("No false-positive concerns found.")
-    none_fn = F.lit("No false-negative concerns found.")
+    none_fp = F.lit("Nothing suggests that the score is too high.")
+    none_fn = F.lit("Nothing suggests that the score is too low.")
     rationale = F.concat(
-        F.lit("Decision "), F.col("decision"), F.lit(" led by "), F.col("lead_signal"), F.lit(" after reviewing both error checks.")
+        F.lit("Decision "), F.col("decision"), F.lit(" led by "), F.col("lead_signal"), F.lit(" (strongest signal).")
     )
-    follow = F.concat(F.lit("Review again within "), F.col("follow_up_days").cast("string"), F.lit(" days."))
+    follow = F.concat(F.lit("Next look in "), F.col("follow_up_days").cast("string"), F.lit(" days."))
     ctx = F.concat(
         F.lit("Assessment markers: loss "), F.coalesce(n0(F.col(MARKERS[0])), F.lit("n/a")),
         F.lit(", reward "), F.coalesce(n0(F.col(MARKERS[1])), F.lit("n/a")),
@@ -476,7 +462,6 @@ def category_transitions(history: DataFrame, run: RunSettings = RunSettings()) -
     )
     seq = with_previous(
         h, "player_id", "score_calculated_at", "audit_id", ["risk_category"], 7 * 86400,
-        hot_rows=run.hot_rows, max_hot_keys=run.max_hot_keys,
     )
     moves = seq.where(F.col("has_prev")).select(
         F.col("prev_risk_category").alias("from_category"), F.col("risk_category").alias("to_category"), "player_id"

@@ -96,7 +96,6 @@ def loss_chasing(
     )
     seq = with_previous(
         window, "player_id", "bet_timestamp", "bet_id", ["outcome"], run.segment_seconds,
-        hot_rows=run.hot_rows, max_hot_keys=run.max_hot_keys,
     )
     after_loss = F.col("prev_outcome") == "loss"
     after_win = F.col("prev_outcome") == "win"

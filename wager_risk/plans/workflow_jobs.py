@@ -195,7 +195,7 @@ def case_files(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = N
     return cases.case_files(details, r.analyst_notes, r.prompt_log, r.query_log, _trigger_results(inp, as_of))
 
 
-def analyst_audit_trail(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None, limit: int = 200) -> DataFrame:
+def analyst_audit_trail(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None, limit: int | None = None) -> DataFrame:
     """Audit listing of cases with their latest note and nudge."""
     inp = Inputs(spark, base_dir)
     r = inp.raw

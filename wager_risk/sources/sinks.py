@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +46,17 @@ def load_raw(
             raise MissingInput(f"{name} lacks required columns: {', '.join(missing)}")
         schema = RAW_SCHEMAS[name]
         if fmt == "csv":
-            out[name] = spark.read.schema(schema).option("header", True).csv(path)
+            # Columns by name: files may have more of them, in any order.
+            raw = spark.read.option("header", True).csv(path)
+            by_name = {c.lower(): c for c in raw.columns}
+            out[name] = raw.select(
+                *(
+                    (F.col(f"`{by_name[f.name.lower()]}`") if f.name.lower() in by_name else F.lit(None))
+                    .try_cast(f.dataType)
+                    .alias(f.name)
+                    for f in schema.fields
+                )
+            )
         else:
             out[name] = spark.read.schema(schema).parquet(path)
     return out
@@ -107,14 +117,24 @@ def sql_policy_violations(sql: str) -> list[str]:
     return out
 
 
+def _foreign_relations(spark: SparkSession, sql: str, allowed: Iterable[str]) -> list[str]:
+    """Relations that the parsed query names besides ``allowed`` and its own WITH clauses."""
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    plan = parser.parsePlan(re.sub(r";\s*$", "", sql.strip())).treeString()
+    own = {name.strip().lower() for names in re.findall(r"CTE \[([^\]]*)\]", plan) for name in names.split(",")}
+    known = own | {name.lower() for name in allowed}
+    named = re.findall(r"UnresolvedRelation \[([^\]]*)", plan)
+    return [name for name in named if "," in name or name.strip().lower() not in known]
+
+
 def analyst_query(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str, limit: int = 200) -> DataFrame:
     """Run read-only Spark SQL over the given views (personal columns
     removed) and cap the result at ``limit`` rows.
 
-    This is a convenience guard against mistakes, not access control: the
-    views simply do not carry names or e-mail addresses.
+    The views carry no names or e-mail addresses, and the query may read
+    nothing else: neither files nor other tables of the session.
     """
-    problems = sql_policy_violations(sql)
+    problems = sql_policy_violations(sql) or [f"unknown table:{r}" for r in _foreign_relations(spark, sql, tables)]
     if problems:
         raise ValueError(f"query rejected: {', '.join(problems)}")
     for name, df in tables.items():

@@ -69,6 +69,12 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def tables(self, prefix: str = "") -> list[str]:
+        """Names of the tables in the store that start with ``prefix``, in order."""
+        p, fs = self._fs(self.root)
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted(n for n in names if n.startswith(prefix))
+
     def versions(self, name: str) -> list[int]:
         """Finished versions of ``name``, ascending."""
         p, fs = self._fs(self.table_dir(name))
@@ -134,7 +140,9 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        # Without rows a partitioned table has no file to take the schema from.
+        reader = self.spark.read.schema(out.schema) if partition_by else self.spark.read
+        return reader.parquet(path)
 
 
 def write_versions(store: TableStore, tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> dict[str, DataFrame]:

@@ -1,27 +1,26 @@
 """Streaming ingestion of delivered bets into the clean bet table.
 
-Files land in a folder as bets arrive.  The stream cleans each row, drops
-repeated deliveries of a ``bet_id`` and appends the accepted rows to a
-Parquet table.  The checkpoint and the file sink's commit log make the
-result exactly-once across stops and restarts: a restarted query resumes
-after the last committed micro-batch and readers only see committed files.
-
-Deduplication keeps state only within a watermark on the arrival time
-(``loaded_at``), so state size is bounded by the redelivery horizon instead
-of growing with every bet ever seen.
+Files land in a folder as bets arrive, in any order and some more than once.
+Each micro-batch is cleaned and compared with the stored bets of the dates it
+touches: copies of a bet have the same date, however late they come.  New bets
+are written under the batch's number, so a batch that is run again after a
+failure changes nothing, and no state is kept outside the table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wager_risk.operators.staging import CLEAN_BET_COLUMNS, clean_bets
 from wager_risk.sources.schemas import BET_TRANSACTIONS
+from wager_risk.sources.store import TableStore
 
 # Watermarks need a zoned timestamp; the arrival time is stored without zone.
 ARRIVAL = "_arrival"
+BATCH, DATE = "batch=", "bet_date"
 
 
 def bet_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,33 +47,48 @@ def run_bet_ingest(
     table_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = 1,
-    redelivery_horizon: str = "1 day",
 ) -> StreamingQuery:
     """Process everything that has landed so far, then stop.
 
     Run it again with the same ``checkpoint_dir`` to pick up files that
     landed since; nothing is lost or written twice.
     """
-    accepted = accepted_bets(bet_stream(spark, landing_dir, max_files_per_trigger), redelivery_horizon)
+    store = TableStore(spark, table_dir)
+
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        name = f"{BATCH}{batch_id:09d}"
+        if store.versions(name):  # the batch was written before a restart
+            return
+        fresh = clean_bets(batch).withColumn(DATE, F.to_date("bet_timestamp")).dropDuplicates(["bet_id"]).persist()
+        dates = [r[0] for r in fresh.select(DATE).distinct().collect()]
+        known = _stored(spark, store).where(F.col(DATE).isin(dates)).select("bet_id")
+        store.write_version(fresh.join(known, "bet_id", "left_anti"), name, partition_by=[DATE])
+        fresh.unpersist()
+
     query = (
-        accepted.select(*CLEAN_BET_COLUMNS)
-        .writeStream.format("parquet")
+        bet_stream(spark, landing_dir, max_files_per_trigger)
+        .writeStream.foreachBatch(add_new)
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
         .trigger(availableNow=True)
-        .start(table_dir)
+        .start()
     )
     query.awaitTermination()
     return query
 
 
-def read_clean_bets(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The ingested clean bet table (committed files only)."""
-    from wager_risk.sources.schemas import BET_TRANSACTIONS as RAW
-    from pyspark.sql import types as T
-
-    fields = {f.name: f for f in RAW.fields}
+def _stored(spark: SparkSession, store: TableStore) -> DataFrame:
+    """All bets of finished batches, with the date that their folders are split by."""
+    fields = {f.name: f for f in BET_TRANSACTIONS.fields}
     schema = T.StructType(
         [T.StructField(c, T.DecimalType(10, 2)) if c == "bet_amount" else fields[c] for c in CLEAN_BET_COLUMNS]
+        + [T.StructField(DATE, T.DateType())]
     )
-    return spark.read.schema(schema).parquet(table_dir)
+    paths = [path for name in store.tables(BATCH) if (path := store.latest_path(name))]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.option("basePath", store.root).schema(schema).parquet(*paths)
+
+
+def read_clean_bets(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ingested clean bet table (finished batches only)."""
+    return _stored(spark, TableStore(spark, table_dir)).select(*CLEAN_BET_COLUMNS)
