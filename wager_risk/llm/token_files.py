@@ -61,7 +61,7 @@ class WordEncoder:
     """
 
     path: str
-    most_words: int = 800_000
+    most_words: int = 500_000
     places: _Places = field(default_factory=_Places)
 
     def __post_init__(self) -> None:
