@@ -53,26 +53,57 @@ def test_refresh_with_empty_table_is_a_full_load(spark, sf001):
     assert _rows(got, "player_id", "total_bets") == _rows(full, "player_id", "total_bets")
 
 
-def test_append_score_history_twice_appends_once(spark, sf001):
-    first = state_jobs.append_score_history(spark, sf001)
-    history = Inputs(spark, sf001).raw.score_history
+def _new_store(spark) -> TableStore:
+    return TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+
+def test_append_score_history_keeps_earlier_runs(spark, sf001):
+    store = _new_store(spark)
+    next_week = AS_OF + dt.timedelta(days=7)
+    history = Inputs(spark, sf001).raw.score_history.count()
     n_players = Inputs(spark, sf001).player_dim.count()
-    assert first.count() == history.count() + n_players
-    again = state_jobs.append_score_history(spark, sf001, history=first)
-    assert again.count() == first.count()
+    first = state_jobs.append_score_history(spark, sf001, store=store)
+    assert first.count() == history + n_players
     new = first.where(F.col("score_calculated_at") == F.lit(AS_OF))
     assert new.where(~F.col("audit_id").endswith("_2027-01-01 00:00:00")).count() == 0
+    for as_of in (AS_OF, next_week, next_week, AS_OF):
+        last = state_jobs.append_score_history(spark, sf001, as_of, store)
+    assert last.count() == history + 2 * n_players
+    runs = {r.score_calculated_at: r["count"] for r in last.groupBy("score_calculated_at").count().collect()}
+    assert runs[AS_OF] == runs[next_week] == n_players
+    assert store.versions("score_runs") == [1, 2]
 
 
-def test_trigger_run_reuses_the_log(spark, sf001):
-    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+def test_trigger_run_reuses_the_log_on_later_days(spark, sf001):
+    store = _new_store(spark)
     first = state_jobs.run_trigger_checks(spark, sf001, store=store)
-    log_rows = store.read_latest("trigger_log").count()
-    second = state_jobs.run_trigger_checks(spark, sf001, store=store)
-    assert store.read_latest("trigger_log").count() == log_rows
+    second = state_jobs.run_trigger_checks(spark, sf001, AS_OF + dt.timedelta(days=1), store=store)
+    assert store.versions("trigger_log") == store.versions("query_log") == [1]
     assert _rows(first, "player_id", "rule", "triggered") == _rows(second, "player_id", "rule", "triggered")
     states = {r.state for r in first.select("state").distinct().collect()}
     assert states <= {"MA", "NJ", "PA"}
+    forced = state_jobs.run_trigger_checks(spark, sf001, force=True, store=store)
+    assert store.versions("trigger_log") == [1, 2]
+    assert _rows(first, "player_id", "rule", "triggered") == _rows(forced, "player_id", "rule", "triggered")
+
+
+def test_trigger_run_checks_only_players_without_a_result(spark, sf001):
+    store = _new_store(spark)
+    full = _rows(state_jobs.run_trigger_checks(spark, sf001, store=store), "player_id", "rule", "triggered")
+    partial = _new_store(spark)
+    some = store.read_log("trigger_log").where(F.crc32("player_id") % 2 == 0)
+    partial.append_log(some, "trigger_log")
+    again = state_jobs.run_trigger_checks(spark, sf001, store=partial)
+    assert _rows(again, "player_id", "rule", "triggered") == full
+    assert partial.read_log("trigger_log").count() == len(full)
+
+
+def test_refresh_continues_from_the_day_before(spark, sf001):
+    store = _new_store(spark)
+    state_jobs.refresh_loss_chasing(spark, sf001, AS_OF, store)
+    state_jobs.refresh_loss_chasing(spark, sf001, AS_OF + dt.timedelta(days=1), store)
+    days = {name: store.versions(name) for name in store.tables("loss_chasing")}
+    assert days == {f"loss_chasing_{d}T000000": [1] for d in ("20261231", "20270101", "20270102")}
 
 
 def test_case_events_fold(spark):

@@ -24,10 +24,10 @@ def queue_candidates(spark: SparkSession, base_dir: str, as_of: dt.datetime | No
     return queue.queue_candidates(inp.scores(as_of_or_default(as_of)), inp.raw.queue_cases, inp.raw.case_status)
 
 
-def prune_queue(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+def prune_queue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Queue without the QUEUED cases of players that lost their score."""
     inp = Inputs(spark, base_dir)
-    return queue.prune_queue(inp.raw.queue_cases, inp.scores(as_of_or_default(as_of)))
+    return queue.prune_queue(inp.raw.queue_cases, inp.player_dim)
 
 
 def refill_queue(
@@ -42,9 +42,8 @@ def refill_queue(
     as_of = as_of_or_default(as_of)
     batch_id = batch_id or f"refill-{as_of:%Y%m%dT%H%M%S}"
     inp = Inputs(spark, base_dir)
-    scores = inp.scores(as_of)
-    pruned = queue.prune_queue(inp.raw.queue_cases, scores)
-    candidates = queue.queue_candidates(scores, inp.raw.queue_cases, inp.raw.case_status)
+    pruned = queue.prune_queue(inp.raw.queue_cases, inp.player_dim)
+    candidates = queue.queue_candidates(inp.scores(as_of), inp.raw.queue_cases, inp.raw.case_status)
     store = _store(spark, base_dir, "queue", batch_id)
     added = store.write_version(queue.refill_queue(pruned, candidates, as_of, batch_id, policy), "queue_added")
     store.write_version(pruned.unionByName(added), "queue_cases")

@@ -120,6 +120,20 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
+    def read_log(self, name: str) -> DataFrame | None:
+        """All rows ever appended to the log ``name``; None before the first.
+
+        Older rows read columns that were added later as NULL.
+        """
+        paths = [self.version_path(name, v) for v in self.versions(name)]
+        return self.spark.read.option("mergeSchema", "true").parquet(*paths) if paths else None
+
+    def append_log(self, df: DataFrame, name: str, cluster_by: Sequence[str] = ()) -> DataFrame:
+        """Add rows to the log ``name`` as a folder of their own, so an append
+        costs as much as its rows, however long the log is.  Returns the rows
+        read back."""
+        return self.write_version(df, name, cluster_by)
+
     def write_version(
         self,
         df: DataFrame,
@@ -174,8 +188,8 @@ def upsert_by_key(target: DataFrame | None, updates: DataFrame, keys: Sequence[s
     return updates.unionByName(kept, allowMissingColumns=True)
 
 
-def append_rows(log: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """Append ``rows`` to ``log``; older rows read columns added later as NULL."""
-    if log is None:
-        return rows
+def append_rows(log: DataFrame, rows: DataFrame | None) -> DataFrame:
+    """``log`` followed by ``rows``; older rows read columns added later as NULL."""
+    if rows is None:
+        return log
     return log.unionByName(rows, allowMissingColumns=True)
