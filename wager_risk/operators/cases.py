@@ -438,7 +438,8 @@ def reconcile_audit(
 ) -> DataFrame:
     """Audit entries with their case status (NOT_STARTED without one), plus
     ``AUTO-<case_id>`` placeholder entries for queue cases that have a status
-    but no audit entry; optionally only one status.  Only runs that an analyst
+    but no audit entry (one per case, from its newest assignment); optionally
+    only one status.  Only runs that an analyst
     reviewed are audit entries; others are plain scores."""
     audit = audit.where(F.col("analyst_id").isNotNull())
     st = statuses.select("player_id", F.col("status").alias("case_status"), "updated_at")
@@ -449,7 +450,8 @@ def reconcile_audit(
     with_status = entries.join(st.drop("updated_at"), "player_id", "left").withColumn(
         "case_status", F.coalesce(F.col("case_status"), F.lit("NOT_STARTED"))
     )
-    q = queue.select("case_id", "player_id", "risk_category", "composite_risk_score").distinct()
+    latest = F.max(F.struct("assigned_at", "risk_category", "composite_risk_score")).alias("q")
+    q = queue.groupBy("case_id", "player_id").agg(latest).select("case_id", "player_id", "q.risk_category", "q.composite_risk_score")
     auto = (
         q.join(st, "player_id", "inner")
         .join(audit.select("player_id").distinct(), "player_id", "left_anti")
