@@ -61,6 +61,8 @@ CASES = [
     ("cohort_profile", quality_jobs.cohort_profile, population.COHORT_PROFILE_SQL),
     ("check_population", quality_jobs.check_population, population.CHECK_POPULATION_SQL),
     ("check_correlations", quality_jobs.check_correlations, population.CHECK_CORRELATIONS_SQL),
+    ("check_correlation_matrix", quality_jobs.check_correlation_matrix, population.CHECK_CORRELATION_MATRIX_SQL),
+    ("evaluate_risk_scores", quality_jobs.evaluate_risk_scores, population.EVALUATE_RISK_SCORES_SQL),
     ("workflow_summary", workflow_jobs.workflow_summary, cases.WORKFLOW_SUMMARY_SQL),
     ("check_score_invariants", quality_jobs.check_score_invariants, quality.CHECK_SCORE_INVARIANTS_SQL),
     ("redact_pii", text_jobs.redact_pii, logs.REDACT_PII_SQL),

@@ -6,8 +6,10 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wager_risk.config import DEFAULT_AS_OF, RunSettings, ScoringConfig
+from wager_risk.functions.columns import ts_lit
 from wager_risk.operators import features, scoring, staging
 from wager_risk.sources.store import TableStore, namespace
 from wager_risk.sources.tables import Tables
@@ -20,15 +22,20 @@ class Inputs:
     prunes columns and pushes filters into the scans of whatever uses it.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, run: RunSettings = RunSettings()):
+    def __init__(
+        self, spark: SparkSession, base_dir: str, run: RunSettings = RunSettings(), loaded_by: dt.datetime | None = None
+    ):
         self.spark = spark
         self.base_dir = base_dir
         self.raw = Tables(spark, base_dir)
         self.run = run
+        self.loaded_by = loaded_by
 
     @cached_property
     def bets(self) -> DataFrame:
-        return staging.clean_bets(self.raw.bet_transactions)
+        """Clean bets; with ``loaded_by``, only those that had arrived by then."""
+        raw = self.raw.bet_transactions
+        return staging.clean_bets(raw if self.loaded_by is None else raw.where(F.col("loaded_at") <= ts_lit(self.loaded_by)))
 
     @cached_property
     def players(self) -> DataFrame:

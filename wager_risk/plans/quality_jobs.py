@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wager_risk.config import COMPONENTS, DRIVER_CODES
 from wager_risk.operators import evidence, features, population, quality, records
 from wager_risk.plans.context import Inputs
 from wager_risk.plans.scoring_jobs import as_of_or_default
@@ -90,6 +91,21 @@ def check_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     return population.check_correlations(_latest_clean_assessment(inp), evidence.player_bet_metrics(inp.bets, inp.run))
 
 
+def check_correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of every pair of assessment markers and stake escalation vs expected values."""
+    inp = Inputs(spark, base_dir)
+    return population.check_correlation_matrix(_latest_clean_assessment(inp), evidence.player_bet_metrics(inp.bets, inp.run))
+
+
+SIGNALS = {"COMPOSITE": "composite_risk_score"} | dict(zip(DRIVER_CODES, COMPONENTS))
+
+
+def evaluate_risk_scores(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Area under the ROC curve of the composite and each component for the risky cohorts."""
+    inp = Inputs(spark, base_dir)
+    return population.separation(inp.scores(as_of_or_default(as_of)), inp.players, SIGNALS, ("HIGH_RISK", "CRITICAL"))
+
+
 def check_category_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chi-square fit of bets per sport to the expected sport mix."""
     return population.check_category_fit(Inputs(spark, base_dir).bets)

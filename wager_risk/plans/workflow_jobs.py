@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wager_risk.config import QueuePolicy
-from wager_risk.operators import cases, evidence, queue, triggers
+from wager_risk.operators import cases, evidence, follow_up, queue, triggers
 from wager_risk.plans.context import Inputs
 from wager_risk.plans.scoring_jobs import as_of_or_default
 from wager_risk.sources.store import TableStore, namespace
@@ -227,3 +227,11 @@ def export_population(spark: SparkSession, base_dir: str, as_of: dt.datetime | N
     named = logs.parse_case_reviews(inp.raw.case_reviews).select("player_id")
     listing = queue.queue_view(inp.raw.queue_cases, inp.scores(as_of), inp.player_dim)
     return cases.export_population(manifest, named, listing, cap)
+
+
+def follow_up_reviews(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Risk of every submitted case at submission and on its follow-up date."""
+    inp = Inputs(spark, base_dir)
+    return follow_up.follow_up_reviews(
+        inp.raw.case_status, inp.player_dim, inp.bets, inp.assessments, as_of_or_default(as_of), run=inp.run
+    )

@@ -18,8 +18,6 @@ from wager_risk.operators.staging import CLEAN_BET_COLUMNS, clean_bets
 from wager_risk.sources.schemas import BET_TRANSACTIONS
 from wager_risk.sources.store import TableStore
 
-# Watermarks need a zoned timestamp; the arrival time is stored without zone.
-ARRIVAL = "_arrival"
 BATCH, DATE = "batch=", "bet_date"
 
 
@@ -31,16 +29,6 @@ def bet_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int
     return reader.parquet(landing_dir)
 
 
-def accepted_bets(stream: DataFrame, redelivery_horizon: str = "1 day") -> DataFrame:
-    """Clean bets, each ``bet_id`` once.
-
-    Copies of a bet arriving within ``redelivery_horizon`` of each other (in
-    ``loaded_at`` time) are dropped; the first copy is kept.
-    """
-    clean = clean_bets(stream, keep_arrival=True).withColumn(ARRIVAL, F.col("loaded_at").cast("timestamp"))
-    return clean.withWatermark(ARRIVAL, redelivery_horizon).dropDuplicatesWithinWatermark(["bet_id"])
-
-
 def run_bet_ingest(
     spark: SparkSession,
     landing_dir: str,

@@ -14,7 +14,8 @@ Each micro-batch (``foreachBatch``):
 
 The state starts from an initial scoring of every player with no bets, so
 after the stream is drained the score table equals a batch scoring run over
-all bets.  Late bets simply re-touch their player.
+all bets, each counted once however often it was delivered.  Late bets simply
+re-touch their player.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wager_risk.config import RunSettings, ScoringConfig
 from wager_risk.operators import features, scoring
 from wager_risk.operators.staging import CLEAN_BET_COLUMNS, clean_bets
-from wager_risk.streaming.ingest import accepted_bets, bet_stream
+from wager_risk.streaming.ingest import bet_stream
 
 BUCKET = "bucket"
 
@@ -118,6 +119,7 @@ class ScoreState:
             self.spark.read.schema(stored).parquet(self.path("bets"))
             .join(F.broadcast(touched_buckets), BUCKET, "left_semi")
             .join(touched.select("player_id"), "player_id", "left_semi")
+            .dropDuplicates(["player_id", "bet_id"])
         )
         loss = features.loss_chasing(history, self.as_of, self.cfg, self.run)
         drift = features.market_drift(history, self.as_of, self.cfg)
@@ -138,21 +140,14 @@ def run_rescoring(
     state: ScoreState,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = 1,
-    redelivery_horizon: str | None = None,
 ) -> StreamingQuery:
     """Drain the landing folder through the rescoring micro-batches, then stop.
 
-    By default every delivered row counts, exactly as in the batch scoring
-    run (which keeps repeated rows); pass ``redelivery_horizon`` to drop
-    repeated deliveries of a bet first.  Either way a replayed micro-batch
-    rewrites its own bet folder, so replays never double-count.
+    A bet counts once, however often and in whichever micro-batches it is
+    delivered.  A replayed micro-batch rewrites its own bet folder.
     """
     state.initialize()
-    stream = bet_stream(spark, landing_dir, max_files_per_trigger)
-    if redelivery_horizon:
-        accepted = accepted_bets(stream, redelivery_horizon)
-    else:
-        accepted = clean_bets(stream)
+    accepted = clean_bets(bet_stream(spark, landing_dir, max_files_per_trigger))
     query = (
         accepted.writeStream.foreachBatch(state.apply_batch)
         .option("checkpointLocation", checkpoint_dir)
