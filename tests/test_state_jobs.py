@@ -9,13 +9,15 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
-from rows import AS_OF, bets, recent
+from rows import AS_OF, assessments, bets, players, recent
 
-from wager_risk.operators import cases, features, incremental, staging
+from wager_risk.config import COMPONENTS
+from wager_risk.operators import cases, features, incremental, scoring, staging
 from wager_risk.plans import scoring_jobs, state_jobs
 from wager_risk.plans.context import Inputs
 from wager_risk.sources.store import TableStore
 from wager_risk.streaming.ingest import read_clean_bets, run_bet_ingest
+from wager_risk.streaming.rescoring import ScoreState, run_rescoring
 
 
 def _rows(df, *cols):
@@ -170,6 +172,26 @@ def test_stream_keeps_late_bets_and_drops_late_copies(spark):
     assert sorted(r.bet_id for r in read_clean_bets(spark, table).collect()) == ["B1", "B2"]
 
 
+def test_rescoring_counts_each_bet_once(spark):
+    # made-up deliveries: every bet of the first wave comes again with the second
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, ckpt = f"{root}/landing", f"{root}/ckpt"
+    rows = [
+        (f"B{i}", f"PLR_000{i % 2}_MA", recent(i % 6 + 1, hour=i % 24), "NFL" if i % 3 else "DARTS", 10.0 + i, "loss" if i % 4 else "win")
+        for i in range(40)
+    ]
+    dim = staging.distinct_players(staging.clean_players(players(spark, [("PLR_0000_MA", "MA"), ("PLR_0001_MA", "MA"), ("PLR_0002_NJ", "NJ")])))
+    assessment = features.assessment_composite(dim, staging.clean_assessments(assessments(spark, [])), AS_OF)
+    for wave in (rows[:25], rows):
+        bets(spark, wave).repartition(2).write.mode("append").parquet(landing)
+        state = ScoreState(spark, f"{root}/state", dim, assessment, AS_OF, buckets=4)
+        run_rescoring(spark, landing, state, ckpt)
+    clean = staging.clean_bets(bets(spark, rows))
+    batch = scoring.risk_scores(dim, features.loss_chasing(clean, AS_OF), features.market_drift(clean, AS_OF), assessment, AS_OF)
+    got = _rows(state.scores(), *COMPONENTS, "player_id", "risk_category")
+    assert got == _rows(batch, *COMPONENTS, "player_id", "risk_category") and len(got) == 3
+
+
 def test_analyst_sql_reads_the_given_views_only(spark, sf0001):
     from wager_risk.sources.sinks import analyst_query
 

@@ -258,10 +258,11 @@ NUDGE_TEMPLATES = {
 }
 
 
-def case_decisions(scores: DataFrame) -> DataFrame:
+def case_decisions(scores: DataFrame, *extra: Column) -> DataFrame:
     """Proposed decision, follow-up interval and nudge template per scored
     player: ESCALATE for CRITICAL or HIGH (follow up in 7 or 10 days), else
-    APPROVE (14 days); the template follows the strongest weighted signal."""
+    APPROVE (14 days); the template follows the strongest weighted signal.
+    ``extra`` columns of the scores are added at the end."""
     lead = top_signals_column()[0]
     template = (
         F.when(lead == "LOSS_CHASE", "LOSS_CHASE")
@@ -280,6 +281,7 @@ def case_decisions(scores: DataFrame) -> DataFrame:
         lead.alias("lead_signal"),
         template.alias("nudge_template"),
         texts[template].alias("nudge_text"),
+        *extra,
     )
 
 

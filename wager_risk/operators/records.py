@@ -32,6 +32,8 @@ def _rules_for(table: str) -> list[tuple[str, Column]]:
             _len_rule("final_nudge", 5, 2000, required=False),
             ("validation_status_value", F.col("validation_status").isNotNull() & ~F.col("validation_status").isin("VALID", "INVALID")),
         ]
+    if table == "prompt_log":
+        return [pid, analyst, _len_rule("prompt_text", 8, 3000)]
     if table == "query_log":
         return [
             pid,
@@ -57,13 +59,17 @@ def _rules_for(table: str) -> list[tuple[str, Column]]:
 ID_COLUMN = {"analyst_notes": "log_id", "nudge_log": "log_id", "query_log": "log_id", "case_events": "event_id"}
 
 
+def broken_rules(table: str) -> Column:
+    """Names of the rules that a record of ``table`` breaks."""
+    return F.array_compact(F.array(*[F.when(F.coalesce(bad, F.lit(False)), F.lit(name)) for name, bad in _rules_for(table)]))
+
+
 def validate_records(df: DataFrame, table: str) -> DataFrame:
     """One row per (record, broken rule): id formats, text lengths, bounds and
     enumerations of a workflow log.  The rules of a row are evaluated
     together into one array and exploded, so the table is scanned once."""
-    checks = [F.when(F.coalesce(bad, F.lit(False)), F.lit(name)) for name, bad in _rules_for(table)]
     broken = df.select(
-        F.col(ID_COLUMN[table]).alias("record_id"), F.explode(F.array_compact(F.array(*checks))).alias("rule")
+        F.col(ID_COLUMN[table]).alias("record_id"), F.explode(broken_rules(table)).alias("rule")
     )
     return broken.select(F.lit(table).alias("table_name"), "record_id", "rule")
 

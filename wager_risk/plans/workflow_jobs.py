@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wager_risk.config import QueuePolicy
-from wager_risk.operators import cases, evidence, follow_up, queue, triggers
+from wager_risk.operators import cases, evidence, follow_up, queue, review_documents, triggers
 from wager_risk.plans.context import Inputs
 from wager_risk.plans.scoring_jobs import as_of_or_default
 from wager_risk.sources.store import TableStore, namespace
@@ -235,3 +235,25 @@ def follow_up_reviews(spark: SparkSession, base_dir: str, as_of: dt.datetime | N
     return follow_up.follow_up_reviews(
         inp.raw.case_status, inp.player_dim, inp.bets, inp.assessments, as_of_or_default(as_of), run=inp.run
     )
+
+
+def publish_case_reviews(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Write a review document for every started case and return them with their figures.
+
+    Documents go to the table ``case_reviews`` (``doc_path``, ``body``), which
+    the parser of review documents reads.
+    """
+    as_of = as_of_or_default(as_of)
+    inp = Inputs(spark, base_dir)
+    logs = {"query": inp.raw.query_log, "prompt": inp.raw.prompt_log, "note": inp.raw.analyst_notes}
+    reviews = review_documents.review_documents(
+        inp.raw.case_status,
+        inp.scores(as_of),
+        evidence.behavior_metrics(inp.bets, inp.player_dim, as_of, inp.run),
+        review_documents.large_payouts(inp.bets, as_of),
+        review_documents.logged_work(logs),
+    )
+    store = _store(spark, base_dir, "case-reviews")
+    written = store.write_version(reviews, "reviews")
+    store.write_version(written.select(F.concat("case_id", F.lit(".md")).alias("doc_path"), F.col("document").alias("body")), "case_reviews")
+    return written
