@@ -17,7 +17,7 @@ SHARDS = 40
 
 def clear_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without a clear language; the model learns from the documents that name theirs."""
-    return language.keep_identified(docs, language.train(docs))
+    return language.keep_identified(docs, language.train_with_limits(docs))
 
 
 def no_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,8 +36,12 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give each document its shard, all of near-equal bytes."""
-    return sharding.assign_shards(docs, SHARDS)
+    """Give each document its shard, all of near-equal bytes, and its place in the mix.
+
+    Files aren't read back in the order in which they were written, so the order
+    of the mix is kept in columns: read each shard by ``turn`` and ``start``.
+    """
+    return sharding.assign_shards(mixing.with_turns(docs, mixing.tempered_parts(docs)), SHARDS)
 
 
 STAGES = [

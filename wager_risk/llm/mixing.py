@@ -128,6 +128,12 @@ def mix(docs: DataFrame, parts: Mapping[str | None, int], block_bytes: int = BLO
     return schedule(docs, parts, block_bytes).orderBy("turn", "start").select("row.*")
 
 
+def with_turns(docs: DataFrame, parts: Mapping[str | None, int], block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``docs`` with columns ``turn`` and ``start``, which sort it like ``mix``; they replace any of those names."""
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("turn", "start")]
+    return schedule(docs, parts, block_bytes).select(*kept, "turn", "start")
+
+
 def mixing_schedule(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The turn of every document, with targets that follow the root of each source's bytes."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
