@@ -44,7 +44,7 @@ class Containment:
 class ItemIndex:
     """Shingles of a block of items; each shingle lists the items that have it."""
 
-    item_ids: np.ndarray
+    item_ids: pa.Array  # of long, with NULLs
     sizes: np.ndarray  # distinct shingles of each item
     lengths: list[int]  # words in a shingle: fewer than usual for very short items
     hashes: np.ndarray  # all shingles, sorted
@@ -58,7 +58,7 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return words(data, offsets, NOT_ALPHANUMERIC, FOLDED_CODES)
 
 
-def build_index(item_ids: list[int], texts: list[str | None], rule: Containment = Containment()) -> ItemIndex:
+def build_index(item_ids: list[int | None], texts: list[str | None], rule: Containment = Containment()) -> ItemIndex:
     """Index items; those without a word are left out, as they match nothing."""
     hashes, items, lengths = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], set()
     for first, end, data, offsets in text_blocks(pa.array(texts, pa.string())):
@@ -84,7 +84,7 @@ def build_index(item_ids: list[int], texts: list[str | None], rule: Containment
     quick = np.zeros(1 << _FILTER_BITS, bool)
     quick[distinct & np.uint64(len(quick) - 1)] = True
     return ItemIndex(
-        np.array(item_ids, np.int64), sizes, sorted(lengths), distinct, np.append(first, len(order)),
+        pa.array(item_ids, pa.int64()), sizes, sorted(lengths), distinct, np.append(first, len(order)),
         item[order], (rank < signature[item])[order], quick,
     )
 
@@ -130,8 +130,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: Containment = Containmen
     Columns: ``doc_id``, ``item_id``, ``n_shared`` and ``n_shingles`` (of the
     item) and ``containment``.  Words are runs of letters and digits, compared
     without regard to A-Z case.  An item shorter than a shingle counts as one
-    shingle; NULL and wordless texts match nothing.  Repeated rows of either
-    table each give their own rows.
+    shingle; NULL and wordless texts match nothing.  Items and documents without
+    an id are searched like others and reported with NULL.  Repeated rows of
+    either table each give their own rows.
     """
     spark = docs.sparkSession
     schema = "doc_id long, item_id long, n_shared long, n_shingles long, containment double"
@@ -148,7 +149,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: Containment = Containmen
                     yield pa.RecordBatch.from_arrays(
                         [
                             batch.column("doc_id").take(pa.array(row + first)),
-                            pa.array(shared.value.item_ids[item]),
+                            shared.value.item_ids.take(pa.array(item)),
                             pa.array(count),
                             pa.array(size),
                             pa.array(count / np.maximum(size, 1)),
