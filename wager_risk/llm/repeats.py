@@ -13,6 +13,8 @@ one.  The windows that share a trigger make a phrase:
    windows, at the edges of a passage.  Their suffixes are sorted by their first
    ``least`` bytes.  Phrases overlap by that length less one, so this is the
    order of the whole corpus to that depth, and equal windows are neighbours.
+   A trigger with very many windows isn't sorted in one place: its windows are
+   spread by their own hashes, and equal ones meet.
 
 Only phrases are compared, never all positions, and a phrase that many
 documents share leaves each batch of documents once.
@@ -37,7 +39,11 @@ LEAST_BYTES = 50
 TRIGGER = 16
 #: Text whose phrases are compared in one piece.
 BUCKET_TEXT_BYTES = 8 << 20
-_FOUND = "doc_id long, tag int, start int, stop int, trigger long, bucket int"
+#: A trigger with more windows than this in its phrases has them spread over tasks.
+TRIGGER_WINDOWS = 1 << 18
+#: Windows of such triggers that are compared before they are shuffled.
+SPREAD_WINDOWS = 1 << 20
+_FOUND = "doc_id long, tag int, start int, stop int, trigger long, spread boolean, bucket int"
 #: Hashes keep 48 bits each; phrases are equal if both are.
 _PHRASE = np.dtype(
     [("trigger", "<u4"), ("trigger_end", "<u2"), ("content", "<u4"), ("content_end", "<u2")]
@@ -121,8 +127,11 @@ def _parse_batches(batches: Iterator[pa.RecordBatch], buckets: int, least: int)
         packed = [_pack(phrases[a:b]) for a, b in zip(at, np.append(at[1:], len(bucket)))]
         none = pa.nulls(len(at), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, *[pa.nulls(len(at), pa.int32())] * 3, none, pa.array(bucket[at].astype(np.int32)), pa.array(packed, pa.binary())],
-            ["doc_id", "tag", "start", "stop", "trigger", "bucket", "phrases"],
+            [
+                none, *[pa.nulls(len(at), pa.int32())] * 3, none, pa.nulls(len(at), pa.bool_()),
+                pa.array(bucket[at].astype(np.int32)), pa.array(packed, pa.binary()),
+            ],
+            ["doc_id", "tag", "start", "stop", "trigger", "spread", "bucket", "phrases"],
         )
 
 
@@ -143,8 +152,8 @@ def _unpack(packed: bytes) -> np.ndarray:
     return phrases
 
 
-def _found(phrases: np.ndarray, least: int, trigger: bool = False) -> pa.RecordBatch:
-    """Byte spans of phrases: repeats, or with ``trigger`` those whose suffixes are to be compared."""
+def _found(phrases: np.ndarray, least: int, spread: np.ndarray | None = None) -> pa.RecordBatch:
+    """Byte spans of phrases: repeats, or with ``spread`` those whose suffixes are to be compared."""
     count = len(phrases)
     start = phrases["start"].astype(np.int32)
     return pa.RecordBatch.from_arrays(
@@ -153,15 +162,16 @@ def _found(phrases: np.ndarray, least: int, trigger: bool = False) -> pa.RecordB
             pa.array(phrases["tag"].astype(np.int32)),
             pa.array(start),
             pa.array(start + phrases["windows"] + np.int32(least - 1)),
-            pa.array(_hash(phrases, "trigger").view(np.int64)) if trigger else pa.nulls(count, pa.int64()),
+            pa.nulls(count, pa.int64()) if spread is None else pa.array(_hash(phrases, "trigger").view(np.int64)),
+            pa.nulls(count, pa.bool_()) if spread is None else pa.array(spread),
             pa.nulls(count, pa.int32()),
             pa.nulls(count, pa.binary()),
         ],
-        ["doc_id", "tag", "start", "stop", "trigger", "bucket", "phrases"],
+        ["doc_id", "tag", "start", "stop", "trigger", "spread", "bucket", "phrases"],
     )
 
 
-def _compare_phrases(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+def _compare_phrases(batches: Iterator[pa.RecordBatch], least: int, most: int) -> Iterator[pa.RecordBatch]:
     """Compare the phrases of one bucket after another; rows come sorted by bucket."""
 
     def compare(packed: list[bytes]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +186,9 @@ def _compare_phrases(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[
         several = np.bincount(group, new) > 1
         # With a single document behind all of a trigger's phrases there's nothing earlier.
         lowest, highest = np.minimum.reduceat(phrases["doc"], first), np.maximum.reduceat(phrases["doc"], first)
-        yield _found(phrases[~later & (several & (lowest < highest))[group]], least, trigger=True)
+        left = ~later & (several & (lowest < highest))[group]
+        spread = np.bincount(group, phrases["windows"] * left) > most
+        yield _found(phrases[left], least, spread[group[left]])
 
     current, packed = None, []
     for batch in batches:
@@ -220,29 +232,86 @@ def _by_document(spans: DataFrame, *columns: str) -> DataFrame:
     return spans.groupBy("doc_id").agg(*(F.collect_list(c).alias(f"{c}s") for c in columns))
 
 
-def _cut_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fetch the bytes of phrases from their documents."""
+def _spread_windows(phrases: list[tuple], least: int) -> pa.RecordBatch:
+    """Windows of phrases, each under its own hash.
+
+    Of windows that are equal here only the earliest document's are compared
+    with others.  The rest are repeats already and have a ``stop``.
+    """
+    doc, tag, start, text = zip(*phrases)
+    size = np.array([len(t) for t in text])
+    windows = size - least + 1
+    of = np.repeat(np.arange(len(size)), windows)
+    place = np.arange(len(of)) - np.repeat(np.cumsum(windows) - windows, windows)
+    key = SpanHasher(np.frombuffer(b"".join(text), np.uint8)).windows(least)[(np.cumsum(size) - size)[of] + place]
+    doc = np.array(doc, np.int64)[of]
+    start = (np.array(start)[of] + place).astype(np.int32)
+    order = np.lexsort((doc, key))
+    new = np.ones(len(order), bool)
+    new[1:] = key[order][1:] != key[order][:-1]
+    later = np.zeros(len(order), bool)
+    later[order] = doc[order] > doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+    # Repeats are dealt out by place, as one window can have very many.
+    key = np.where(later, key + start.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + doc.view(np.uint64), key)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(doc), pa.array(np.array(tag, np.int32)[of]), pa.array(start),
+            pa.array((start + least).astype(np.int32), mask=~later), pa.array(key.view(np.int64)), pa.nulls(len(of), pa.binary()),
+        ],
+        ["doc_id", "tag", "start", "stop", "trigger", "phrase"],
+    )
+
+
+def _cut_phrases(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Fetch the bytes of phrases from their documents; those of very common triggers as single windows."""
+    wide: list[tuple] = []
+    n_wide = 0
     for batch in batches:
         rows: list[tuple] = []
         for r in batch.filter(batch.column("triggers").is_valid()).to_pylist():
             text = pa.decompress(r["packed"], r["n_bytes"], "zstd", asbytes=True)
-            rows += [
-                (r["doc_id"], tag, start, trigger, text[start:stop])
-                for tag, start, stop, trigger in zip(r["tags"], r["starts"], r["stops"], r["triggers"])
-                if tag == r["tag"]
-            ]
-        columns = list(zip(*rows)) or [()] * 5
-        types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary())
+            for tag, start, stop, trigger, spread in zip(r["tags"], r["starts"], r["stops"], r["triggers"], r["spreads"]):
+                if tag != r["tag"]:
+                    continue
+                if not spread:
+                    rows.append((r["doc_id"], tag, start, None, trigger, text[start:stop]))
+                    continue
+                wide.append((r["doc_id"], tag, start, text[start:stop]))
+                n_wide += stop - start - least + 1
+                if n_wide >= SPREAD_WINDOWS:
+                    yield _spread_windows(wide, least)
+                    wide, n_wide = [], 0
+        columns = list(zip(*rows)) or [()] * 6
+        types = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.binary())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "tag", "start", "trigger", "phrase"]
+            [pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "tag", "start", "stop", "trigger", "phrase"]
         )
+    if wide:
+        yield _spread_windows(wide, least)
 
 
 def _sort_suffixes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Find windows that a phrase shares with one of an earlier document; rows come sorted by trigger.
+    """Find windows that a phrase shares with one of an earlier document; rows come sorted by trigger and document.
 
     Phrases are taken some tens of thousands at a time, cut between triggers.
+    Rows without a phrase are single windows, known by their hash: all but the
+    first document's are repeats, so none have to be gathered.
     """
+    spans = ["doc_id", "tag", "start", "stop"]
+    last, earliest = None, None
+
+    def single(windows: pa.RecordBatch) -> pa.RecordBatch:
+        nonlocal last, earliest
+        key, doc = windows.column("trigger").to_numpy(), windows.column("doc_id").to_numpy()
+        new = np.r_[True, key[1:] != key[:-1]]
+        first = doc[np.flatnonzero(new)]
+        if key[0] == last:
+            first[0] = earliest
+        own = first[np.cumsum(new) - 1]
+        last, earliest = key[-1], own[-1]
+        hit = windows.filter(pa.array(doc > own))
+        stop = pa.array(hit.column("start").to_numpy() + np.int32(least))
+        return pa.RecordBatch.from_arrays([*(hit.column(c) for c in spans[:3]), stop], spans)
 
     def sort(rows: pa.Table) -> pa.RecordBatch:
         rows = rows.combine_chunks()
@@ -279,6 +348,12 @@ def _sort_suffixes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa
 
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
+        yield batch.filter(batch.column("stop").is_valid()).select(spans)
+        batch = batch.filter(batch.column("stop").is_null())
+        windows = batch.filter(batch.column("phrase").is_null())
+        if len(windows):
+            yield single(windows)
+        batch = batch.filter(batch.column("phrase").is_valid())
         if not len(batch):
             continue
         trigger = batch.column("trigger").to_numpy()
@@ -314,7 +389,9 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
-def remove_repeats(docs: DataFrame, store: TableStore, least: int = LEAST_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, store: TableStore, least: int = LEAST_BYTES, trigger_windows: int = TRIGGER_WINDOWS
+) -> DataFrame:
     """Take out of each text every byte in a ``least``-byte string that starts in an earlier document.
 
     Earlier means a smaller ``doc_id``.  Returns ``doc_id``, ``n_bytes``,
@@ -324,6 +401,7 @@ def remove_repeats(docs: DataFrame, store: TableStore, least: int = LEAST_BYTES)
     NULL and short texts stay whole, and so do rows without an id, which others
     aren't compared with either.  Repeated rows count as one document and come
     out alike; different texts with one id are told apart by a 16-bit checksum.
+    A trigger with more than ``trigger_windows`` windows is many tasks' work.
     Intermediate results are written to ``store``.
     """
     spark = docs.sparkSession
@@ -340,7 +418,7 @@ def remove_repeats(docs: DataFrame, store: TableStore, least: int = LEAST_BYTES)
         named.mapInArrow(lambda b: _parse_batches(b, buckets, least), schema)
         .repartition(spread)
         .sortWithinPartitions("bucket")
-        .mapInArrow(lambda b: _compare_phrases(b, least), schema)
+        .mapInArrow(lambda b: _compare_phrases(b, least, trigger_windows), schema)
         .drop("bucket", "phrases"),
         "phrases",
     )
@@ -348,10 +426,10 @@ def remove_repeats(docs: DataFrame, store: TableStore, least: int = LEAST_BYTES)
     # Both joins keep all texts, so that Spark shuffles them once for the two.
     texts = _packed_texts(docs)
     shared = (
-        texts.join(_by_document(open_phrases, "tag", "start", "stop", "trigger"), "doc_id", "left")
-        .mapInArrow(_cut_phrases, "doc_id long, tag int, start int, trigger long, phrase binary")
+        texts.join(_by_document(open_phrases, "tag", "start", "stop", "trigger", "spread"), "doc_id", "left")
+        .mapInArrow(lambda b: _cut_phrases(b, least), "doc_id long, tag int, start int, stop int, trigger long, phrase binary")
         .repartition("trigger")
-        .sortWithinPartitions("trigger")
+        .sortWithinPartitions("trigger", "doc_id")
         .mapInArrow(lambda b: _sort_suffixes(b, least), "doc_id long, tag int, start int, stop int")
     )
     spans = repeats.select("doc_id", "tag", "start", "stop").unionByName(shared)
