@@ -139,6 +139,8 @@ def test_shards(docs, rows):
 def test_pseudonyms_keep_format_and_links(spark):
     # invented personal values
     values = ["4111 1111 1111 1111", "+1 (212) 555-0199", "10.0.0.255", "123-45-6789", "1999-12-31", "zoe.x1@mail.example.org"]
+    values += ["+1 743 555 3824", "743 555 3824", "Tel.743-555-3824", "+44 20 7946 0958", "-john@example.com", "_john@example.com"]
+    values += ["...john@example.com", "12/31/1999", "31.12.1999", "31/12/1999", "1999/12/31"]
     same = ["4111111111111112", "2023-02-30", "000-12-3456", "no number", ""]
     texts = [f"a {v}, b {v}." for v in values] + same + [None]
     df = spark.createDataFrame([(i, t, "c") for i, t in enumerate(texts)], "doc_id long, text string, found string")

@@ -12,6 +12,7 @@ read the key.
 
 from __future__ import annotations
 
+import re
 import secrets
 from collections.abc import Callable
 from functools import reduce
@@ -25,12 +26,19 @@ KEY_SETTING = "spark.wager_risk.pseudonymKey"
 ROUNDS = 8
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_DAY = r"(?:0?[1-9]|[12]\d|3[01])"
+#: Year first, or day and month in either order before the year.
+_DATES = "|".join(
+    [rf"(?:19|20)\d\d{s}(?:0[1-9]|1[0-2]){s}(?:0[1-9]|[12]\d|3[01])" for s in ("-", "/", r"\.")]
+    + [rf"{_DAY}{s}{_DAY}{s}(?:19|20)\d\d" for s in ("-", "/", r"\.")]
+)
 #: Java patterns by kind of value, in the order in which they are tried.
 FORMATS = {
-    "email": r"(?<![\w.+%-])[A-Za-z0-9][\w.+%-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,}",
-    "phone": r"(?<![\w.])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)",
+    "email": r"(?<![A-Za-z0-9])[A-Za-z0-9][\w.+%-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,}",
+    "phone": r"(?<!\w)(?<!\d\.)(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]|\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?)\d{4}(?!\d)",
+    "foreign_phone": r"(?<!\w)\+[2-9](?:(?:[ .-]|\) ?| ?\()?\d){7,14}(?!\d)",
     "ip": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
-    "date": r"(?<![\w-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])",
+    "date": rf"(?<![\w-])(?<!\d[./])(?:{_DATES})(?![\d-])",
     "social_security": r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
     "card": r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
 }
@@ -173,6 +181,16 @@ def _phone(value: Column, key: str) -> Column:
     return _once(F.regexp_replace(value, r"\D", ""), moved)
 
 
+def _foreign_phone(value: Column, key: str) -> Column:
+    """Keep the first three digits, which hold the country's, and permute the rest."""
+
+    def moved(digits: Column) -> Column:
+        inner = permute_characters(F.substr(digits, F.lit(4), F.length(digits)), key, "foreign_phone")
+        return _once(F.concat(F.substring(digits, 1, 3), inner), lambda new: _refill(value, new))
+
+    return _once(F.regexp_replace(value, r"\D", ""), moved)
+
+
 def _ip(value: Column, key: str) -> Column:
     number = F.aggregate(F.split(value, r"\."), F.lit(0).cast("long"), lambda a, x: a * 256 + x.cast("long"))
 
@@ -183,9 +201,37 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    days = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
-    moved = F.date_add(F.lit(FIRST_DAY).cast("date"), permute_number(days, DAY_HALVES, key, "date").cast("int"))
-    return F.when(days.isNull(), value).otherwise(F.date_format(moved, "yyyy-MM-dd"))
+    """Permute the days; the order of the parts and the sign between them stay.
+
+    Before a year, dots mean day first and other signs month first, if that
+    gives a date.  Dates in the other order have a day over 12, and so do their
+    pseudonyms, or they could be read as another date's.
+    """
+    first_day = F.lit(FIRST_DAY).cast("date")
+
+    def moved(day: Column) -> Column:
+        return F.date_add(first_day, permute_number(F.datediff(day, first_day), DAY_HALVES, key, "date").cast("int"))
+
+    def moved_late(day: Column) -> Column:
+        # Two fifths of all days are up to the 12th, so a few steps are enough.
+        return F.aggregate(
+            F.sequence(F.lit(1), F.lit(64)), moved(day), lambda d, _: F.when(F.dayofmonth(d) > 12, d).otherwise(moved(d))
+        )
+
+    def written(order: str, move: Callable[[Column], Column]) -> Column:
+        two_digits = re.sub(r"\b([dM])\b", r"\1\1", order)
+        return _once(F.try_to_date(value, order), lambda day: F.when(day.isNotNull(), F.date_format(move(day), two_digits)))
+
+    choices = []
+    for sign in "-/.":
+        day_first, month_first = f"d{sign}M{sign}yyyy", f"M{sign}d{sign}yyyy"
+        usual, other = (day_first, month_first) if sign == "." else (month_first, day_first)
+        choices.append((rf"^\d{{4}}[{sign}]", [(f"yyyy{sign}MM{sign}dd", moved)]))
+        choices.append((rf"^\d\d?[{sign}]", [(usual, moved), (other, moved_late)]))
+    result = value
+    for pattern, orders in choices:
+        result = F.when(value.rlike(pattern), F.coalesce(*(written(*o) for o in orders), value)).otherwise(result)
+    return result
 
 
 def _social_security(value: Column, key: str) -> Column:
@@ -212,7 +258,10 @@ def _email(value: Column, key: str) -> Column:
     )
 
 
-RULES = {"email": _email, "phone": _phone, "ip": _ip, "date": _date, "social_security": _social_security, "card": _card}
+RULES = {
+    "email": _email, "phone": _phone, "foreign_phone": _foreign_phone, "ip": _ip, "date": _date,
+    "social_security": _social_security, "card": _card,
+}
 
 
 def pseudonym(value: Column, key: str) -> Column:
