@@ -592,17 +592,20 @@ def manifest_counts(manifest: DataFrame) -> DataFrame:
 
 
 def export_population(
-    manifest: DataFrame, extra_ids: DataFrame, queue_listing: DataFrame, cap: int = 12
+    manifest: DataFrame, extra_ids: DataFrame, queue_cases: DataFrame, cap: int | None = None
 ) -> DataFrame:
     """Players whose case documents are exported: every manifest player, every
-    non-blank extra id (trimmed) and the first ``cap`` cases of the queue
-    listing (newest assignment first, then case id)."""
-    head = queue_listing.orderBy(F.col("assigned_at").desc_nulls_last(), F.col("case_id")).limit(cap)
+    non-blank extra id (trimmed) and every queued case, or with ``cap`` the
+    first so many (newest assignment first, then case id)."""
+    queued = queue_cases.where(F.col("status") == "QUEUED")
+    if cap is not None:
+        newest = queued.groupBy("case_id", "player_id").agg(F.max("assigned_at").alias("assigned_at"))
+        queued = newest.orderBy(F.col("assigned_at").desc_nulls_last(), F.col("case_id")).limit(cap)
     extra = extra_ids.select(F.trim(F.col("player_id")).alias("player_id")).where(F.length("player_id") > 0)
     return (
         manifest.select("player_id")
         .unionByName(extra)
-        .unionByName(head.select("player_id"))
+        .unionByName(queued.select("player_id"))
         .where(F.col("player_id").isNotNull())
         .distinct()
     )

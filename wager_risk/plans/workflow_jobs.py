@@ -216,17 +216,16 @@ def case_manifest(spark: SparkSession, base_dir: str, as_of: dt.datetime | None
     return cases.case_manifest(sample)
 
 
-def export_population(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None, cap: int = 12) -> DataFrame:
+def export_population(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None, cap: int | None = None) -> DataFrame:
     """Players whose case documents are exported: the review manifest, the
-    players named in review documents, and the head of the queue listing."""
+    players named in review documents, and all queued players (or the first ``cap``)."""
     from wager_risk.operators import logs
 
     inp = Inputs(spark, base_dir)
     as_of = as_of_or_default(as_of)
     manifest = case_manifest(spark, base_dir, as_of)
     named = logs.parse_case_reviews(inp.raw.case_reviews).select("player_id")
-    listing = queue.queue_view(inp.raw.queue_cases, inp.scores(as_of), inp.player_dim)
-    return cases.export_population(manifest, named, listing, cap)
+    return cases.export_population(manifest, named, inp.raw.queue_cases, cap)
 
 
 def follow_up_reviews(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
