@@ -12,6 +12,7 @@ from wager_risk.operators import cases, staging
 from wager_risk.operators.staging import CLEAN_BET_COLUMNS, MARKERS
 from wager_risk.plans.context import Inputs
 from wager_risk.plans.scoring_jobs import as_of_or_default
+from wager_risk.plans.workflow_jobs import case_files
 from wager_risk.sources.sinks import analyst_query as run_analyst_query
 from wager_risk.sources.sinks import export_csv as write_csv
 from wager_risk.sources.sinks import export_json, load_raw
@@ -93,7 +94,8 @@ def document_bucket(player: Column, buckets: int = DOC_BUCKETS) -> Column:
 
 
 def read_case_document(spark: SparkSession, cases_dir: str, player_id: str, buckets: int = DOC_BUCKETS) -> DataFrame:
-    """The exported case documents of one player.  The bucket of a literal id
+    """The exported case documents of one player, or the entries of their case
+    file if ``cases_dir`` is the folder of these.  The bucket of a literal id
     folds to a constant, so only that bucket's folder is listed and read."""
     docs = spark.read.json(cases_dir)
     return docs.where((F.col("doc_bucket") == document_bucket(F.lit(player_id), buckets)) & (F.col("player_id") == player_id))
@@ -102,8 +104,9 @@ def read_case_document(spark: SparkSession, cases_dir: str, player_id: str, buck
 def export_snapshots(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None, out_dir: str | None = None) -> DataFrame:
     """JSON snapshots of the queue, the reviewed score history (audit trail),
     a workflow summary and the case statuses, plus the case documents (one
-    JSON line per case with the player's latest score), bucketed by a hash
-    of the player id.  Returns rows written per snapshot."""
+    JSON line per case with the player's latest score) and the case files (one
+    line per detail, note, prompt, query, timeline entry and trigger result),
+    both bucketed by a hash of the player id.  Returns rows written per snapshot."""
     as_of = as_of_or_default(as_of)
     r = Inputs(spark, base_dir).raw
     store = TableStore(spark, namespace(spark, base_dir, "export-json"))
@@ -122,16 +125,22 @@ def export_snapshots(spark: SparkSession, base_dir: str, as_of: dt.datetime | No
             "left",
         )
     )
+    bucket = document_bucket(F.col("player_id"))
     written = {
         "queue": export_json(queue, f"{root}/queue"),
         "audit_trail": export_json(audit, f"{root}/audit_trail"),
         "summary": export_json(summary, f"{root}/summary"),
         "case_status": export_json(r.case_status, f"{root}/case_status"),
         "case_documents": export_json(
-            docs.withColumn("doc_bucket", document_bucket(F.col("player_id"))).repartition(DOC_BUCKETS, "doc_bucket"),
+            docs.withColumn("doc_bucket", bucket).repartition(DOC_BUCKETS, "doc_bucket"),
             f"{root}/cases",
             partition_by=["doc_bucket"],
         ),
+        "case_files": export_json(
+            case_files(spark, base_dir, as_of).withColumn("doc_bucket", bucket).repartition(DOC_BUCKETS, "doc_bucket"),
+            f"{root}/case_files",
+            partition_by=["doc_bucket"],
+        ),
     }
     out = None
     for name, df in written.items():
