@@ -31,6 +31,7 @@ _HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|nav|header|footer|blockquote|pre|title)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
+_CHUNK = re.compile(rb"([0-9A-Fa-f]{1,8})[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
 
 
@@ -48,14 +49,42 @@ def parse_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(name.strip(), value.strip()) for name, colon, value in pairs if colon], body
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """The body of a chunked transfer; one that was stored without chunk sizes stays as it is."""
+    parts, at = [], 0
+    while size := _CHUNK.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end() : size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(parts) if parts and at >= len(body) else body
+
+
+def _inflated(body: bytes) -> bytes:
+    """Unpack deflate, which some servers send without its zlib header."""
+    try:
+        return zlib.decompress(body)
+    except zlib.error:
+        return zlib.decompress(body, -zlib.MAX_WBITS)
+
+
+_UNPACK = {"gzip": gzip.decompress, "x-gzip": gzip.decompress, "deflate": _inflated, "chunked": _joined_chunks}
+
+
 def _decoded(headers: dict[str, str], body: bytes) -> str | None:
     """The page as text, or nothing if it isn't a page or its body can't be unpacked."""
     kind = headers.get("content-type", "text/html").lower()
     if not kind.startswith(("text/", "application/xhtml")):
         return None
-    if headers.get("content-encoding", "").lower() == "gzip":
+    packed = f"{headers.get('content-encoding', '')},{headers.get('transfer-encoding', '')}".lower().split(",")
+    for coding in reversed([c.strip() for c in packed]):
+        if coding in ("", "identity"):
+            continue
+        if coding not in _UNPACK:
+            return None
         try:
-            body = gzip.decompress(body)
+            body = _UNPACK[coding](body)
         except (OSError, EOFError, zlib.error):
             return None
     charset = _CHARSET.search(kind)
