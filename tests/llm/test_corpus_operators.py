@@ -103,7 +103,8 @@ def test_benchmark_items_inside_long_texts(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     table = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()] + [(9, None), (8, "...")], "item_id long, text string")
     assert sorted((r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, table).collect()) == [(i, i) for i in range(5)]
-    assert sorted(r.doc_id for r in decontamination.drop_leaks(docs, table).collect()) == [5, 6, 7, 8]
+    assert sorted(r.doc_id for r in decontamination.drop_leaks(docs, table, short_items=True).collect()) == [5, 6, 7, 8]
+    assert sorted(r.doc_id for r in decontamination.drop_leaks(docs, table).collect()) == [0, 5, 6, 7, 8]  # item 0 has three words
     assert decontamination.find_leaks(docs, table.limit(0)).count() == 0
 
 

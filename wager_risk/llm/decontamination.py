@@ -46,6 +46,7 @@ class ItemIndex:
 
     item_ids: pa.Array  # of long, with NULLs
     sizes: np.ndarray  # distinct shingles of each item
+    short: np.ndarray  # which items have fewer words than a shingle
     lengths: list[int]  # words in a shingle: fewer than usual for very short items
     hashes: np.ndarray  # all shingles, sorted
     first: np.ndarray  # where the items of each shingle start in the next two
@@ -60,10 +61,11 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> Words:
 
 def build_index(item_ids: list[int | None], texts: list[str | None], rule: Containment = Containment()) -> ItemIndex:
     """Index items; those without a word are left out, as they match nothing."""
-    hashes, items, lengths = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], set()
+    hashes, items, lengths, short = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], set(), np.zeros(len(texts), bool)
     for first, end, data, offsets in text_blocks(pa.array(texts, pa.string())):
         found = _words(data, offsets)
         counts = np.bincount(found.row, minlength=end - first)
+        short[first:end] = counts < rule.shingle_words
         for length in range(1, rule.shingle_words + 1):
             own = counts == length if length < rule.shingle_words else counts >= length
             if own.any():
@@ -84,7 +86,7 @@ def build_index(item_ids: list[int | None], texts: list[str | None], rule: Conta
     quick = np.zeros(1 << _FILTER_BITS, bool)
     quick[distinct & np.uint64(len(quick) - 1)] = True
     return ItemIndex(
-        pa.array(item_ids, pa.int64()), sizes, sorted(lengths), distinct, np.append(first, len(order)),
+        pa.array(item_ids, pa.int64()), sizes, short, sorted(lengths), distinct, np.append(first, len(order)),
         item[order], (rank < signature[item])[order], quick,
     )
 
@@ -163,8 +165,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: Containment = Containmen
     return reduce(DataFrame.unionAll, found) if found else spark.createDataFrame([], schema)
 
 
-def drop_leaks(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that contain no benchmark item."""
+def drop_leaks(docs: DataFrame, items: DataFrame, rule: Containment = Containment(), short_items: bool = False) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that contain no benchmark item.
+
+    Items with fewer words than a shingle, such as "Yes", occur in many texts by
+    chance, so they drop a document only with ``short_items``.
+    """
     spark = docs.sparkSession
     for index in item_indexes(items, rule):
         shared = spark.sparkContext.broadcast(index)
@@ -173,7 +179,8 @@ def drop_leaks(docs: DataFrame, items: DataFrame, rule: Containment = Containmen
             for batch in batches:
                 keep = np.ones(len(batch), bool)
                 for first, _, data, offsets in text_blocks(batch.column("text")):
-                    keep[first + block_matches(data, offsets, shared.value, rule)[:, 0]] = False
+                    row, item, _ = block_matches(data, offsets, shared.value, rule).T
+                    keep[first + (row if short_items else row[~shared.value.short[item]])] = False
                 yield batch.filter(pa.array(keep))
 
         docs = docs.mapInArrow(clean, docs.schema)

@@ -34,7 +34,7 @@ _DATES = "|".join(
 )
 #: Java patterns by kind of value, in the order in which they are tried.
 FORMATS = {
-    "email": r"(?<![A-Za-z0-9])[A-Za-z0-9][\w.+%-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9])[A-Za-z0-9][\w.+%-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,126}[A-Za-z]{2,}",
     "phone": r"(?<!\w)(?<!\d\.)(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]|\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?)\d{4}(?!\d)",
     "foreign_phone": r"(?<!\w)\+[2-9](?:(?:[ .-]|\) ?| ?\()?\d){7,14}(?!\d)",
     "ip": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
@@ -201,36 +201,41 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Permute the days; the order of the parts and the sign between them stay.
+    """Permute the days; the order of the parts, their leading zeros and the sign between them stay.
 
     Before a year, dots mean day first and other signs month first, if that
-    gives a date.  Dates in the other order have a day over 12, and so do their
-    pseudonyms, or they could be read as another date's.
+    gives a date.  Dates in the other order have a day over 12.  All days over 12
+    are permuted among themselves, so a date has one pseudonym in every order.
     """
     first_day = F.lit(FIRST_DAY).cast("date")
 
     def moved(day: Column) -> Column:
         return F.date_add(first_day, permute_number(F.datediff(day, first_day), DAY_HALVES, key, "date").cast("int"))
 
-    def moved_late(day: Column) -> Column:
+    def moved_alike(day: Column) -> Column:
         # Two fifths of all days are up to the 12th, so a few steps are enough.
+        late = F.dayofmonth(day) > 12
         return F.aggregate(
-            F.sequence(F.lit(1), F.lit(64)), moved(day), lambda d, _: F.when(F.dayofmonth(d) > 12, d).otherwise(moved(d))
+            F.sequence(F.lit(1), F.lit(64)), moved(day), lambda d, _: F.when((F.dayofmonth(d) > 12) == late, d).otherwise(moved(d))
         )
 
-    def written(order: str, move: Callable[[Column], Column]) -> Column:
+    short = F.length(value) < 10
+
+    def written(order: str) -> Column:
         two_digits = re.sub(r"\b([dM])\b", r"\1\1", order)
-        return _once(F.try_to_date(value, order), lambda day: F.when(day.isNotNull(), F.date_format(move(day), two_digits)))
 
-    choices = []
+        def write(day: Column) -> Column:
+            new = F.date_format(day, two_digits)
+            return F.when(short, F.date_format(day, order)).otherwise(new) if order != two_digits else new
+
+        return _once(F.try_to_date(value, order), lambda day: F.when(day.isNotNull(), _once(moved_alike(day), write)))
+
+    result = value
     for sign in "-/.":
         day_first, month_first = f"d{sign}M{sign}yyyy", f"M{sign}d{sign}yyyy"
-        usual, other = (day_first, month_first) if sign == "." else (month_first, day_first)
-        choices.append((rf"^\d{{4}}[{sign}]", [(f"yyyy{sign}MM{sign}dd", moved)]))
-        choices.append((rf"^\d\d?[{sign}]", [(usual, moved), (other, moved_late)]))
-    result = value
-    for pattern, orders in choices:
-        result = F.when(value.rlike(pattern), F.coalesce(*(written(*o) for o in orders), value)).otherwise(result)
+        orders = [day_first, month_first] if sign == "." else [month_first, day_first]
+        result = F.when(value.rlike(rf"^\d{{4}}[{sign}]"), F.coalesce(written(f"yyyy{sign}MM{sign}dd"), value)).otherwise(result)
+        result = F.when(value.rlike(rf"^\d\d?[{sign}]"), F.coalesce(*map(written, orders), value)).otherwise(result)
     return result
 
 

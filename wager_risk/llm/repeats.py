@@ -233,7 +233,7 @@ def _by_document(spans: DataFrame, *columns: str) -> DataFrame:
 
 
 def _spread_windows(phrases: list[tuple], least: int) -> pa.RecordBatch:
-    """Windows of phrases, each under its own hash.
+    """Windows of phrases as phrases of their own, each under its own hash instead of the trigger.
 
     Of windows that are equal here only the earliest document's are compared
     with others.  The rest are repeats already and have a ``stop``.
@@ -243,20 +243,26 @@ def _spread_windows(phrases: list[tuple], least: int) -> pa.RecordBatch:
     windows = size - least + 1
     of = np.repeat(np.arange(len(size)), windows)
     place = np.arange(len(of)) - np.repeat(np.cumsum(windows) - windows, windows)
-    key = SpanHasher(np.frombuffer(b"".join(text), np.uint8)).windows(least)[(np.cumsum(size) - size)[of] + place]
+    data = np.frombuffer(b"".join(text), np.uint8)
+    at = (np.cumsum(size) - size)[of] + place
+    key, content = SpanHasher(data).windows(least)[at], np.lib.stride_tricks.sliding_window_view(data, least)
     doc = np.array(doc, np.int64)[of]
     start = (np.array(start)[of] + place).astype(np.int32)
     order = np.lexsort((doc, key))
     new = np.ones(len(order), bool)
     new[1:] = key[order][1:] != key[order][:-1]
+    same = np.flatnonzero(~new)
+    new[same[(content[at[order[same]]] != content[at[order[same - 1]]]).any(axis=1)]] = True
     later = np.zeros(len(order), bool)
     later[order] = doc[order] > doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
     # Repeats are dealt out by place, as one window can have very many.
     key = np.where(later, key + start.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + doc.view(np.uint64), key)
+    stops = np.concatenate([[0], np.cumsum(np.where(later, 0, least))]).astype(np.int32)
+    phrase = pa.Array.from_buffers(pa.binary(), len(of), [None, pa.py_buffer(stops), pa.py_buffer(content[at[~later]].tobytes())])
     return pa.RecordBatch.from_arrays(
         [
             pa.array(doc), pa.array(np.array(tag, np.int32)[of]), pa.array(start),
-            pa.array((start + least).astype(np.int32), mask=~later), pa.array(key.view(np.int64)), pa.nulls(len(of), pa.binary()),
+            pa.array((start + least).astype(np.int32), mask=~later), pa.array(key.view(np.int64)), phrase,
         ],
         ["doc_id", "tag", "start", "stop", "trigger", "phrase"],
     )
@@ -294,24 +300,9 @@ def _sort_suffixes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa
     """Find windows that a phrase shares with one of an earlier document; rows come sorted by trigger and document.
 
     Phrases are taken some tens of thousands at a time, cut between triggers.
-    Rows without a phrase are single windows, known by their hash: all but the
-    first document's are repeats, so none have to be gathered.
+    Rows with a ``stop`` are repeats already.
     """
     spans = ["doc_id", "tag", "start", "stop"]
-    last, earliest = None, None
-
-    def single(windows: pa.RecordBatch) -> pa.RecordBatch:
-        nonlocal last, earliest
-        key, doc = windows.column("trigger").to_numpy(), windows.column("doc_id").to_numpy()
-        new = np.r_[True, key[1:] != key[:-1]]
-        first = doc[np.flatnonzero(new)]
-        if key[0] == last:
-            first[0] = earliest
-        own = first[np.cumsum(new) - 1]
-        last, earliest = key[-1], own[-1]
-        hit = windows.filter(pa.array(doc > own))
-        stop = pa.array(hit.column("start").to_numpy() + np.int32(least))
-        return pa.RecordBatch.from_arrays([*(hit.column(c) for c in spans[:3]), stop], spans)
 
     def sort(rows: pa.Table) -> pa.RecordBatch:
         rows = rows.combine_chunks()
@@ -350,10 +341,6 @@ def _sort_suffixes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa
     for batch in batches:
         yield batch.filter(batch.column("stop").is_valid()).select(spans)
         batch = batch.filter(batch.column("stop").is_null())
-        windows = batch.filter(batch.column("phrase").is_null())
-        if len(windows):
-            yield single(windows)
-        batch = batch.filter(batch.column("phrase").is_valid())
         if not len(batch):
             continue
         trigger = batch.column("trigger").to_numpy()
@@ -413,7 +400,7 @@ def remove_repeats(
     buckets = max(1, math.ceil(total / BUCKET_TEXT_BYTES))
 
     schema = f"{_FOUND}, phrases binary"
-    spread = F.coalesce(F.col("bucket"), F.col("doc_id").cast("int"))
+    spread = F.coalesce(F.col("bucket").cast("long"), F.col("doc_id"))
     found = store.write_version(
         named.mapInArrow(lambda b: _parse_batches(b, buckets, least), schema)
         .repartition(spread)

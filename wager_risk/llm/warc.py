@@ -27,20 +27,49 @@ SCHEMA = (
     "record_date string, source_payload_digest string, content_type string, block_digest string, content_length long, block string"
 )
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.S | re.I)
+_HIDDEN = re.compile(r"<!--|<(script|style|noscript|template|head)\b", re.I)
+_ENDS = {None: re.compile("-->")} | {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "noscript", "template", "head")}
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|nav|header|footer|blockquote|pre|title)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
+_TITLE, _TITLE_END = re.compile(r"<title\b[^>]*>", re.I), re.compile("</title", re.I)
 _CHUNK = re.compile(rb"([0-9A-Fa-f]{1,8})[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
 
 
+def _visible(page: str) -> str:
+    """The page without comments, scripts and the like; those that never end stay."""
+    parts, at, look, endless = [], 0, 0, set()
+    while found := _HIDDEN.search(page, look):
+        kind = found[1] and found[1].lower()
+        end = None if kind in endless else _ENDS[kind].search(page, found.end())
+        if end:
+            parts.append(page[at : found.start()])
+            at = look = end.end()
+        else:
+            endless.add(kind)
+            look = found.end()
+    return " ".join([*parts, page[at:]])
+
+
+def _until_last_tag(page: str) -> int:
+    """Where the last tag ends; looking for tags behind it would search to the end of the page each time."""
+    return page.rfind(">") + 1
+
+
 def plain_text(page: str) -> str:
     """Visible text of an HTML page, one line for each block element."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
+    page = _visible(page)
+    end = _until_last_tag(page)
+    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", page[:end])) + page[end:])
     return "\n".join(line for line in (" ".join(line.split()) for line in text.split("\n")) if line)
 
 
+def _title(page: str) -> str | None:
+    begin = _TITLE.search(page, 0, _until_last_tag(page))
+    end = begin and _TITLE_END.search(page, begin.end())
+    return " ".join(html.unescape(page[begin.end() : end.start()]).split()) if end else None
+
+
 def parse_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     """Status line, headers and body of an HTTP response; lines that aren't headers are skipped."""
     head, _, body = block.partition(b"\r\n\r\n")
@@ -122,10 +151,10 @@ def derive(response: dict) -> Iterator[dict]:
             "content_type": content_type, "block": data.decode(), "block_digest": digest(data), "content_length": len(data),
         }
 
-    title = _TITLE.search(page) if page else None
+    title = _title(page) if page else None
     fields = [("http-status", status), *((f"http-header-{name.lower()}", value) for name, value in headers)]
-    if title:
-        fields.append(("title", " ".join(html.unescape(title[1]).split())))
+    if title is not None:
+        fields.append(("title", title))
     yield record("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in fields), None)
     if page is not None:
         yield record("conversion", "text/plain; charset=utf-8", plain_text(page), _derived_id(source, "metadata"))
