@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wager_risk.llm import decontamination, jaccard_join, language, mixing, pseudonyms, quality, repeats, sharding, token_files
+from wager_risk.llm.arrays import text_blocks
 from wager_risk.sources.store import TableStore
 
 SCHEMA = "doc_id long, text string, lang string, source string, ids string, shard string"
@@ -37,6 +40,20 @@ def test_token_files_round_trip(spark, tmp_path):
     assert got == expected
 
 
+def test_words_and_marks():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, encoder, rnd = Tokenizer.from_file(path), token_files.WordEncoder(path), random.Random(8)
+    # Made-up strings of characters that meet at the edges of words.
+    texts = ["".join(rnd.choices("aB1é'.,#)(<=!- \n\u00a0\u0338\u0301\U0001f600", k=rnd.randint(0, 30))) for _ in range(4000)]
+    texts += ["it's IT'S. we'll,'re", "3.5, x., 's. O'#", "", "a", "."]
+    for first, end, data, offsets in text_blocks(pa.array(texts), 5000):
+        ids, at = encoder.encode(data, offsets)
+        for text, a, b in zip(texts[first:end], at[:-1], at[1:]):
+            assert ids[a:b].tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, token_files.END_ID], text
+
+
 def test_tables_without_rows(spark, store, tmp_path):
     docs = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([(1, "some words that make up an item")], "item_id long, text string")

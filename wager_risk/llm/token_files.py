@@ -9,7 +9,6 @@ counts without the tokens.  Rows are in ascending document order across files.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -18,10 +17,10 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wager_risk.llm.arrays import SPACE, text_blocks
 from wager_risk.llm.tables import read_table
 from wager_risk.sources.store import TableStore, namespace
 
@@ -37,8 +36,13 @@ FILE_SETTINGS = {
 SCHEMA = "doc_id long, ids array<int>, n_tokens long, file int, start_in_file long"
 
 
-#: A full stop or comma between a letter and white space or the end.
-_MARK = re.compile(rb"(?<=[a-z])([.,])(?=[ \n]|\Z)")
+#: Text that is encoded in one piece.
+PIECE_BYTES = 4 << 20
+#: A-Z as a-z, letters and digits, and the marks that never belong to the word before them.
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_WORD = np.array([chr(c).isalnum() and c < 128 for c in range(256)])
+_MARK = np.array([33 <= c < 127 and not chr(c).isalnum() and chr(c) != "'" for c in range(256)])
 
 
 class _Places(dict):
@@ -54,8 +58,8 @@ class WordEncoder:
     """Encodes texts word by word and remembers the words' ids.
 
     For tokenizers that fold case, drop white space and never join across it,
-    the ids of a text are those of its words in a row.  A full stop or comma
-    after a letter is a word of its own to them, so it is one here too.
+    the ids of a text are those of its words in a row.  A mark after a letter or
+    digit begins a word of its own to them, so it does here too.
     ``most_words`` bounds the memory, which keeps the words met first: the
     frequent ones.
     """
@@ -79,29 +83,35 @@ class WordEncoder:
         self.ids = self.ids[: self.stops[-1]]
 
     @staticmethod
-    def _split(text: str | None) -> list[bytes]:
-        data = (text or "").encode("utf-8", "replace")
-        # Special tokens, such as <|endoftext|>, count in lower case only.
-        return data.split() if b"<|" in data else _MARK.sub(rb" \1", data.lower()).split()
+    def _split(data: np.ndarray, offsets: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+        """The words of a block of texts in a row, and how many each text has."""
+        cut = np.zeros(len(data) + 1, bool)
+        cut[offsets] = True
+        if b"<|" not in data.tobytes():  # special tokens, such as <|endoftext|>, count in lower case only
+            data = _LOWER[data]
+            cut[1:-1] |= _WORD[data[:-1]] & _MARK[data[1:]]
+        cut, space = cut[:-1], SPACE[data]
+        begins = ~space & (cut | np.concatenate([[True], space[:-1]]))[: len(data)]
+        counts = np.diff(np.concatenate([[0], np.cumsum(begins)])[offsets])
+        return np.insert(data, np.flatnonzero(cut), 32).tobytes().split(), counts
 
     def _learn(self, new: list[bytes]) -> None:
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in encoded for i in ids), np.int32, lengths.sum())])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.int32, lengths.sum())])
         self.stops = np.concatenate([self.stops, self.stops[-1] + np.cumsum(lengths)])
 
-    def encode(self, texts: list[str | None], end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, each with ``end_id`` after it, and where each starts."""
+    def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a block of texts in a row, each with ``end_id`` after it, and where each starts."""
         self._forget_last()
         known = len(self.places)
-        split = [self._split(text) for text in texts]
-        counts = np.fromiter(map(len, split), np.int64, len(split))
-        place = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, counts.sum())
+        words, counts = self._split(data, offsets)
+        place = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
         if len(self.places) > known:
             self._learn(list(islice(reversed(self.places), len(self.places) - known))[::-1])
         start, length = self.stops[place], np.diff(self.stops)[place]
         before = np.concatenate([[0], np.cumsum(length)])
-        text_start = before[np.concatenate([[0], np.cumsum(counts)])] + np.arange(len(texts) + 1)
+        text_start = before[np.concatenate([[0], np.cumsum(counts)])] + np.arange(len(offsets))
         out = np.full(text_start[-1], end_id, np.int32)
         inside = np.ones(len(out), bool)
         inside[text_start[1:] - 1] = False
@@ -115,16 +125,6 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def _slices(batch: pa.RecordBatch, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
-    first = 0
-    while first < len(batch):
-        done = size[first - 1] if first else 0
-        end = max(first + 1, int(np.searchsorted(size, done + most_bytes)))
-        yield batch.slice(first, end - first)
-        first = end
-
-
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Token ids of every row of ``docs`` in ascending ``doc_id`` order.
 
@@ -138,8 +138,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
         encoder, file, start = _encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for part in _slices(batch):
-                ids, at = encoder.encode(part.column("text").to_pylist())
+            for first, end, data, offsets in text_blocks(batch.column("text"), PIECE_BYTES):
+                part = batch.slice(first, end - first)
+                ids, at = encoder.encode(data, offsets)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
