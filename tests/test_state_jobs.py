@@ -17,7 +17,7 @@ from wager_risk.plans import scoring_jobs, state_jobs
 from wager_risk.plans.context import Inputs
 from wager_risk.sources.store import TableStore
 from wager_risk.streaming.ingest import read_clean_bets, run_bet_ingest
-from wager_risk.streaming.rescoring import ScoreState, run_rescoring
+from wager_risk.streaming.rescoring import PlayerTable, ScoreState, run_rescoring
 
 
 def _rows(df, *cols):
@@ -182,7 +182,12 @@ def test_rescoring_counts_each_bet_once(spark):
     ]
     dim = staging.distinct_players(staging.clean_players(players(spark, [("PLR_0000_MA", "MA"), ("PLR_0001_MA", "MA"), ("PLR_0002_NJ", "NJ")])))
     assessment = features.assessment_composite(dim, staging.clean_assessments(assessments(spark, [])), AS_OF)
+    unfinished = spark.createDataFrame([("PLR_0000_MA", 0.9, 1)], "player_id string, composite_risk_score double, version int")
     for wave in (rows[:25], rows):
+        # A stop in the middle of a write leaves files without their end mark.
+        left = TableStore(spark, f"{root}/state").next_version_path("scores")
+        unfinished.write.parquet(left)
+        os.remove(f"{left}/_SUCCESS")
         bets(spark, wave).repartition(2).write.mode("append").parquet(landing)
         state = ScoreState(spark, f"{root}/state", dim, assessment, AS_OF, buckets=4)
         run_rescoring(spark, landing, state, ckpt)
@@ -192,17 +197,43 @@ def test_rescoring_counts_each_bet_once(spark):
     assert got == _rows(batch, *COMPONENTS, "player_id", "risk_category") and len(got) == 3
 
 
+def test_current_rows_survive_merging(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    expected = {}
+    for n in range(9):
+        rows = {f"P{n % 4}": n, f"P{n % 3}": -n}
+        PlayerTable(store, "scores", merge_after=3).upsert(spark.createDataFrame(list(rows.items()), "player_id string, score long"))
+        expected |= rows
+        table = PlayerTable(store, "scores", merge_after=3)
+        assert {r.player_id: r.score for r in table.read().collect()} == expected and len(table._paths()) <= 3
+
+
 def test_analyst_sql_reads_the_given_views_only(spark, sf0001):
     from wager_risk.sources.sinks import analyst_query
 
     # made-up account for the test
     view = {"accounts": spark.createDataFrame([("P1", "a@mail.example.org")], "player_id string, email string")}
     path = f"{sf0001}/player_accounts.parquet"
-    for sql in (f"SELECT * FROM parquet.`{path}`", "SELECT * FROM other", f"SELECT 1 WHERE EXISTS (SELECT 1 FROM parquet.`{path}`)"):
-        with pytest.raises(ValueError, match="unknown table"):
+    spark.range(3).createOrReplaceTempView("other")
+    for sql in (
+        f"SELECT * FROM parquet.`{path}`",
+        "SELECT * FROM other",
+        f"SELECT 1 WHERE EXISTS (SELECT 1 FROM parquet.`{path}`)",
+        "SELECT * FROM other, (WITH other AS (SELECT 1 AS x) SELECT x FROM other)",
+        "SELECT reflect('java.lang.System', 'getProperty', 'user.home') FROM accounts",
+        "SELECT (SELECT max(java_method('java.lang.System', 'getProperty', 'user.home')))",
+        "SELECT input_file_name() FROM accounts",
+        "SELECT * FROM range(5)",
+    ):
+        with pytest.raises(ValueError, match="query rejected: (reads|calls) "):
             analyst_query(spark, view, sql)
-    rows = analyst_query(spark, view, "WITH a AS (SELECT * FROM accounts) SELECT * FROM a;").collect()
-    assert [r.asDict() for r in rows] == [{"player_id": "P1"}]
+    for sql in (
+        "WITH a AS (SELECT * FROM accounts) SELECT * FROM a;",
+        "WITH other AS (SELECT * FROM accounts) SELECT * FROM other",
+        "SELECT a.player_id FROM accounts a JOIN accounts b USING (player_id) WHERE length(a.player_id) BETWEEN 1 AND 3",
+        "SELECT player_id FROM (SELECT *, row_number() OVER (ORDER BY player_id) AS n FROM accounts) WHERE n IN (SELECT count(*) FROM accounts)",
+    ):
+        assert [r.asDict() for r in analyst_query(spark, view, sql).collect()] == [{"player_id": "P1"}]
 
 
 def test_flagship_writes_feature_tables(spark, sf0001):

@@ -6,8 +6,9 @@ import collections
 import datetime as dt
 import tempfile
 
-from rows import AS_OF
+from rows import AS_OF, assessments, bets
 
+from wager_risk.operators import follow_up, staging
 from wager_risk.plans import cycle_jobs, workflow_jobs
 from wager_risk.plans.context import Inputs
 from wager_risk.sources.store import TableStore
@@ -83,3 +84,11 @@ def test_follow_up_scores_equal_scoring_runs(spark, sf001):
             after = inp.scores(due).where(f"player_id = '{case.player_id}'").first()
             assert (row.score_after, row.category_after) == (after.composite_risk_score, after.risk_category)
             assert abs(row.temporal_risk_change - (after.temporal_risk_score - before.temporal_risk_score)) < 1e-6
+
+
+def test_scores_on_dates_keep_ids_whole(spark):
+    # made-up ids
+    ids = ["PLR_0001_MA", "a@b@c", "@", ""]
+    requests = spark.createDataFrame([(i, dt.date(2026, 12, 1)) for i in ids], "player_id string, scored_on date")
+    got = follow_up.scores_on_dates(staging.clean_bets(bets(spark, [])), staging.clean_assessments(assessments(spark, [])), requests).collect()
+    assert sorted((r.player_id, r.scored_on) for r in got) == sorted((i, dt.date(2026, 12, 1)) for i in ids)

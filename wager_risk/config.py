@@ -181,54 +181,3 @@ class RunSettings:
     # active player so that it does not land in a single window task.
     segment_seconds: int = 6 * 3600
     extra: dict = field(default_factory=dict)
-
-
-# What the analyst should do about a case: inform the player always, act by
-# category, and do what the player's state expects.
-BASE_RECOMMENDATION = "Tell the player where to find gambling support"
-RECOMMENDATIONS_BY_CATEGORY: dict[str, tuple[str, ...]] = {
-    "CRITICAL": (
-        "Open the case today, before any other",
-        "Propose a break from play",
-        "Have a second analyst decide on account restrictions",
-    ),
-    "HIGH": (
-        "Contact the player by tomorrow",
-        "Propose caps on stakes, deposits or session length",
-    ),
-    "MEDIUM": ("Look at the account again next week",),
-    "LOW": ("Leave the account as it is",),
-}
-RECOMMENDATION_BY_STATE: dict[str, str] = {
-    "NJ": "If repeated flags are confirmed, suspend play for a day and inform the regulator",
-    "PA": "If repeated reversals are confirmed, suspend play for three days and name a counselling service",
-    "MA": "If the unusual stake is confirmed, record who reviewed it",
-}
-# Which state rule a case is still to be checked against.
-REGULATORY_NOTES: dict[str, str] = {
-    "MA": "Compare the largest stake with the player's average (Massachusetts).",
-    "NJ": "Count the high-risk flags of the past month (New Jersey).",
-    "PA": "Count the lifted self-exclusions of the past half year (Pennsylvania).",
-}
-REGULATORY_NOTE_FALLBACK = "No state rule applies."
-
-# Choices on an analyst's form: some for every case, some by category, and one
-# for the state where its rule has fired.
-BASE_ACTION_OPTIONS = (
-    BASE_RECOMMENDATION,
-    "Set caps with the player",
-    "Start a break from play",
-    "Start self-exclusion",
-    "Close without action",
-)
-ACTION_OPTIONS_BY_CATEGORY: dict[str, tuple[str, ...]] = {
-    "CRITICAL": ("Pass to a second analyst", "Restrict the account"),
-    "HIGH": ("Write to the player", "Check the account every day"),
-    "MEDIUM": ("Check the account next week",),
-    "LOW": ("Check the account at the next scoring run",),
-}
-TRIGGER_ACTION_BY_STATE: dict[str, str] = {
-    "NJ": "Suspend play for a day and inform the regulator",
-    "PA": "Suspend play for three days and name a counselling service",
-    "MA": "Record the review of the unusual stake",
-}

@@ -8,32 +8,15 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wager_risk.config import (
-    ACTION_OPTIONS_BY_CATEGORY,
-    BASE_ACTION_OPTIONS,
-    BASE_RECOMMENDATION,
-    CATEGORIES,
-    RECOMMENDATION_BY_STATE,
-    RECOMMENDATIONS_BY_CATEGORY,
-    REGULATORY_NOTE_FALLBACK,
-    REGULATORY_NOTES,
-    TRIGGER_ACTION_BY_STATE,
-)
+from wager_risk.config import CATEGORIES
 from wager_risk.functions.columns import safe_ratio, ts_lit
 from wager_risk.functions.sequence import with_position
 from wager_risk.operators.queue import QUEUE_COLUMNS, case_id
+from wager_risk.policy import DEFAULT_POLICY, CasePolicy, applicable
 
 STATUS_COLUMNS = ("case_id", "player_id", "analyst_id", "status", "started_at", "submitted_at", "updated_at")
 
 
-def _map(d: dict) -> Column:
-    return F.create_map(*[x for k, v in d.items() for x in (F.lit(k), F.lit(v))])
-
-
-def _array_map(d: dict[str, tuple[str, ...]]) -> Column:
-    return F.create_map(*[x for k, v in d.items() for x in (F.lit(k), F.array(*[F.lit(s) for s in v]))])
-
-
 # -- status folding --------------------------------------------------------------
 
 def fold_case_events(events: DataFrame) -> DataFrame:
@@ -253,62 +236,43 @@ def latest_per_player(notes: DataFrame, nudges: DataFrame, assessments: DataFram
 
 # -- actions ---------------------------------------------------------------------
 
-def recommended_actions_column(category: Column, state: Column) -> Column:
-    """Ordered actions: the base action, the category's actions (LOW's for any
-    other value), then the state's referral when the state is known."""
-    by_cat = _array_map(RECOMMENDATIONS_BY_CATEGORY)
-    cat_actions = F.coalesce(F.try_element_at(by_cat, category), F.array(*[F.lit(s) for s in RECOMMENDATIONS_BY_CATEGORY["LOW"]]))
-    state_action = F.try_element_at(_map(RECOMMENDATION_BY_STATE), state)
-    tail = F.when(state_action.isNotNull(), F.array(state_action)).otherwise(F.array().cast("array<string>"))
-    return F.concat(F.array(F.lit(BASE_RECOMMENDATION)), cat_actions, tail)
+def regulatory_note(policy: CasePolicy, category: Column, state: Column) -> Column:
+    return F.array_join(applicable(policy.notes, category, state), "; ")
 
 
-def regulatory_note_column(state: Column) -> Column:
-    return F.coalesce(F.try_element_at(_map(REGULATORY_NOTES), state), F.lit(REGULATORY_NOTE_FALLBACK))
-
-
-def recommended_actions(cases: DataFrame) -> DataFrame:
-    """Actions and regulatory note of each case (needs risk_category and
-    state_jurisdiction)."""
+def recommended_actions(cases: DataFrame, policy: CasePolicy = DEFAULT_POLICY) -> DataFrame:
+    """The policy's recommendations and note for each case, by category and state
+    (``risk_category``, ``state_jurisdiction``); without any, an empty list and text."""
+    category, state = F.col("risk_category"), F.col("state_jurisdiction")
     return cases.select(
         case_id(F.col("player_id")).alias("case_id"),
         "player_id",
         "risk_category",
         "state_jurisdiction",
-        recommended_actions_column(F.col("risk_category"), F.col("state_jurisdiction")).alias("actions"),
-        regulatory_note_column(F.col("state_jurisdiction")).alias("regulatory_note"),
-    )
-
-
-def action_options(cases: DataFrame, trigger_results: DataFrame) -> DataFrame:
-    """Distinct action options per case: five base actions, the category's
-    actions (HIGH's when the category is missing), and a state's referral
-    only where that state's trigger fired for the player."""
-    fired = (
-        trigger_results.where(F.col("triggered"))
-        .select("player_id", F.try_element_at(_map(TRIGGER_ACTION_BY_STATE), F.col("state")).alias("_ta"))
-        .where(F.col("_ta").isNotNull())
-        .groupBy("player_id")
-        # at most one referral per state, so the set holds at most three values
-        .agg(F.array_sort(F.collect_set("_ta")).alias("_trig"))
-    )
-    cat = F.coalesce(F.col("risk_category"), F.lit("HIGH"))
-    cat_actions = F.coalesce(F.try_element_at(_array_map(ACTION_OPTIONS_BY_CATEGORY), cat), F.array().cast("array<string>"))
-    opts = F.array_distinct(
-        F.concat(
-            F.array(*[F.lit(s) for s in BASE_ACTION_OPTIONS]),
-            cat_actions,
-            F.coalesce(F.col("_trig"), F.array().cast("array<string>")),
-        )
+        applicable(policy.recommendations, category, state).alias("actions"),
+        regulatory_note(policy, category, state).alias("regulatory_note"),
     )
+
+
+def action_options(cases: DataFrame, trigger_results: DataFrame, policy: CasePolicy = DEFAULT_POLICY) -> DataFrame:
+    """What an analyst can choose for each case; a case without a category has the
+    options of HIGH, and a state's own options need its trigger to have fired."""
+    # At most one trigger per state, so the list holds a few values.
+    fired = trigger_results.where("triggered").groupBy("player_id").agg(F.collect_set("state").alias("fired"))
+    category = F.coalesce("risk_category", F.lit("HIGH"))
     return cases.join(fired, "player_id", "left").select(
-        case_id(F.col("player_id")).alias("case_id"), "player_id", "risk_category", opts.alias("action_options")
+        case_id(F.col("player_id")).alias("case_id"),
+        "player_id",
+        "risk_category",
+        applicable(policy.options, category, F.lit(None).cast("string"), F.col("fired")).alias("action_options"),
     )
 
 
 # -- case details, files and audit -----------------------------------------------
 
-def case_details(scores: DataFrame, player_dim: DataFrame, activity: DataFrame) -> DataFrame:
+def case_details(
+    scores: DataFrame, player_dim: DataFrame, activity: DataFrame, policy: CasePolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Per scored player: case id, score, state, an evidence record (7-day
     count and total stake plus the five components), recommended actions and
     regulatory note."""
@@ -328,8 +292,8 @@ def case_details(scores: DataFrame, player_dim: DataFrame, activity: DataFrame)
         F.col("calculated_at").alias("score_calculated_at"),
         "state_jurisdiction",
         evidence.alias("evidence"),
-        regulatory_note_column(F.col("state_jurisdiction")).alias("regulatory_note"),
-        recommended_actions_column(F.col("risk_category"), F.col("state_jurisdiction")).alias("analyst_actions"),
+        regulatory_note(policy, F.col("risk_category"), F.col("state_jurisdiction")).alias("regulatory_note"),
+        applicable(policy.recommendations, F.col("risk_category"), F.col("state_jurisdiction")).alias("analyst_actions"),
     )
 
 

@@ -37,7 +37,7 @@ def scores_on_dates(
     requests end at the same instant.  One scoring plan then serves any number
     of dates.
     """
-    key = F.concat_ws("@", "player_id", "scored_on")
+    key = F.concat_ws("@", F.unix_date("scored_on"), "player_id")  # the id can hold any character
     wanted = requests.select("player_id", "scored_on").distinct()
     days = F.datediff(F.lit(DEFAULT_AS_OF.date()), F.col("scored_on"))
     end = F.col("scored_on").cast("timestamp_ntz")
@@ -63,8 +63,8 @@ def scores_on_dates(
         cfg,
     )
     return scores.drop("calculated_at").select(
-        F.substring_index("player_id", "@", 1).alias("player_id"),
-        F.substring_index("player_id", "@", -1).cast("date").alias("scored_on"),
+        F.expr("substring(player_id, instr(player_id, '@') + 1)").alias("player_id"),
+        F.date_from_unix_date(F.substring_index("player_id", "@", 1).cast("int")).alias("scored_on"),
         *[c for c in scores.columns if c not in ("player_id", "calculated_at")],
     )
 

@@ -8,9 +8,12 @@ Each micro-batch (``foreachBatch``):
 2. recomputes the loss-chasing and market-drift features and the scores of
    the players it touched, from all stored bets of those players (only the
    touched buckets are read);
-3. upserts features and scores into bucket-partitioned state tables,
-   rewriting only the touched buckets (dynamic partition overwrite from a
-   staged copy, never reading and overwriting one folder at once).
+3. appends these rows to the log of each state table, as one new version.
+
+A player's current row is the one of the latest version.  Versions that a stop
+left unfinished don't count, and the stream replays their micro-batch.  After
+``MERGE_AFTER`` versions the current rows are written as one, so neither the
+rows nor the files of a table grow with the number of micro-batches.
 
 The state starts from an initial scoring of every player with no bets, so
 after the stream is drained the score table equals a batch scoring run over
@@ -30,9 +33,42 @@ from pyspark.sql.streaming import StreamingQuery
 from wager_risk.config import RunSettings, ScoringConfig
 from wager_risk.operators import features, scoring
 from wager_risk.operators.staging import CLEAN_BET_COLUMNS, clean_bets
+from wager_risk.sources.store import TableStore
 from wager_risk.streaming.ingest import bet_stream
 
 BUCKET = "bucket"
+MERGE_AFTER = 20
+
+
+class PlayerTable:
+    """One current row per player, kept as a log of changes."""
+
+    def __init__(self, store: TableStore, name: str, merge_after: int = MERGE_AFTER):
+        self.store, self.name, self.merge_after = store, name, merge_after
+        self.merged = f"{name}_merged"
+
+    def _paths(self) -> list[str]:
+        """The latest merged version and the changes since, which it is numbered after."""
+        merged = self.store.versions(self.merged)[-1:]
+        changes = [v for v in self.store.versions(self.name) if not merged or v > merged[0]]
+        return [self.store.version_path(self.merged, v) for v in merged] + [self.store.version_path(self.name, v) for v in changes]
+
+    def exists(self) -> bool:
+        return bool(self._paths())
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Make ``rows`` the current ones of their players."""
+        version = (self.store.versions(self.name) or [0])[-1] + 1
+        self.store.write_version(rows.withColumn("version", F.lit(version)), self.name)
+        if len(self._paths()) > self.merge_after:
+            latest = self.store.versions(self.name)[-1]
+            self.read(keep_version=True).write.mode("errorifexists").parquet(self.store.version_path(self.merged, latest))
+
+    def read(self, keep_version: bool = False) -> DataFrame:
+        rows = self.store.spark.read.parquet(*self._paths())
+        columns = [c for c in rows.columns if c not in ("player_id", "version")]
+        current = rows.groupBy("player_id").agg(F.max_by(F.struct("version", *columns), "version").alias("row"))
+        return current.select("player_id", *(["row.version"] if keep_version else []), *(f"row.{c}" for c in columns))
 
 
 def bucket_of(player: str = "player_id", buckets: int = 64):
@@ -65,43 +101,19 @@ class ScoreState:
     def path(self, name: str) -> str:
         return f"{self.dir}/{name}"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    def table(self, name: str) -> PlayerTable:
+        return PlayerTable(TableStore(self.spark, self.dir), name)
 
     def initialize(self) -> None:
         """Score every player as if no bets had arrived (once per state folder)."""
-        if self._exists(self.path("scores")):
+        if self.table("scores").exists():
             return
         empty = self.spark.createDataFrame([], "player_id string, bet_after_loss_ratio double, bet_escalation_ratio double")
         empty_drift = self.spark.createDataFrame(
             [], "player_id string, sport_diversity_ratio double, tier_drop_pct double, abnormal_hours_pct double"
         )
         scores = scoring.risk_scores(self.player_dim, empty, empty_drift, self.assessment, self.as_of, self.cfg)
-        scores.withColumn(BUCKET, bucket_of(buckets=self.buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(
-            self.path("scores")
-        )
-
-    def _upsert(self, name: str, updates: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        """Replace the touched players' rows of table ``name`` (touched buckets only)."""
-        target = self.path(name)
-        staged_path = self.path(f"_staged/{name}/batch_id={batch_id}")
-        buckets = touched.select(BUCKET).distinct()
-        if self._exists(target):
-            current = self.spark.read.schema(updates.schema).parquet(target).join(F.broadcast(buckets), BUCKET, "left_semi")
-            kept = current.join(touched.select("player_id"), "player_id", "left_anti")
-            rows = updates.unionByName(kept, allowMissingColumns=True)
-        else:
-            rows = updates
-        rows.write.mode("overwrite").partitionBy(BUCKET).parquet(staged_path)
-        staged = self.spark.read.schema(rows.schema).parquet(staged_path)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(target)
-        )
+        self.table("scores").upsert(scores)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store a micro-batch of accepted bets and rescore the players it touched."""
@@ -125,13 +137,11 @@ class ScoreState:
         drift = features.market_drift(history, self.as_of, self.cfg)
         players = self.player_dim.join(touched.select("player_id"), "player_id", "left_semi")
         scores = scoring.risk_scores(players, loss, drift, self.assessment, self.as_of, self.cfg)
-        with_bucket = [F.col("*"), bucket_of(buckets=self.buckets).alias(BUCKET)]
-        self._upsert("loss_chasing", loss.select(*with_bucket), touched, batch_id)
-        self._upsert("market_drift", drift.select(*with_bucket), touched, batch_id)
-        self._upsert("scores", scores.select(*with_bucket), touched.join(players.select("player_id"), "player_id"), batch_id)
+        for name, rows in (("loss_chasing", loss), ("market_drift", drift), ("scores", scores)):
+            self.table(name).upsert(rows)
 
     def scores(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("scores")).drop(BUCKET)
+        return self.table("scores").read()
 
 
 def run_rescoring(
