@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wager_risk.functions.ranking import exact_median, global_rank
-from wager_risk.functions.sequence import with_position, with_previous, with_run_length
+from wager_risk.functions.sequence import sums_after, with_position, with_previous, with_run_length
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +25,7 @@ def seq(spark):
         key = "HOT" if rnd.random() < 0.34 else f"K{rnd.randint(0, 40)}"
         ts = base + dt.timedelta(seconds=rnd.randint(0, 3 * 86400))
         outcome = rnd.choice(["win", "loss", "loss", None, "push"])
-        rows.append((key, ts, f"B{rnd.randint(0, 2000):05d}", outcome))
+        rows.append((key if rnd.random() < 0.97 else None, ts, f"B{rnd.randint(0, 2000):05d}", outcome))
     rows += [rows[5], rows[5], rows[10]]  # exact copies stay adjacent
     return spark.createDataFrame(rows, "k string, ts timestamp_ntz, id string, outcome string")
 
@@ -39,11 +39,24 @@ def _plain_prev(df):
 def test_previous_matches_single_window(seq, seconds):
     got = with_previous(seq, "k", "ts", "id", ["outcome"], seconds)
     exp = _plain_prev(seq)
-    a = sorted((r.k, r.ts, r.id, r.prev_outcome, r.has_prev) for r in got.collect())
-    b = sorted((r.k, r.ts, r.id, r.p, r.h) for r in exp.collect())
+    a = sorted(map(repr, ((r.k, r.ts, r.id, r.prev_outcome, r.has_prev) for r in got.collect())))
+    b = sorted(map(repr, ((r.k, r.ts, r.id, r.p, r.h) for r in exp.collect())))
     assert a == b
 
 
+@pytest.mark.parametrize("seconds", [60, 3600, 86400 * 10])
+def test_sums_after_a_value(seq, seconds):
+    rows = seq.withColumn("amount", F.crc32(F.col("id").cast("binary")) % 97)
+    totals = {"rows": ("sum", F.lit(1)), "latest": ("max", F.col("ts"))}
+    got = sums_after(rows, "k", "ts", "id", "outcome", ["loss", "win"], "amount", totals, seconds)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Join") == 0
+    expected = _plain_prev(rows).groupBy("k").agg(
+        F.count("*").alias("rows"), F.max("ts").alias("latest"),
+        *(f(F.when(F.col("p") == v, F.col("amount"))).alias(f"{n}_after_{v}") for v in ("loss", "win") for n, f in (("count", F.count), ("mean", F.avg))),
+    )
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in expected.collect()}
+
+
 @pytest.mark.parametrize("seconds", [60, 7200])
 def test_run_length_matches_brute_force(seq, seconds):
     got = with_run_length(
@@ -59,7 +72,7 @@ def test_run_length_matches_brute_force(seq, seconds):
         for r in rs:
             expected.append((k, r.ts, r.id, run))
             run = run + 1 if r.outcome == "loss" else 0
-    assert sorted((r.k, r.ts, r.id, r.run) for r in got.collect()) == sorted(expected)
+    assert sorted(map(repr, ((r.k, r.ts, r.id, r.run) for r in got.collect()))) == sorted(map(repr, expected))
 
 
 def test_position_matches_row_number(seq):
@@ -67,8 +80,8 @@ def test_position_matches_row_number(seq):
     got = with_position(distinct, ["k"], "ts", "id", "pos", segment_seconds=3600)
     w = Window.partitionBy("k").orderBy(F.col("ts").desc(), F.col("id").desc())
     exp = distinct.withColumn("pos", F.row_number().over(w))
-    assert sorted((r.k, r.id, r.ts, r.pos) for r in got.collect()) == sorted(
-        (r.k, r.id, r.ts, r.pos) for r in exp.collect()
+    assert sorted(((r.k, r.id, r.ts, r.pos) for r in got.collect()), key=repr) == sorted(
+        ((r.k, r.id, r.ts, r.pos) for r in exp.collect()), key=repr
     )
 
 
@@ -114,8 +127,8 @@ def test_segments_follow_the_clock_in_any_zone(spark, zone):
 def test_plain_defaults_still_match(seq):
     got = with_previous(seq, "k", "ts", "id", ["outcome"])
     exp = _plain_prev(seq)
-    assert sorted((r.k, r.ts, r.id, r.prev_outcome) for r in got.collect()) == sorted(
-        (r.k, r.ts, r.id, r.p) for r in exp.collect()
+    assert sorted(((r.k, r.ts, r.id, r.prev_outcome) for r in got.collect()), key=repr) == sorted(
+        ((r.k, r.ts, r.id, r.p) for r in exp.collect()), key=repr
     )
 
 
@@ -125,4 +138,4 @@ def test_latest_per_key_matches_row_number(seq):
     got = latest_per_key(seq, ["k"], ["ts", "id"], ["outcome"])
     w = Window.partitionBy("k").orderBy(F.col("ts").desc(), F.col("id").desc())
     exp = seq.withColumn("rn", F.row_number().over(w)).where("rn = 1")
-    assert sorted((r.k, r.ts, r.id) for r in got.collect()) == sorted((r.k, r.ts, r.id) for r in exp.collect())
+    assert sorted(((r.k, r.ts, r.id) for r in got.collect()), key=repr) == sorted(((r.k, r.ts, r.id) for r in exp.collect()), key=repr)

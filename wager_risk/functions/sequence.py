@@ -9,6 +9,9 @@ time segments:
 2. a small per-segment summary carries the state across segment
    boundaries with a second window, and is joined back on ``(key, segment)``.
 
+``sums_after`` gives totals instead of rows, so it needs no join: the rows are
+read and shuffled once.
+
 Results equal the single-window version exactly: segments are a
 non-decreasing function of the timestamp, whatever the session's time zone, so
 the order ``(timestamp, tie)`` never crosses a segment boundary backwards.  Rows
@@ -17,27 +20,69 @@ without a time are the first segment, and NULL is a key like any other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SEG = "_seg"
+KEY, SEG = "_key", "_seg"
 
 
-def with_segments(df: DataFrame, ts: str, segment_seconds: int) -> DataFrame:
-    """Add the segment number of each row's time, read as it stands, without a zone."""
+def with_segments(df: DataFrame, keys: Sequence[str], ts: str, segment_seconds: int) -> DataFrame:
+    """Add the segment number of each row's time, read as it stands, without a
+    zone, and the keys as one struct.  Structs of NULL are equal to each other, so
+    NULL keys can be joined like others."""
     day = F.unix_date(F.to_date(ts)).cast("long")
     second = day * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
-    return df.withColumn(SEG, F.coalesce(F.floor(second / segment_seconds).cast("long"), F.lit(-(1 << 62))))
+    segment = F.coalesce(F.floor(second / segment_seconds).cast("long"), F.lit(-(1 << 62)))
+    return df.select("*", F.struct(*keys).alias(KEY), segment.alias(SEG))
 
 
-def _attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join segment summaries to their rows; NULL keys match each other."""
-    renamed = summary.withColumnsRenamed({k: f"_of_{k}" for k in keys})
-    match = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys))
-    return rows.join(renamed, match).drop(*(f"_of_{k}" for k in keys))
+def sums_after(
+    df: DataFrame,
+    key: str,
+    ts: str,
+    tie: str,
+    previous: str,
+    values: Sequence[str],
+    amount: str,
+    totals: Mapping[str, tuple[str, Column]],
+    segment_seconds: int = 6 * 3600,
+) -> DataFrame:
+    """Per key, ``count_after_<v>`` and ``mean_after_<v>`` of ``amount`` over the
+    rows whose preceding row, in ``(ts, tie)`` order, has the value ``v`` in
+    column ``previous``.
+
+    ``totals`` adds plain ones by name: ``("sum", column)`` or ``("max", column)``.
+    Each segment gives one row with its own sums, its first amount and its last
+    value; the first amount is counted once the value before it is known.
+    """
+    order = Window.partitionBy(KEY, SEG).orderBy(ts, tie)
+    rows = with_segments(df, [key], ts, segment_seconds).select(
+        "*",
+        F.lag(previous).over(order).alias("_before"),
+        F.lag(F.lit(1)).over(order).isNull().alias("_first"),
+        F.lead(F.lit(1)).over(order).isNull().alias("_last"),
+    )
+    merge = {"sum": F.sum, "max": F.max}
+    inner = [merge[how](column).alias(name) for name, (how, column) in totals.items()]
+    for n, value in enumerate(values):
+        after = F.col("_before") == value
+        inner += [F.sum(F.when(after, F.col(amount))).alias(f"_sum_{n}"), F.count(F.when(after, 1)).alias(f"_count_{n}")]
+    segments = rows.groupBy(KEY, SEG).agg(
+        *inner,
+        F.max(F.when(F.col("_first"), F.col(amount))).alias("_first_amount"),
+        F.max(F.when(F.col("_last"), F.col(previous))).alias("_last_value"),
+    )
+    segments = segments.withColumn("_before", F.lag("_last_value").over(Window.partitionBy(KEY).orderBy(SEG)))
+    outer = [merge[how](name).alias(name) for name, (how, _) in totals.items()]
+    for n, value in enumerate(values):
+        after = F.col("_before") == value
+        count = F.sum(F.col(f"_count_{n}") + F.when(after, 1).otherwise(0))
+        total = F.coalesce(F.sum(f"_sum_{n}"), F.lit(0)) + F.coalesce(F.sum(F.when(after, F.col("_first_amount"))), F.lit(0))
+        outer += [count.alias(f"count_after_{value}"), F.try_divide(total.cast("double"), count.cast("double")).alias(f"mean_after_{value}")]
+    sums = segments.groupBy(KEY).agg(*outer)
+    return sums.select(F.col(KEY)[key].alias(key), *(c for c in sums.columns if c != KEY))
 
 
 def with_previous(
@@ -51,10 +96,10 @@ def with_previous(
 ) -> DataFrame:
     """Add ``prev_<v>`` (value of the preceding row of the same key in
     ``(ts, tie)`` order) and ``has_prev`` (False for the key's first row)."""
-    w_seg = Window.partitionBy(key, SEG).orderBy(ts, tie)
-    w_all = Window.partitionBy(key, SEG)
+    w_seg = Window.partitionBy(KEY, SEG).orderBy(ts, tie)
+    w_all = Window.partitionBy(KEY, SEG)
     x = (
-        with_segments(df, ts, segment_seconds)
+        with_segments(df, [key], ts, segment_seconds)
         .withColumn("_rn", F.row_number().over(w_seg))
         .withColumn("_n", F.count(F.lit(1)).over(w_all))
     )
@@ -63,16 +108,14 @@ def with_previous(
 
     # The last row of every segment, taken from the windowed rows themselves
     # (same exchange, no second scan), carried to the next segment.
-    last = x.where(F.col("_rn") == F.col("_n")).select(key, SEG, F.struct(*values).alias("_last"))
-    carry = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(key).orderBy(SEG))).select(
-        key, SEG, "_carry"
-    )
-    x = _attach(x, carry, [key, SEG])
+    last = x.where(F.col("_rn") == F.col("_n")).select(KEY, SEG, F.struct(*values).alias("_last"))
+    carry = last.select(KEY, SEG, F.lag("_last").over(Window.partitionBy(KEY).orderBy(SEG)).alias("_carry"))
+    x = x.join(carry, [KEY, SEG])
     first = F.col("_rn") == 1
     for v in values:
         x = x.withColumn(f"{prefix}{v}", F.when(first, F.col("_carry").getField(v)).otherwise(F.col(f"_in_{v}")))
     x = x.withColumn("has_prev", ~first | F.col("_carry").isNotNull())
-    return x.drop("_rn", "_n", "_carry", SEG, *[f"_in_{v}" for v in values])
+    return x.drop("_rn", "_n", "_carry", KEY, SEG, *[f"_in_{v}" for v in values])
 
 
 def with_run_length(
@@ -86,12 +129,12 @@ def with_run_length(
 ) -> DataFrame:
     """Add ``out``: how many rows immediately before this one (same key,
     ``(ts, tie)`` order) have ``flag`` true without interruption."""
-    w_seg = Window.partitionBy(key, SEG).orderBy(ts, tie)
+    w_seg = Window.partitionBy(KEY, SEG).orderBy(ts, tie)
     w_before = w_seg.rowsBetween(Window.unboundedPreceding, -1)
     f = F.coalesce(F.col(flag), F.lit(False))
-    w_all = Window.partitionBy(key, SEG)
+    w_all = Window.partitionBy(KEY, SEG)
     x = (
-        with_segments(df, ts, segment_seconds)
+        with_segments(df, [key], ts, segment_seconds)
         .withColumn("_f", f)
         .withColumn("_rn", F.row_number().over(w_seg))
         # position of the latest non-flag row before this one in the segment
@@ -100,11 +143,11 @@ def with_run_length(
         .withColumn("_last_brk", F.max(F.when(~F.col("_f"), F.col("_rn"))).over(w_all))
     )
     # Per segment (its last row): size, trailing flag run, whether all rows are flagged.
-    seg = x.where(F.col("_rn") == F.col("_n")).select(key, SEG, "_n", "_last_brk")
+    seg = x.where(F.col("_rn") == F.col("_n")).select(KEY, SEG, "_n", "_last_brk")
     seg = seg.withColumn("_all", F.col("_last_brk").isNull()).withColumn(
         "_trail", F.col("_n") - F.coalesce(F.col("_last_brk"), F.lit(0))
     )
-    w_key = Window.partitionBy(key).orderBy(SEG)
+    w_key = Window.partitionBy(KEY).orderBy(SEG)
     w_prev = w_key.rowsBetween(Window.unboundedPreceding, -1)
     seg = (
         seg.withColumn("_cum", F.sum("_n").over(w_key))
@@ -121,10 +164,10 @@ def with_run_length(
             F.col("_cum_brk").isNull(),
             F.col("_cum_before"),
         ).otherwise(F.col("_cum_before") - F.col("_cum_brk") + F.col("_trail_brk")),
-    ).select(key, SEG, "_carry")
-    x = _attach(x, seg, [key, SEG])
+    ).select(KEY, SEG, "_carry")
+    x = x.join(seg, [KEY, SEG])
     run = F.when(F.col("_brk").isNull(), F.col("_rn") - 1 + F.col("_carry")).otherwise(F.col("_rn") - 1 - F.col("_brk"))
-    return x.withColumn(out, run.cast("int")).drop("_f", "_rn", "_brk", "_n", "_last_brk", "_carry", SEG)
+    return x.withColumn(out, run.cast("int")).drop("_f", "_rn", "_brk", "_n", "_last_brk", "_carry", KEY, SEG)
 
 
 def with_position(
@@ -137,15 +180,14 @@ def with_position(
 ) -> DataFrame:
     """Add ``out``: 1 for the newest row per ``keys`` by ``(ts desc, tie desc)``,
     counting up, computed per time segment plus a carried offset."""
-    keys = list(keys)
-    w_seg = Window.partitionBy(*keys, SEG).orderBy(F.col(ts).desc(), F.col(tie).desc())
+    w_seg = Window.partitionBy(KEY, SEG).orderBy(F.col(ts).desc(), F.col(tie).desc())
     x = (
-        with_segments(df, ts, segment_seconds)
+        with_segments(df, keys, ts, segment_seconds)
         .withColumn("_rn", F.row_number().over(w_seg))
-        .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys, SEG)))
+        .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(KEY, SEG)))
     )
-    seg = x.where(F.col("_rn") == F.col("_n")).select(*keys, SEG, "_n")
-    w_newer = Window.partitionBy(*keys).orderBy(F.col(SEG).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    seg = seg.withColumn("_off", F.coalesce(F.sum("_n").over(w_newer), F.lit(0))).select(*keys, SEG, "_off")
-    x = _attach(x, seg, [*keys, SEG])
-    return x.withColumn(out, (F.col("_rn") + F.col("_off")).cast("int")).drop("_rn", "_n", "_off", SEG)
+    seg = x.where(F.col("_rn") == F.col("_n")).select(KEY, SEG, "_n")
+    w_newer = Window.partitionBy(KEY).orderBy(F.col(SEG).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    seg = seg.withColumn("_off", F.coalesce(F.sum("_n").over(w_newer), F.lit(0))).select(KEY, SEG, "_off")
+    x = x.join(seg, [KEY, SEG])
+    return x.withColumn(out, (F.col("_rn") + F.col("_off")).cast("int")).drop("_rn", "_n", "_off", KEY, SEG)

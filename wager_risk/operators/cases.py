@@ -325,20 +325,15 @@ def case_files(
         "player_id", F.lit("note").alias("section"), F.lit(1).alias("position"), F.col("n.created_at").alias("event_at"),
         F.to_json(F.col("n")).alias("payload"),
     )
-    hist = log_history(prompts, queries)
-    p = hist.where(F.col("source") == "prompt").join(prompts.drop("player_id", "created_at"), "log_id").select(
-        "player_id", F.lit("prompt").alias("section"), "position", F.col("created_at").alias("event_at"),
-        F.to_json(F.struct("log_id", "prompt_text", "response_text", "route_type", "tool_used", "created_at")).alias("payload"),
-    )
-    q = hist.where(F.col("source") == "query").join(queries.drop("player_id", "created_at"), "log_id").select(
-        "player_id", F.lit("query").alias("section"), "position", F.col("created_at").alias("event_at"),
-        F.to_json(F.struct("log_id", "purpose", "final_sql", "result_summary", "row_count", "created_at")).alias("payload"),
-    )
-    tl = timeline_events(notes, prompts, queries)
-    tl = with_position(tl, ["player_id"], "event_at", "log_id", "position").select(
-        "player_id", F.lit("timeline").alias("section"), "position", "event_at",
-        F.to_json(F.struct("log_id", "kind", "detail", "event_at")).alias("payload"),
-    )
+    def numbered(rows: DataFrame, section: str, time: str, *columns: str) -> DataFrame:
+        entries = rows.select("player_id", "log_id", F.col(time).alias("event_at"), F.to_json(F.struct(*columns)).alias("payload"))
+        return with_position(entries, ["player_id"], "event_at", "log_id", "position").select(
+            "player_id", F.lit(section).alias("section"), "position", "event_at", "payload"
+        )
+
+    p = numbered(prompts, "prompt", "created_at", "log_id", "prompt_text", "response_text", "route_type", "tool_used", "created_at")
+    q = numbered(queries, "query", "created_at", "log_id", "purpose", "final_sql", "result_summary", "row_count", "created_at")
+    tl = numbered(timeline_events(notes, prompts, queries), "timeline", "event_at", "log_id", "kind", "detail", "event_at")
     trig = trigger_results.select(
         "player_id", F.lit("trigger").alias("section"), F.lit(1).alias("position"), F.col("created_at").alias("event_at"),
         F.to_json(F.struct("state", "rule", "triggered", "reason", "created_at")).alias("payload"),

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from wager_risk.config import CATEGORIES, FindingRules, RunSettings
 from wager_risk.functions.columns import hour_between, in_window, market_tier, safe_ratio, ts_lit
-from wager_risk.functions.sequence import with_previous, with_run_length
-from wager_risk.operators.features import assessment_score, mean_stake_where
+from wager_risk.functions.sequence import sums_after, with_previous, with_run_length
+from wager_risk.operators.features import assessment_score
 from wager_risk.operators.scoring import top_signals_column
 from wager_risk.operators.staging import MARKERS
 
@@ -25,12 +25,15 @@ def _stake() -> Column:
     return F.col("bet_amount")
 
 
-def _sum_stake(cond: Column) -> Column:
-    return F.coalesce(F.sum(F.when(cond, _stake())).cast("double"), F.lit(0.0))
+def _count(cond: Column) -> tuple[str, Column]:
+    return "sum", F.when(cond, 1).otherwise(0)
 
 
-def _count(cond: Column) -> Column:
-    return F.count(F.when(cond, F.lit(1)))
+def _after_outcome(bets: DataFrame, totals: dict[str, tuple[str, Column]], run: RunSettings) -> DataFrame:
+    """Per player, number and mean stake of the bets after a loss and after a win, and ``totals``."""
+    return sums_after(
+        bets, "player_id", "bet_timestamp", "bet_id", "outcome", ["loss", "win"], "bet_amount", totals, run.segment_seconds
+    )
 
 
 def behavior_metrics(
@@ -46,27 +49,21 @@ def behavior_metrics(
     b = bets.where(in_window("bet_timestamp", as_of, 90)).select(
         "player_id", "bet_id", "bet_timestamp", "bet_amount", "outcome"
     )
-    seq = with_previous(
-        b, "player_id", "bet_timestamp", "bet_id", ["outcome"], run.segment_seconds,
-    )
     in7 = F.col("bet_timestamp") >= ts_lit(as_of - dt.timedelta(days=7))
     in30 = F.col("bet_timestamp") >= ts_lit(as_of - dt.timedelta(days=30))
     night = hour_between("bet_timestamp", 0, 5)
-    after_loss = F.col("prev_outcome") == "loss"
-    after_win = F.col("prev_outcome") == "win"
-    agg = seq.groupBy("player_id").agg(
-        _count(in7).alias("bets_7d"),
-        _count(in30).alias("bets_30d"),
-        F.count(F.lit(1)).alias("bets_90d"),
-        _sum_stake(in7).alias("stake_7d"),
-        _sum_stake(in30).alias("stake_30d"),
-        _sum_stake(F.lit(True)).alias("stake_90d"),
-        F.max(F.when(in30, _stake())).cast("double").alias("max_stake_30d"),
-        _count(in30 & night).alias("night_30d"),
-        _count(night).alias("night_90d"),
-        mean_stake_where(after_loss).alias("after_loss"),
-        mean_stake_where(after_win).alias("after_win"),
-    )
+    totals = {
+        "bets_7d": _count(in7),
+        "bets_30d": _count(in30),
+        "bets_90d": _count(F.lit(True)),
+        "stake_7d": ("sum", F.when(in7, _stake())),
+        "stake_30d": ("sum", F.when(in30, _stake())),
+        "stake_90d": ("sum", _stake()),
+        "max_stake_30d": ("max", F.when(in30, _stake())),
+        "night_30d": _count(in30 & night),
+        "night_90d": _count(night),
+    }
+    agg = _after_outcome(b, totals, run)
     joined = player_ids.select("player_id").join(agg, "player_id", "left")
     z = F.lit(0.0)
     return joined.select(
@@ -74,15 +71,15 @@ def behavior_metrics(
         F.coalesce(F.col("bets_7d"), F.lit(0)).cast("long").alias("bets_7d"),
         F.coalesce(F.col("bets_30d"), F.lit(0)).cast("long").alias("bets_30d"),
         F.coalesce(F.col("bets_90d"), F.lit(0)).cast("long").alias("bets_90d"),
-        F.coalesce(F.col("stake_7d"), z).alias("stake_7d"),
-        F.coalesce(F.col("stake_30d"), z).alias("stake_30d"),
-        F.coalesce(F.col("stake_90d"), z).alias("stake_90d"),
-        safe_ratio(F.col("stake_30d"), F.col("bets_30d")).alias("avg_stake_30d"),
-        safe_ratio(F.col("stake_90d"), F.col("bets_90d")).alias("avg_stake_90d"),
-        F.coalesce(F.col("max_stake_30d"), z).alias("max_stake_30d"),
+        F.coalesce(F.col("stake_7d").cast("double"), z).alias("stake_7d"),
+        F.coalesce(F.col("stake_30d").cast("double"), z).alias("stake_30d"),
+        F.coalesce(F.col("stake_90d").cast("double"), z).alias("stake_90d"),
+        safe_ratio(F.col("stake_30d").cast("double"), F.col("bets_30d")).alias("avg_stake_30d"),
+        safe_ratio(F.col("stake_90d").cast("double"), F.col("bets_90d")).alias("avg_stake_90d"),
+        F.coalesce(F.col("max_stake_30d").cast("double"), z).alias("max_stake_30d"),
         safe_ratio(F.col("night_30d"), F.col("bets_30d")).alias("night_share_30d"),
         safe_ratio(F.col("night_90d"), F.col("bets_90d")).alias("night_share_90d"),
-        safe_ratio(F.col("after_loss"), F.col("after_win")).alias("escalation_ratio_90d"),
+        safe_ratio(F.col("mean_after_loss"), F.col("mean_after_win")).alias("escalation_ratio_90d"),
     )
 
 
@@ -125,21 +122,10 @@ def late_night_activity(bets: DataFrame, as_of: dt.datetime, days: int = 30) ->
     )
 
 
-def _whole_history(bets: DataFrame, run: RunSettings) -> DataFrame:
-    b = bets.select("player_id", "bet_id", "bet_timestamp", "bet_amount", "outcome", "sport_category")
-    return with_previous(
-        b, "player_id", "bet_timestamp", "bet_id", ["outcome"], run.segment_seconds,
-    )
-
-
 def stake_after_outcome(bets: DataFrame, run: RunSettings = RunSettings()) -> DataFrame:
     """Whole-history mean stake after a loss and after a win, and their ratio
     to two places (NULL when undefined)."""
-    seq = _whole_history(bets, run)
-    agg = seq.groupBy("player_id").agg(
-        mean_stake_where(F.col("prev_outcome") == "loss").alias("avg_after_loss"),
-        mean_stake_where(F.col("prev_outcome") == "win").alias("avg_after_win"),
-    )
+    agg = _after_outcome(bets, {}, run).withColumnsRenamed({"mean_after_loss": "avg_after_loss", "mean_after_win": "avg_after_win"})
     ratio = F.when(F.col("avg_after_win") != 0, F.round(F.col("avg_after_loss") / F.col("avg_after_win"), 2))
     return agg.select("player_id", "avg_after_loss", "avg_after_win", ratio.alias("stake_ratio"))
 
@@ -147,25 +133,22 @@ def stake_after_outcome(bets: DataFrame, run: RunSettings = RunSettings()) -> Da
 def player_bet_metrics(bets: DataFrame, run: RunSettings = RunSettings()) -> DataFrame:
     """Whole-history chase share, escalation ratio, mean market tier and
     night share (hours 2-5) per player, as used to validate the population."""
-    seq = _whole_history(bets, run)
-    agg = seq.groupBy("player_id").agg(
-        F.count(F.lit(1)).alias("bets"),
-        _count(F.col("prev_outcome") == "loss").alias("after_loss"),
-        mean_stake_where(F.col("prev_outcome") == "loss").alias("mean_after_loss"),
-        mean_stake_where(F.col("prev_outcome") == "win").alias("mean_after_win"),
-        F.avg(market_tier("sport_category")).alias("avg_market_tier"),
-        F.avg(F.when(hour_between("bet_timestamp", 2, 5), 1.0).otherwise(0.0)).alias("night_share"),
-    )
+    totals = {
+        "bets": _count(F.lit(True)),
+        "tiers": ("sum", market_tier("sport_category")),
+        "night": _count(hour_between("bet_timestamp", 2, 5)),
+    }
+    agg = _after_outcome(bets, totals, run)
     escalation = F.when(
         F.col("mean_after_loss").isNull() | F.col("mean_after_win").isNull(), F.lit(1.0)
     ).otherwise(F.col("mean_after_loss") / F.greatest(F.col("mean_after_win"), F.lit(0.01)))
     return agg.select(
         "player_id",
         "bets",
-        (F.col("after_loss") / F.greatest(F.col("bets") - 1, F.lit(1))).cast("double").alias("after_loss_share"),
+        (F.col("count_after_loss") / F.greatest(F.col("bets") - 1, F.lit(1))).cast("double").alias("after_loss_share"),
         escalation.alias("escalation_ratio"),
-        "avg_market_tier",
-        "night_share",
+        (F.col("tiers") / F.col("bets")).alias("avg_market_tier"),
+        (F.col("night").cast("double") / F.col("bets")).alias("night_share"),
     )
 
 

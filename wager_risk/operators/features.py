@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wager_risk.config import AssessmentWeights, RunSettings, ScoringConfig
 from wager_risk.functions.columns import hour_between, in_window, market_tier, safe_ratio, ts_lit
-from wager_risk.functions.sequence import with_previous
+from wager_risk.functions.sequence import sums_after
 from wager_risk.operators.staging import MARKERS
 
 LOSS_CHASING_COLUMNS = (
@@ -53,17 +53,6 @@ ASSESSMENT_COMPOSITE_COLUMNS = (
 )
 
 
-def mean_stake_where(cond, stake: str = "bet_amount"):
-    """Mean stake of the rows matching ``cond`` as a double (NULL if none).
-
-    Summing the exact decimals and dividing once avoids the six-place
-    rounding of a decimal ``avg``.
-    """
-    total = F.sum(F.when(cond, F.col(stake)))
-    n = F.count(F.when(cond, F.lit(1)))
-    return F.try_divide(total.cast("double"), n.cast("double"))
-
-
 def escalation_ratio(after_loss, after_win, cfg: ScoringConfig = ScoringConfig()):
     """``min(after_loss / after_win, cap)``; 0 when nothing follows a win,
     ``cfg.undefined_escalation`` when wins are followed but losses are not.
@@ -94,17 +83,11 @@ def loss_chasing(
     window = bets.where(in_window("bet_timestamp", as_of, cfg.loss_window_days)).select(
         "player_id", "bet_id", "bet_timestamp", "bet_amount", "outcome"
     )
-    seq = with_previous(
-        window, "player_id", "bet_timestamp", "bet_id", ["outcome"], run.segment_seconds,
-    )
-    after_loss = F.col("prev_outcome") == "loss"
-    after_win = F.col("prev_outcome") == "win"
-    agg = seq.groupBy("player_id").agg(
-        F.count(F.lit(1)).alias("total_bets"),
-        F.count(F.when(after_loss, F.lit(1))).alias("bets_after_loss"),
-        mean_stake_where(after_loss).alias("avg_bet_after_loss"),
-        mean_stake_where(after_win).alias("avg_bet_after_win"),
-        F.max("bet_timestamp").alias("last_bet_timestamp"),
+    agg = sums_after(
+        window, "player_id", "bet_timestamp", "bet_id", "outcome", ["loss", "win"], "bet_amount",
+        {"total_bets": ("sum", F.lit(1)), "last_bet_timestamp": ("max", F.col("bet_timestamp"))}, run.segment_seconds,
+    ).withColumnsRenamed(
+        {"count_after_loss": "bets_after_loss", "mean_after_loss": "avg_bet_after_loss", "mean_after_win": "avg_bet_after_win"}
     )
     return agg.where(F.col("total_bets") >= 2).select(
         "player_id",
