@@ -236,6 +236,30 @@ def test_analyst_sql_reads_the_given_views_only(spark, sf0001):
         assert [r.asDict() for r in analyst_query(spark, view, sql).collect()] == [{"player_id": "P1"}]
 
 
+def test_listings_read_stored_scores(spark, tmp_path):
+    folder = str(tmp_path)
+    made = {
+        "player_accounts": players(spark, [("PLR_0001_MA", "MA"), ("PLR_0002_NJ", "NJ")]),
+        "bet_transactions": bets(spark, [(f"B{i}", "PLR_0001_MA", recent(i % 5 + 1), "NFL", 5.0, "loss") for i in range(9)]),
+        "assessments": assessments(spark, []),
+    }
+    for name, rows in made.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+
+    def plan(frame) -> str:
+        return frame._jdf.queryExecution().executedPlan().toString()
+
+    computed = {tuple(r) for r in scoring_jobs.scores(spark, folder).collect()}
+    assert "bet_amount" in plan(scoring_jobs.top_signals(spark, folder))
+    scoring_jobs.score_players(spark, folder)
+    assert {tuple(r) for r in scoring_jobs.scores(spark, folder).collect()} == computed
+    assert "bet_amount" not in plan(scoring_jobs.top_signals(spark, folder))
+    # Another time or more bets: nothing is stored for these.
+    assert "bet_amount" in plan(scoring_jobs.top_signals(spark, folder, AS_OF - dt.timedelta(days=1)))
+    made["bet_transactions"].limit(1).write.mode("append").parquet(f"{folder}/bet_transactions.parquet")
+    assert "bet_amount" in plan(scoring_jobs.top_signals(spark, folder))
+
+
 def test_flagship_writes_feature_tables(spark, sf0001):
     scores = scoring_jobs.score_players(spark, sf0001)
     assert scores.count() == Inputs(spark, sf0001).player_dim.count()

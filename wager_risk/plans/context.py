@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from wager_risk.config import DEFAULT_AS_OF, RunSettings, ScoringConfig
 from wager_risk.functions.columns import ts_lit
 from wager_risk.operators import features, scoring, staging
 from wager_risk.sources.store import TableStore, namespace
-from wager_risk.sources.tables import Tables
+from wager_risk.sources.tables import Tables, table_path
 
 
 class Inputs:
@@ -63,7 +64,18 @@ class Inputs:
     def assessment_composite(self, as_of: dt.datetime, cfg: ScoringConfig = ScoringConfig()) -> DataFrame:
         return features.assessment_composite(self.player_dim, self.assessments, as_of, cfg)
 
+    def scores_table(self, as_of: dt.datetime, cfg: ScoringConfig = ScoringConfig()) -> str:
+        """Name under which a scoring run of these very inputs stores its scores."""
+        inputs = [self.store().fingerprint(table_path(self.base_dir, name)) for name in ("player_accounts", "bet_transactions", "assessments")]
+        digest = hashlib.sha1(repr((inputs, cfg)).encode()).hexdigest()[:12]
+        return f"risk_scores_{as_of:%Y%m%dT%H%M%S}_{digest}"
+
     def scores(self, as_of: dt.datetime = DEFAULT_AS_OF, cfg: ScoringConfig = ScoringConfig()) -> DataFrame:
+        """Scores at ``as_of``: those that a scoring run stored, or else computed here."""
+        stored = None if self.loaded_by else self.store().read_latest(self.scores_table(as_of, cfg))
+        return self.computed_scores(as_of, cfg) if stored is None else stored
+
+    def computed_scores(self, as_of: dt.datetime = DEFAULT_AS_OF, cfg: ScoringConfig = ScoringConfig()) -> DataFrame:
         return scoring.risk_scores(
             self.player_dim,
             self.loss_chasing(as_of, cfg),

@@ -73,7 +73,8 @@ def score_players(
     scores from what was written, so the scores, the invariant checks and any
     later reader share one materialised input instead of recomputing the bet
     windows.  Invariant violations (out-of-range assessment markers can
-    cause some) are written next to the scores.  Returns the written scores.
+    cause some) are written next to the scores.  Returns the written scores,
+    which later jobs at the same ``as_of`` read instead of scoring again.
     """
     from wager_risk.operators.quality import check_score_invariants
 
@@ -91,7 +92,7 @@ def score_players(
     )
     loss, drift, assess = tables["loss_chasing"], tables["market_drift"], tables["assessment_composite"]
     scores = scoring.risk_scores(inp.player_dim, loss, drift, assess, as_of, cfg)
-    written = store.write_version(scores, "risk_scores", ["player_id"])
+    written = store.write_version(scores, inp.scores_table(as_of, cfg), ["player_id"])
     violations = check_score_invariants(written, loss, drift, assess, cfg)
     store.write_version(violations, "score_invariant_violations")
     return written
@@ -123,7 +124,7 @@ def top_signals(spark: SparkSession, base_dir: str, as_of: dt.datetime | None =
 
 
 def scores(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Scores at ``as_of`` without writing anything (for interactive use)."""
+    """Scores at ``as_of``, stored or computed, without writing anything."""
     return Inputs(spark, base_dir).scores(as_of_or_default(as_of))
 
 

@@ -163,6 +163,28 @@ DRAFT_NOTES = _struct(
     ("updated_at", TS),
 )
 
+RISK_EXPLANATIONS = _struct(
+    ("explanation_id", S),
+    ("player_id", S),
+    ("composite_risk_score", T.DoubleType()),
+    ("risk_category", S),
+    ("total_bets_7d", T.LongType()),
+    ("total_wagered_7d", T.DoubleType()),
+    ("loss_chase_score", T.DoubleType()),
+    ("bet_escalation_score", T.DoubleType()),
+    ("market_drift_score", T.DoubleType()),
+    ("temporal_risk_score", T.DoubleType()),
+    ("assessment_risk_score", T.DoubleType()),
+    ("state_jurisdiction", S),
+    ("risk_verdict", S),
+    ("explanation", S),
+    ("key_evidence", T.ArrayType(S)),
+    ("recommended_action", S),
+    ("draft_customer_nudge", S),
+    ("regulatory_notes", S),
+    ("created_at", TS),
+)
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "player_accounts": PLAYER_ACCOUNTS,
     "bet_transactions": BET_TRANSACTIONS,
@@ -176,6 +198,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "query_log": QUERY_LOG,
     "nudge_log": NUDGE_LOG,
     "case_reviews": CASE_REVIEWS,
+    "risk_explanations": RISK_EXPLANATIONS,
 }
 
 # Columns every raw input must carry for the cleaning step to run.

@@ -66,6 +66,12 @@ class TableStore:
         p, fs = self._fs(path)
         return bool(fs.exists(p))
 
+    def fingerprint(self, path: str) -> tuple[int, int, int]:
+        """Bytes, files and time of the last change of what lies under ``path``."""
+        p, fs = self._fs(path)
+        summary = fs.getContentSummary(p)
+        return summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime()
+
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
