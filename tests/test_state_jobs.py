@@ -103,9 +103,14 @@ def test_trigger_run_checks_only_players_without_a_result(spark, sf001):
 def test_refresh_continues_from_the_day_before(spark, sf001):
     store = _new_store(spark)
     state_jobs.refresh_loss_chasing(spark, sf001, AS_OF, store)
-    state_jobs.refresh_loss_chasing(spark, sf001, AS_OF + dt.timedelta(days=1), store)
-    days = {name: store.versions(name) for name in store.tables("loss_chasing")}
-    assert days == {f"loss_chasing_{d}T000000": [1] for d in ("20261231", "20270101", "20270102")}
+    second = state_jobs.refresh_loss_chasing(spark, sf001, AS_OF + dt.timedelta(days=1), store)
+    written = {name: store.versions(name) for name in store.tables("loss_chasing")}
+    days = [f"features_{d}" for d in ("20261231", "20270101", "20270102")] + ["20270101", "20270102"]
+    assert written == {f"loss_chasing_{d}T000000": [1] for d in days}
+    # The second day's table is the same as without the first refresh.
+    cols = ("player_id", "total_bets", "bet_escalation_ratio")
+    alone = state_jobs.refresh_loss_chasing(spark, sf001, AS_OF + dt.timedelta(days=1), _new_store(spark))
+    assert _rows(second, *cols) == _rows(alone, *cols)
 
 
 def test_case_events_fold(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wager_risk.operators import cases, staging
@@ -35,30 +35,18 @@ def ingest_raw_tables(spark: SparkSession, base_dir: str, fmt: str = "parquet",
     file or column), write the cleaned staging tables as new versions, and
     report raw and clean row counts.
 
-    Both counts of a table come from one aggregate over the raw rows, with
-    the cleaning predicate evaluated as a conditional count.
+    The rows are counted while they are written, before and after cleaning, so
+    each table is read once.
     """
     raw = load_raw(spark, base_dir, tuple(CLEANERS), fmt)
     store = store or TableStore(spark, namespace(spark, base_dir, "staging"))
-    counts = None
+    counts = []
     for name, df in raw.items():
-        store.write_version(CLEANERS[name](df), STAGING_NAMES[name])
-        keep = _clean_condition(name)
-        one = df.agg(
-            F.lit(name).alias("table_name"),
-            F.count(F.lit(1)).alias("raw_rows"),
-            F.count(F.when(keep, F.lit(1))).alias("clean_rows"),
-        )
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
-
-
-def _clean_condition(name: str):
-    if name == "bet_transactions":
-        return F.col("bet_timestamp").isNotNull() & (F.col("bet_amount") > 0)
-    if name == "player_accounts":
-        return F.col("player_id").isNotNull()
-    return F.col("assessment_id").isNotNull() & F.col("player_id").isNotNull()
+        read, kept = Observation(), Observation()
+        clean = CLEANERS[name](df.observe(read, F.count(F.lit(1)).alias("rows")))
+        store.write_version(clean.observe(kept, F.count(F.lit(1)).alias("rows")), STAGING_NAMES[name])
+        counts.append((name, read.get["rows"], kept.get["rows"]))
+    return spark.createDataFrame(counts, "table_name string, raw_rows long, clean_rows long")
 
 
 PUBLIC_COLUMNS = {
