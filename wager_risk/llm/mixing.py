@@ -103,7 +103,8 @@ def schedule(docs: DataFrame, parts: Mapping[str | None, int], block_bytes: int
     )
     within = Window.partitionBy("source", "cell").orderBy("mixed", "size").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("inside", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    rows = rows.join(cells, F.col("source").eqNullSafe(F.col("of")) & (F.col("cell") == F.col("nth"))).select(
+    # At most CELLS short rows for each source, whose names the plan of a period holds too.
+    rows = rows.join(F.broadcast(cells), F.col("source").eqNullSafe(F.col("of")) & (F.col("cell") == F.col("nth"))).select(
         "row", "source", (F.col("before") + F.col("inside")).alias("start")
     )
     weights = F.broadcast(spark.createDataFrame(list(parts.items()), "of string, parts long"))
