@@ -21,12 +21,17 @@ def clear_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def no_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group that shares four fifths of its five-word n-grams."""
+    """Keep the first document of each group of near copies.
+
+    Two documents are near copies if they share four fifths of their five-word
+    n-grams.  A group holds all that are linked, directly or over others, so it
+    can hold documents that differ more from the one that stays.
+    """
     return jaccard_join.keep_one_of_each(docs, TableStore(spark, namespace(spark, folder, "pipeline")))
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item of five words or more."""
     return decontamination.drop_leaks(docs, read_table(spark, folder, "benchmark"))
 
 
