@@ -237,12 +237,13 @@ def latest_per_player(notes: DataFrame, nudges: DataFrame, assessments: DataFram
 # -- actions ---------------------------------------------------------------------
 
 def regulatory_note(policy: CasePolicy, category: Column, state: Column) -> Column:
-    return F.array_join(applicable(policy.notes, category, state), "; ")
+    notes = applicable(policy.notes, category, state)
+    return F.when(F.size(notes) > 0, F.array_join(notes, "; ")).otherwise(policy.other_note)
 
 
 def recommended_actions(cases: DataFrame, policy: CasePolicy = DEFAULT_POLICY) -> DataFrame:
     """The policy's recommendations and note for each case, by category and state
-    (``risk_category``, ``state_jurisdiction``); without any, an empty list and text."""
+    (``risk_category``, ``state_jurisdiction``)."""
     category, state = F.col("risk_category"), F.col("state_jurisdiction")
     return cases.select(
         case_id(F.col("player_id")).alias("case_id"),

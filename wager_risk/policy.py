@@ -29,6 +29,8 @@ class CasePolicy:
     recommendations: tuple[Entry, ...]
     options: tuple[Entry, ...]
     notes: tuple[Entry, ...]
+    #: The note of a case to which no entry of ``notes`` applies.
+    other_note: str = "No state trigger applies"
 
 
 DEFAULT_POLICY = CasePolicy(
