@@ -42,7 +42,9 @@ BUCKET_TEXT_BYTES = 8 << 20
 #: A trigger with more windows than this in its phrases has them spread over tasks.
 TRIGGER_WINDOWS = 1 << 18
 #: Windows of such triggers that are compared before they are shuffled.
-SPREAD_WINDOWS = 1 << 20
+SPREAD_WINDOWS = 1 << 19
+#: Documents that are parsed together; some kilobytes each are held several times over.
+PARSE_ROWS = 4096
 _FOUND = "doc_id long, tag int, start int, stop int, trigger long, spread boolean, bucket int"
 #: Hashes keep 48 bits each; phrases are equal if both are.
 _PHRASE = np.dtype(
@@ -104,7 +106,7 @@ def _parse_batches(batches: Iterator[pa.RecordBatch], buckets: int, least: int)
     Of phrases that are equal within a batch of documents only the earliest
     document's are compared with other batches; the rest are repeats already.
     """
-    for batch in batches:
+    for batch in (whole.slice(first, PARSE_ROWS) for whole in batches for first in range(0, len(whole), PARSE_ROWS)):
         doc_ids, tags = (batch.column(c).to_numpy() for c in ("doc_id", "tag"))
         parts = []
         for first, _, data, offsets in text_blocks(batch.column("text")):
