@@ -19,7 +19,7 @@ from wager_risk.operators import (
     staging,
     triggers,
 )
-from wager_risk.plans import evidence_jobs, io_jobs, quality_jobs, scoring_jobs, state_jobs, text_jobs, workflow_jobs
+from wager_risk.plans import cycle_jobs, evidence_jobs, io_jobs, quality_jobs, scoring_jobs, state_jobs, text_jobs, workflow_jobs
 
 CASES = [
     ("clean_bets", scoring_jobs.clean_bets, staging.CLEAN_BETS_SQL),
@@ -82,6 +82,7 @@ CASES = [
     ("refresh_assessment_composite", state_jobs.refresh_assessment_composite, incremental.REFRESH_ASSESSMENT_COMPOSITE_SQL),
     ("weekly_score_backfill", state_jobs.weekly_score_backfill, incremental.WEEKLY_SCORE_BACKFILL_SQL),
     ("summarize_query_results", text_jobs.summarize_query_results, logs.SUMMARIZE_QUERY_RESULTS_SQL),
+    ("case_reviews_scope", cycle_jobs.case_reviews_scope, cycle_jobs.CASE_REVIEWS_SCOPE_SQL),
     ("parse_case_reviews", text_jobs.parse_case_reviews, logs.PARSE_CASE_REVIEWS_SQL),
 ]
 

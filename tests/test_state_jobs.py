@@ -177,6 +177,20 @@ def test_stream_keeps_late_bets_and_drops_late_copies(spark):
     assert sorted(r.bet_id for r in read_clean_bets(spark, table).collect()) == ["B1", "B2"]
 
 
+def test_stream_repeats_a_half_stored_batch(spark):
+    # made-up deliveries: the stop came after one of two files had been stored
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, table, ckpt = (os.path.join(root, d) for d in ("landing", "table", "ckpt"))
+    rows = [(f"B{i}", "PLR_0001_MA", recent(i % 3 + 1), "NFL", 10.0, "win") for i in range(6)]
+    bets(spark, rows[:2]).coalesce(1).write.parquet(landing)
+    run_bet_ingest(spark, landing, table, ckpt)
+    half = staging.clean_bets(bets(spark, rows[2:4])).withColumn("bet_date", F.to_date("bet_timestamp"))
+    half.write.mode("append").partitionBy("bet_date").parquet(table)
+    bets(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+    run_bet_ingest(spark, landing, table, ckpt)
+    assert sorted(r.bet_id for r in read_clean_bets(spark, table).collect()) == [f"B{i}" for i in range(6)]
+
+
 def test_rescoring_counts_each_bet_once(spark):
     # made-up deliveries: every bet of the first wave comes again with the second
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")

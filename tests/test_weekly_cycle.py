@@ -6,11 +6,12 @@ import collections
 import datetime as dt
 import tempfile
 
-from rows import AS_OF, assessments, bets
+from rows import AS_OF, assessments, bets, players
 
 from wager_risk.operators import follow_up, staging
 from wager_risk.plans import cycle_jobs, workflow_jobs
 from wager_risk.plans.context import Inputs
+from wager_risk.sources.schemas import CASE_EVENTS, CASE_STATUS, QUEUE_CASES
 from wager_risk.sources.store import TableStore
 
 RANKS = {"LOW": 0, "MEDIUM": 1, "HIGH": 2, "CRITICAL": 3}
@@ -92,3 +93,44 @@ def test_scores_on_dates_keep_ids_whole(spark):
     requests = spark.createDataFrame([(i, dt.date(2026, 12, 1)) for i in ids], "player_id string, scored_on date")
     got = follow_up.scores_on_dates(staging.clean_bets(bets(spark, [])), staging.clean_assessments(assessments(spark, [])), requests).collect()
     assert sorted((r.player_id, r.scored_on) for r in got) == sorted((i, dt.date(2026, 12, 1)) for i in ids)
+
+
+def test_case_runs_continue_and_take_late_events(spark):
+    # made-up cases: A is submitted in the second run, an old event on B arrives after the first
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def day(d):
+        return dt.datetime(2026, 12, d)
+
+    tables = {
+        "player_accounts": players(spark, [(p, "MA") for p in "ABCD"]),
+        "bet_transactions": bets(spark, []),
+        "assessments": assessments(spark, []),
+        "case_status": spark.createDataFrame([("CASE-A", "A", "x", "IN_PROGRESS", day(1), None, day(1))], CASE_STATUS),
+        "queue_cases": spark.createDataFrame(
+            [("CASE-B", "B", "LOW", 0.1, day(2), "q", "QUEUED"), ("CASE-gone", "gone", "LOW", 0.1, day(2), "q", "QUEUED")], QUEUE_CASES
+        ),
+    }
+    for name, df in tables.items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    events = [("1", "CASE-C", "C", "x", " Start", day(3)), ("2", "CASE-A", "A", "y", "submit", day(20))]
+
+    def land(rows):
+        spark.createDataFrame(rows, CASE_EVENTS).write.mode("append").parquet(f"{folder}/case_events.parquet")
+
+    store = TableStore(spark, f"{folder}/store")
+    land(events)
+    first = cycle_jobs.case_reviews_scope(spark, folder, cycle_jobs.CASE_RUNS[:1], store)
+    assert {r.case_id: (r.status, r.queue_status, r.assigned_at) for r in first.collect()} == {
+        "CASE-A": ("IN_PROGRESS", None, None), "CASE-B": (None, "QUEUED", day(2)),
+        "CASE-C": ("IN_PROGRESS", None, None), "CASE-D": (None, "QUEUED", day(15)),
+    }
+    land([("3", "CASE-B", "B", "x", "submit", day(4))])
+    for _ in range(2):
+        got = {r.case_id: tuple(r)[1:] for r in cycle_jobs.case_reviews_scope(spark, folder, store=store).collect()}
+        assert got == {
+            "CASE-A": ("A", "SUBMITTED", day(1), day(20), None, None),
+            "CASE-B": ("B", "SUBMITTED", day(4), day(4), "REMOVED", day(2)),
+            "CASE-C": ("C", "IN_PROGRESS", day(3), None, None, None),
+            "CASE-D": ("D", None, None, None, "QUEUED", day(15)),
+        }

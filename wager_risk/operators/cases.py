@@ -45,18 +45,23 @@ def fold_case_events(events: DataFrame) -> DataFrame:
         F.coalesce(F.col("last_start.event_at"), F.col("first_submit.event_at")).alias("started_at"),
         F.when(is_submit, F.col("last.k.event_at")).alias("submitted_at"),
         F.col("last.k.event_at").alias("updated_at"),
+        F.col("last_start.event_at").alias("last_start_at"),
     )
 
 
 def apply_case_events(
-    statuses: DataFrame, queue: DataFrame, events: DataFrame
+    statuses: DataFrame, queue: DataFrame, events: DataFrame, keep_start: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Fold events into the status table and mark their queue rows REMOVED.
 
     Returns ``(statuses, queue)``: cases with events get their folded row,
-    others keep theirs; one row per case.
+    others keep theirs; one row per case.  With ``keep_start``, a case whose
+    start is not among ``events`` keeps the start time of its status row.
     """
     folded = fold_case_events(events)
+    if keep_start:
+        before = statuses.groupBy("case_id").agg(F.max("started_at").alias("_before"))
+        folded = folded.join(before, "case_id", "left").withColumn("started_at", F.coalesce("last_start_at", "_before", "started_at"))
     touched = folded.select("case_id")
     kept = statuses.join(touched, "case_id", "left_anti")
     new_status = folded.select(*STATUS_COLUMNS).unionByName(kept.select(*STATUS_COLUMNS))
@@ -67,6 +72,26 @@ def apply_case_events(
     return new_status, new_queue
 
 
+def current_cases(statuses: DataFrame, queue: DataFrame) -> DataFrame:
+    """One row per case of the status table or the queue: player, status and
+    times, and its queue status with the latest assignment under that status.
+    A case with any QUEUED row counts as QUEUED, others of the queue as REMOVED."""
+    state = F.struct("updated_at", "player_id", "status", "started_at", "submitted_at")
+    s = statuses.where(F.col("case_id").isNotNull()).groupBy("case_id").agg(F.max(state).alias("_s"))
+    queued = F.coalesce(F.col("status") == "QUEUED", F.lit(False))
+    row = F.struct(queued.alias("queued"), "assigned_at")
+    q = queue.where(F.col("case_id").isNotNull()).groupBy("case_id").agg(F.max(row).alias("_q"), F.max("player_id").alias("_player"))
+    return s.join(q, "case_id", "full").select(
+        "case_id",
+        F.coalesce("_s.player_id", "_player").alias("player_id"),
+        "_s.status",
+        "_s.started_at",
+        "_s.submitted_at",
+        F.when(F.col("_q.queued"), "QUEUED").when(F.col("_q").isNotNull(), "REMOVED").alias("queue_status"),
+        "_q.assigned_at",
+    )
+
+
 def merge_case_records(live: DataFrame, imported: DataFrame) -> DataFrame:
     """One row per case: the live row when present, else the imported one."""
     rest = imported.join(live.select("case_id"), "case_id", "left_anti")

@@ -194,18 +194,10 @@ def _behavior() -> Column:
     ) / 4.0
 
 
-def case_findings(scores: DataFrame, metrics: DataFrame, rules: FindingRules = FindingRules()) -> DataFrame:
-    """Corroboration, false-positive and false-negative flags per scored player.
-
-    ``behavior`` is the mean of the four behavioural components; the flags
-    compare it with the model composite and the assessment, and check the
-    late-night and escalation signals against the player's own baseline.
-    """
-    j = scores.join(metrics, "player_id", "inner").withColumn("behavior", _behavior())
+def _finding_flags(rules: FindingRules) -> list[Column]:
+    """Flags of a row with scores, metrics and ``behavior``."""
     r = rules
-    return j.select(
-        "player_id",
-        "behavior",
+    return [
         (
             (F.col("bets_30d") >= r.late_night_min_bets)
             & (F.col("night_share_30d") >= r.late_night_share)
@@ -227,7 +219,18 @@ def case_findings(scores: DataFrame, metrics: DataFrame, rules: FindingRules = F
         ((F.col("assessment_risk_score") < r.assessment_low) & (F.col("behavior") >= r.high_behavior)).alias(
             "assessment_low_behavior_high"
         ),
-    )
+    ]
+
+
+def case_findings(scores: DataFrame, metrics: DataFrame, rules: FindingRules = FindingRules()) -> DataFrame:
+    """Corroboration, false-positive and false-negative flags per scored player.
+
+    ``behavior`` is the mean of the four behavioural components; the flags
+    compare it with the model composite and the assessment, and check the
+    late-night and escalation signals against the player's own baseline.
+    """
+    j = scores.join(metrics, "player_id", "inner").withColumn("behavior", _behavior())
+    return j.select("player_id", "behavior", *_finding_flags(rules))
 
 
 # Message to the player by leading signal: one fact the player can check, one
@@ -241,6 +244,16 @@ NUDGE_TEMPLATES = {
 }
 
 
+def _decision() -> list[Column]:
+    """Decision, days to the next look and strongest signal of a row with scores."""
+    cat = F.col("risk_category")
+    return [
+        F.when(cat.isin("CRITICAL", "HIGH"), "ESCALATE").otherwise("APPROVE").alias("decision"),
+        F.when(cat == "CRITICAL", 7).when(cat == "HIGH", 10).otherwise(14).alias("follow_up_days"),
+        top_signals_column()[0].alias("lead_signal"),
+    ]
+
+
 def case_decisions(scores: DataFrame, *extra: Column) -> DataFrame:
     """Proposed decision, follow-up interval and nudge template per scored
     player: ESCALATE for CRITICAL or HIGH (follow up in 7 or 10 days), else
@@ -254,14 +267,11 @@ def case_decisions(scores: DataFrame, *extra: Column) -> DataFrame:
         .otherwise("GENERIC")
     )
     texts = F.create_map(*[x for k, v in NUDGE_TEMPLATES.items() for x in (F.lit(k), F.lit(v))])
-    cat = F.col("risk_category")
     return scores.select(
         "player_id",
         "risk_category",
         "composite_risk_score",
-        F.when(cat.isin("CRITICAL", "HIGH"), "ESCALATE").otherwise("APPROVE").alias("decision"),
-        F.when(cat == "CRITICAL", 7).when(cat == "HIGH", 10).otherwise(14).alias("follow_up_days"),
-        lead.alias("lead_signal"),
+        *_decision(),
         template.alias("nudge_template"),
         texts[template].alias("nudge_text"),
         *extra,
@@ -327,16 +337,19 @@ def corroboration_checks(candidates: DataFrame, metrics: DataFrame) -> DataFrame
 
 
 def case_narratives(
-    scores: DataFrame, metrics: DataFrame, findings: DataFrame, decisions: DataFrame, assessment: DataFrame
+    scores: DataFrame, metrics: DataFrame, assessment: DataFrame, rules: FindingRules = FindingRules()
 ) -> DataFrame:
     """A deterministic analyst note per case: summary, evidence, false-positive
-    and false-negative checks, rationale, follow-up and assessment context."""
+    and false-negative checks, rationale, follow-up and assessment context.
+
+    Findings and decision follow from a player's own scores and metrics, so
+    they are columns of the one joined row.
+    """
     j = (
-        scores.select("player_id", "risk_category", "composite_risk_score", *[c for c in scores.columns if c.endswith("_score") and c != "composite_risk_score"])
-        .join(metrics, "player_id", "inner")
-        .join(findings.drop("behavior"), "player_id", "inner")
-        .join(decisions.select("player_id", "decision", "follow_up_days", "lead_signal"), "player_id", "inner")
+        scores.join(metrics, "player_id", "inner")
         .join(assessment.select("player_id", *MARKERS), "player_id", "left")
+        .withColumn("behavior", _behavior())
+        .select("*", *_finding_flags(rules), *_decision())
     )
     n2, n0 = _fmt, _fmt0
     signals = F.array_join(top_signals_column(), ", ")

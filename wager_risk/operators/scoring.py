@@ -136,7 +136,7 @@ def top_signals(scores: DataFrame) -> DataFrame:
     return scores.select("player_id", top_signals_column().alias("signals"))
 
 
-def _risk_scores_sql(as_of: str = "2027-01-01") -> str:
+def risk_scores_sql(as_of: str = "2027-01-01") -> str:
     """Reference SQL (DuckDB) for the full scoring run at ``as_of``."""
     from wager_risk.operators.features import ASSESSMENT_COMPOSITE_SQL, LOSS_CHASING_SQL, MARKET_DRIFT_SQL
 
@@ -187,7 +187,7 @@ FROM c
 """
 
 
-SCORE_PLAYERS_SQL = _risk_scores_sql()
+SCORE_PLAYERS_SQL = risk_scores_sql()
 
 BUILD_INTERVENTION_QUEUE_SQL = f"""
 WITH s AS ({SCORE_PLAYERS_SQL}),

@@ -26,11 +26,23 @@ CLEAN_BET_COLUMNS = (
 )
 
 
+KEPT = "_kept"
+
+
+def _kept(marked: DataFrame) -> DataFrame:
+    return marked.where(KEPT).drop(KEPT)
+
+
 def clean_bets(raw: DataFrame) -> DataFrame:
     """Keep bets with a timestamp and a positive raw stake (tested before the
     cast, so 0.004 stays and becomes 0.00); stake to DECIMAL(10,2), sport
     trimmed and upper-cased.  Outcome is left as delivered."""
-    return raw.where(F.col("bet_timestamp").isNotNull() & (F.col("bet_amount") > 0)).select(
+    return _kept(marked_bets(raw))
+
+
+def marked_bets(raw: DataFrame) -> DataFrame:
+    """Every raw bet with cleaned values and a mark on those that cleaning keeps."""
+    return raw.select(
         "bet_id",
         "player_id",
         "bet_timestamp",
@@ -39,13 +51,19 @@ def clean_bets(raw: DataFrame) -> DataFrame:
         F.col("bet_amount").try_cast("decimal(10,2)").alias("bet_amount"),
         "odds_american",
         "outcome",
+        (F.col("bet_timestamp").isNotNull() & (F.col("bet_amount") > 0)).alias(KEPT),
     )
 
 
 def clean_players(raw: DataFrame) -> DataFrame:
     """Accounts with an id; state (as ``state_jurisdiction``) and cohort codes
     trimmed and upper-cased."""
-    return raw.where(F.col("player_id").isNotNull()).select(
+    return _kept(marked_players(raw))
+
+
+def marked_players(raw: DataFrame) -> DataFrame:
+    """Every raw account with cleaned values and a mark on those that cleaning keeps."""
+    return raw.select(
         "player_id",
         "first_name",
         "last_name",
@@ -53,6 +71,7 @@ def clean_players(raw: DataFrame) -> DataFrame:
         F.col("age").cast("int").alias("age"),
         F.upper(F.trim("state")).alias("state_jurisdiction"),
         F.upper(F.trim("risk_cohort")).alias("risk_cohort"),
+        F.col("player_id").isNotNull().alias(KEPT),
     )
 
 
@@ -71,12 +90,18 @@ def distinct_players(players: DataFrame) -> DataFrame:
 
 def clean_assessments(raw: DataFrame) -> DataFrame:
     """Assessments with both ids; markers to DECIMAL(5,2), out-of-range kept."""
-    return raw.where(F.col("assessment_id").isNotNull() & F.col("player_id").isNotNull()).select(
+    return _kept(marked_assessments(raw))
+
+
+def marked_assessments(raw: DataFrame) -> DataFrame:
+    """Every raw assessment with cleaned values and a mark on those that cleaning keeps."""
+    return raw.select(
         "assessment_id",
         "player_id",
         "assessment_date",
         *[F.col(m).try_cast("decimal(5,2)").alias(m) for m in MARKERS],
         "assessment_version",
+        (F.col("assessment_id").isNotNull() & F.col("player_id").isNotNull()).alias(KEPT),
     )
 
 

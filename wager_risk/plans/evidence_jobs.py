@@ -83,10 +83,7 @@ def case_narratives(spark: SparkSession, base_dir: str, as_of: dt.datetime | Non
     """Deterministic case note of every scored player."""
     as_of = as_of_or_default(as_of)
     inp, scores, metrics = _scores_and_metrics(spark, base_dir, as_of)
-    findings = evidence.case_findings(scores, metrics)
-    decisions = evidence.case_decisions(scores)
-    assessment = inp.assessment_composite(as_of)
-    return evidence.case_narratives(scores, metrics, findings, decisions, assessment)
+    return evidence.case_narratives(scores, metrics, inp.assessment_composite(as_of))
 
 
 def ranked_scores(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None) -> DataFrame:

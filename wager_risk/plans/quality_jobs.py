@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wager_risk.config import COMPONENTS, DRIVER_CODES
-from wager_risk.operators import evidence, features, population, quality, records
+from wager_risk.operators import evidence, features, population, quality, records, staging
 from wager_risk.plans.context import Inputs
 from wager_risk.plans.scoring_jobs import as_of_or_default
 from wager_risk.sources.schemas import RAW_SCHEMAS, REQUIRED_COLUMNS
@@ -166,43 +166,51 @@ REPORT_CHECKS = (
 
 def quality_report(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """One row per data check with its failure count; the failing rows of
-    every check and the report itself are written as table versions."""
+    every check and the report itself are written as table versions.
+
+    One pass over each table finds the rows that break a rule by themselves.
+    Only repeated keys and unknown players need a pass with a shuffle.
+    Missing values count once per column, values outside a list once per value.
+    """
     inp = Inputs(spark, base_dir)
     r = inp.raw
     store = store or TableStore(spark, namespace(spark, base_dir, "quality"))
-    keys = quality.standard_key_checks(r.bet_transactions, r.player_accounts, r.assessments)
-    accepted = quality.standard_accepted_values(inp.bets, inp.players, r.score_history)
-    ranges = quality.standard_ranges(inp.bets, inp.players, inp.assessments)
-    rel = quality.standard_relationships(inp.bets, inp.assessments, inp.players)
+    kept = F.col(staging.KEPT)
+    broken = (
+        quality.broken_row_rules(staging.marked_bets(r.bet_transactions), "bet_transactions", "bet_id", kept)
+        .unionByName(quality.broken_row_rules(staging.marked_players(r.player_accounts), "player_accounts", "player_id", kept))
+        .unionByName(quality.broken_row_rules(staging.marked_assessments(r.assessments), "assessments", "assessment_id", kept))
+        .unionByName(quality.broken_row_rules(r.score_history, "score_history", "audit_id"))
+    )
     written = write_versions(
         store,
         {
-            "failing_keys": (keys, ()),
-            "failing_accepted_values": (accepted, ()),
-            "failing_range": (ranges, ()),
-            "failing_relationship": (rel, ()),
+            "failing_rows": (broken, ()),
+            "failing_keys": (quality.repeated_keys(r.bet_transactions, r.player_accounts, r.assessments), ()),
+            "failing_relationship": (quality.standard_relationships(inp.bets, inp.assessments, inp.players), ()),
         },
     )
-    stored = {
-        "keys": written["failing_keys"],
-        "accepted_values": written["failing_accepted_values"],
-        "range": written["failing_range"],
-        "relationship": written["failing_relationship"],
-    }
     expected = [f"row_count:{t}" for t in REPORT_TABLES]
+    expected += [f"{name}:{t}.{c}" for name, cols in REPORT_CHECKS for t, c in cols]
     counted = []
     for t in REPORT_TABLES:
         empty = r.get(t).limit(1).agg(F.count(F.lit(1)).alias("n"))
         counted.append(empty.select(F.lit(f"row_count:{t}").alias("check_name"), (F.col("n") == 0).cast("long").alias("failures")))
-    for name, cols in REPORT_CHECKS:
-        expected += [f"{name}:{t}.{c}" for t, c in cols]
-        df = stored[name]
-        column = F.lit("player_id") if name == "relationship" else F.col("column_name")
-        counted.append(
-            df.groupBy(F.concat(F.lit(f"{name}:"), F.col("table_name"), F.lit("."), column).alias("check_name")).agg(
-                F.count(F.lit(1)).alias("failures")
-            )
-        )
+
+    def name(check: Column, column: Column) -> Column:
+        return F.concat(check, F.lit(":"), "table_name", F.lit("."), column).alias("check_name")
+
+    listed = F.when(F.col("check") == "accepted_values", F.col("value"))
+    by_rule = written["failing_rows"].groupBy("check", "table_name", "column_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct(listed).alias("values")
+    )
+    failures = F.when(F.col("check") == "keys", F.lit(1)).when(F.col("check") == "range", F.col("rows")).otherwise(F.col("values"))
+    counted.append(by_rule.select(name(F.col("check"), F.col("column_name")), failures.cast("long").alias("failures")))
+    for table, check, column in (
+        ("failing_keys", "keys", F.col("column_name")),
+        ("failing_relationship", "relationship", F.lit("player_id")),
+    ):
+        counted.append(written[table].groupBy(name(F.lit(check), column)).agg(F.count(F.lit(1)).alias("failures")))
     report = records.quality_report(expected, counted)
     return store.write_version(report, "quality_report")
 

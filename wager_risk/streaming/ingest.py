@@ -2,13 +2,16 @@
 
 Files land in a folder as bets arrive, in any order and some more than once.
 Each micro-batch is cleaned and compared with the stored bets of the dates it
-touches: copies of a bet have the same date, however late they come.  New bets
-are written under the batch's number, so a batch that is run again after a
-failure changes nothing, and no state is kept outside the table.
+touches: copies of a bet have the same date, however late they come.  Only the
+folders of these dates are listed and read, however long the stream has run.
+New bets are appended.  A batch that is run again after a failure finds what it
+had already stored and adds the rest, so no state is kept outside the table.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +21,7 @@ from wager_risk.operators.staging import CLEAN_BET_COLUMNS, clean_bets
 from wager_risk.sources.schemas import BET_TRANSACTIONS
 from wager_risk.sources.store import TableStore
 
-BATCH, DATE = "batch=", "bet_date"
+DATE = "bet_date"
 
 
 def bet_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,16 +44,12 @@ def run_bet_ingest(
     Run it again with the same ``checkpoint_dir`` to pick up files that
     landed since; nothing is lost or written twice.
     """
-    store = TableStore(spark, table_dir)
 
     def add_new(batch: DataFrame, batch_id: int) -> None:
-        name = f"{BATCH}{batch_id:09d}"
-        if store.versions(name):  # the batch was written before a restart
-            return
         fresh = clean_bets(batch).withColumn(DATE, F.to_date("bet_timestamp")).dropDuplicates(["bet_id"]).persist()
-        dates = [r[0] for r in fresh.select(DATE).distinct().collect()]
-        known = _stored(spark, store).where(F.col(DATE).isin(dates)).select("bet_id")
-        store.write_version(fresh.join(known, "bet_id", "left_anti"), name, partition_by=[DATE])
+        dates = {r[0] for r in fresh.select(DATE).distinct().collect()}
+        known = _stored(spark, table_dir, dates).select("bet_id")
+        fresh.join(known, "bet_id", "left_anti").write.mode("append").partitionBy(DATE).parquet(table_dir)
         fresh.unpersist()
 
     query = (
@@ -64,19 +63,21 @@ def run_bet_ingest(
     return query
 
 
-def _stored(spark: SparkSession, store: TableStore) -> DataFrame:
-    """All bets of finished batches, with the date that their folders are split by."""
+def _stored(spark: SparkSession, table_dir: str, dates: set[dt.date] | None = None) -> DataFrame:
+    """The ingested bets (of ``dates`` only) with the date that their folders are split by."""
     fields = {f.name: f for f in BET_TRANSACTIONS.fields}
     schema = T.StructType(
         [T.StructField(c, T.DecimalType(10, 2)) if c == "bet_amount" else fields[c] for c in CLEAN_BET_COLUMNS]
         + [T.StructField(DATE, T.DateType())]
     )
-    paths = [path for name in store.tables(BATCH) if (path := store.latest_path(name))]
-    if not paths:
+    folders = TableStore(spark, table_dir).tables(f"{DATE}=")
+    if dates is not None:
+        folders = [f for f in folders if dt.date.fromisoformat(f.removeprefix(f"{DATE}=")) in dates]
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.option("basePath", store.root).schema(schema).parquet(*paths)
+    return spark.read.option("basePath", table_dir).schema(schema).parquet(*[f"{table_dir}/{f}" for f in folders])
 
 
 def read_clean_bets(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The ingested clean bet table (finished batches only)."""
-    return _stored(spark, TableStore(spark, table_dir)).select(*CLEAN_BET_COLUMNS)
+    """The ingested clean bet table."""
+    return _stored(spark, table_dir).select(*CLEAN_BET_COLUMNS)
