@@ -214,6 +214,7 @@ def test_rescoring_counts_each_bet_once(spark):
     batch = scoring.risk_scores(dim, features.loss_chasing(clean, AS_OF), features.market_drift(clean, AS_OF), assessment, AS_OF)
     got = _rows(state.scores(), *COMPONENTS, "player_id", "risk_category")
     assert got == _rows(batch, *COMPONENTS, "player_id", "risk_category") and len(got) == 3
+    assert spark.read.parquet(f"{root}/state/bets").count() == len(rows)
 
 
 def test_current_rows_survive_merging(spark):

@@ -2,12 +2,13 @@
 
 Each micro-batch (``foreachBatch``):
 
-1. stores its accepted bets under ``bets/batch_id=<id>``, partitioned by a
-   hash bucket of the player (overwriting that batch's folder, so a replayed
-   batch writes the same files);
+1. stores those of its accepted bets that no other micro-batch has under
+   ``bets/batch_id=<id>``, partitioned by a hash bucket of the player
+   (overwriting that batch's folder, so a replayed batch writes the same rows);
 2. recomputes the loss-chasing and market-drift features and the scores of
-   the players it touched, from all stored bets of those players (only the
-   touched buckets are read);
+   the players it touched, from the stored bets of those players (only the
+   touched buckets are read; stored bets are distinct, so what the features'
+   time windows leave out is never shuffled);
 3. appends these rows to the log of each state table, as one new version.
 
 A player's current row is the one of the latest version.  Versions that a stop
@@ -31,6 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wager_risk.config import RunSettings, ScoringConfig
+from wager_risk.functions.columns import ts_lit
 from wager_risk.operators import features, scoring
 from wager_risk.operators.staging import CLEAN_BET_COLUMNS, clean_bets
 from wager_risk.sources.store import TableStore
@@ -56,13 +58,14 @@ class PlayerTable:
     def exists(self) -> bool:
         return bool(self._paths())
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Make ``rows`` the current ones of their players."""
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the current ones of their players and return them read back."""
         version = (self.store.versions(self.name) or [0])[-1] + 1
-        self.store.write_version(rows.withColumn("version", F.lit(version)), self.name)
+        written = self.store.write_version(rows.withColumn("version", F.lit(version)), self.name)
         if len(self._paths()) > self.merge_after:
             latest = self.store.versions(self.name)[-1]
             self.read(keep_version=True).write.mode("errorifexists").parquet(self.store.version_path(self.merged, latest))
+        return written.drop("version")
 
     def read(self, keep_version: bool = False) -> DataFrame:
         rows = self.store.spark.read.parquet(*self._paths())
@@ -118,27 +121,44 @@ class ScoreState:
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store a micro-batch of accepted bets and rescore the players it touched."""
         bets = batch.select(*CLEAN_BET_COLUMNS).withColumn(BUCKET, bucket_of(buckets=self.buckets))
-        bets.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path(f"bets/batch_id={batch_id}"))
-        touched = (
-            self.spark.read.schema(bets.schema).parquet(self.path(f"bets/batch_id={batch_id}"))
-            .select("player_id", BUCKET)
-            .where(F.col("player_id").isNotNull())
-            .distinct()
+        self._new_bets(bets, batch_id).hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(
+            self.path(f"bets/batch_id={batch_id}")
         )
+        # Copies touch their player too: a stop may have come after their first delivery was stored.
+        touched = bets.select("player_id", BUCKET).where(F.col("player_id").isNotNull()).distinct().persist()
         touched_buckets = touched.select(BUCKET).distinct()
-        stored = T.StructType(bets.schema.fields + [T.StructField("batch_id", T.LongType())])
         history = (
-            self.spark.read.schema(stored).parquet(self.path("bets"))
+            self._stored_bets(bets.schema)
             .join(F.broadcast(touched_buckets), BUCKET, "left_semi")
             .join(touched.select("player_id"), "player_id", "left_semi")
-            .dropDuplicates(["player_id", "bet_id"])
         )
-        loss = features.loss_chasing(history, self.as_of, self.cfg, self.run)
-        drift = features.market_drift(history, self.as_of, self.cfg)
+        loss = self.table("loss_chasing").upsert(features.loss_chasing(history, self.as_of, self.cfg, self.run))
+        drift = self.table("market_drift").upsert(features.market_drift(history, self.as_of, self.cfg))
         players = self.player_dim.join(touched.select("player_id"), "player_id", "left_semi")
-        scores = scoring.risk_scores(players, loss, drift, self.assessment, self.as_of, self.cfg)
-        for name, rows in (("loss_chasing", loss), ("market_drift", drift), ("scores", scores)):
-            self.table(name).upsert(rows)
+        self.table("scores").upsert(scoring.risk_scores(players, loss, drift, self.assessment, self.as_of, self.cfg))
+        touched.unpersist()
+
+    def _stored_bets(self, schema: T.StructType, but: int | None = None) -> DataFrame:
+        """Stored bets of all micro-batches ``but`` one."""
+        root = self.path("bets")
+        folders = [f for f in TableStore(self.spark, root).tables("batch_id=") if f != f"batch_id={but}"]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.option("basePath", root).schema(schema).parquet(*[f"{root}/{f}" for f in folders])
+
+    def _new_bets(self, bets: DataFrame, batch_id: int) -> DataFrame:
+        """The bets of a micro-batch, each once, that no other micro-batch has stored.
+
+        Copies have the same time, so only stored bets of the batch's span of time are compared.
+        """
+        first, last = bets.agg(F.min("bet_timestamp"), F.max("bet_timestamp")).first()
+        new = bets.repartition("player_id", "bet_id").dropDuplicates(["player_id", "bet_id"])
+        if first is None:
+            return new
+        stored = self._stored_bets(bets.schema, but=batch_id).where(F.col("bet_timestamp").between(ts_lit(first), ts_lit(last)))
+        known = stored.select(F.col("player_id").alias("known_player"), F.col("bet_id").alias("known_bet"))
+        same = F.col("player_id").eqNullSafe(F.col("known_player")) & F.col("bet_id").eqNullSafe(F.col("known_bet"))
+        return new.join(known, same, "left_anti")
 
     def scores(self) -> DataFrame:
         return self.table("scores").read()
