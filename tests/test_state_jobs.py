@@ -191,6 +191,16 @@ def test_stream_repeats_a_half_stored_batch(spark):
     assert sorted(r.bet_id for r in read_clean_bets(spark, table).collect()) == [f"B{i}" for i in range(6)]
 
 
+def test_stream_adds_one_file_to_a_date(spark):
+    # made-up deliveries: forty bets on three dates
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, table, ckpt = (os.path.join(root, d) for d in ("landing", "table", "ckpt"))
+    bets(spark, [(f"B{i}", "PLR_0001_MA", recent(i % 3 + 1), "NFL", 10.0, "win") for i in range(40)]).coalesce(1).write.parquet(landing)
+    run_bet_ingest(spark, landing, table, ckpt)
+    files = [f for d in os.listdir(table) if d.startswith("bet_date=") for f in os.listdir(os.path.join(table, d)) if f.endswith(".parquet")]
+    assert len(files) == 3 and read_clean_bets(spark, table).count() == 40
+
+
 def test_rescoring_counts_each_bet_once(spark):
     # made-up deliveries: every bet of the first wave comes again with the second
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -46,11 +46,13 @@ def run_bet_ingest(
     """
 
     def add_new(batch: DataFrame, batch_id: int) -> None:
-        fresh = clean_bets(batch).withColumn(DATE, F.to_date("bet_timestamp")).dropDuplicates(["bet_id"]).persist()
-        dates = {r[0] for r in fresh.select(DATE).distinct().collect()}
+        bets = clean_bets(batch).withColumn(DATE, F.to_date("bet_timestamp"))
+        dates = {r[0] for r in bets.select(DATE).distinct().collect()}
         known = _stored(spark, table_dir, dates).select("bet_id")
-        fresh.join(known, "bet_id", "left_anti").write.mode("append").partitionBy(DATE).parquet(table_dir)
-        fresh.unpersist()
+        # Shuffled and sorted by id once, for both the copies within the batch and the stored ones.
+        new = bets.repartition("bet_id").dropDuplicates(["bet_id"]).join(known, "bet_id", "left_anti")
+        # A date's new bets come together, so that its folder gets one file from a batch, not one per task.
+        new.hint("rebalance", DATE).write.mode("append").partitionBy(DATE).parquet(table_dir)
 
     query = (
         bet_stream(spark, landing_dir, max_files_per_trigger)
