@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,6 +144,22 @@ def test_store_versions_never_overwrite(spark):
     assert a.count() == 3 and b.count() == 5 and store.read_latest("t").count() == 5
 
 
+def test_shuffle_files_go_once_a_version_is_written(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> set[str]:
+        return {f for f in disk.getAllFiles().mkString("\n").split("\n") if f.endswith(".data")}
+
+    before = shuffled()
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert store.write_version(spark.range(1000).repartition(4, "id"), "t", free_shuffles=True).count() == 1000
+    end = time.time() + 20
+    # The count has a shuffle of its own, of one row a task.
+    while (left := sum(os.path.getsize(f) for f in shuffled() - before if os.path.exists(f))) > 1000 and time.time() < end:
+        time.sleep(0.2)
+    assert left <= 1000
+
+
 def test_stream_ingest_survives_restart(spark):
     # made-up deliveries: a repeated bet, a bet failing cleaning, two waves
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -410,6 +410,7 @@ def remove_repeats(
         .mapInArrow(lambda b: _compare_phrases(b, least, trigger_windows), schema)
         .drop("bucket", "phrases"),
         "phrases",
+        free_shuffles=True,
     )
     repeats, open_phrases = found.where("trigger IS NULL"), found.where("trigger IS NOT NULL")
     # Both joins keep all texts, so that Spark shuffles them once for the two.
